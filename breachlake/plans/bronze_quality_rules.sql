@@ -1,0 +1,67 @@
+-- Affected records of the 36 Bronze rules over the raw feeds (DuckDB dialect).
+-- Views: incidents_master, financial_impact, market_impact.
+WITH
+inc AS (SELECT * FROM incidents_master),
+fin AS (SELECT * FROM financial_impact),
+mkt AS (SELECT * FROM market_impact),
+-- Date text that parses: trimmed, ISO shape, and a real instant.
+parsed_inc AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(incident_date, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(trim(incident_date, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) END AS p_incident,
+    CASE WHEN regexp_full_match(trim(discovery_date, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(trim(discovery_date, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) END AS p_discovery,
+    CASE WHEN regexp_full_match(trim(disclosure_date, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(trim(disclosure_date, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) END AS p_disclosure,
+    CASE WHEN regexp_full_match(trim(created_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(trim(created_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) END AS p_created,
+    CASE WHEN regexp_full_match(trim(updated_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(trim(updated_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) END AS p_updated
+  FROM inc),
+rows AS (
+  SELECT 'incidents_master' AS dataset, 'pk_not_null' AS rule_id, count(*) FILTER (WHERE incident_id IS NULL) AS affected_records FROM inc
+  UNION ALL SELECT 'financial_impact', 'pk_not_null', count(*) FILTER (WHERE incident_id IS NULL) FROM fin
+  UNION ALL SELECT 'market_impact', 'pk_not_null', count(*) FILTER (WHERE incident_id IS NULL) FROM mkt
+  UNION ALL SELECT 'incidents_master', 'pk_unique', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM inc GROUP BY incident_id)
+  UNION ALL SELECT 'financial_impact', 'pk_unique', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM fin GROUP BY incident_id)
+  UNION ALL SELECT 'market_impact', 'pk_unique', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM mkt GROUP BY incident_id)
+  UNION ALL SELECT 'incidents_master', 'full_row_duplicates', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM (SELECT * EXCLUDE (src_file, src_line) FROM inc) GROUP BY ALL)
+  UNION ALL SELECT 'financial_impact', 'full_row_duplicates', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM (SELECT * EXCLUDE (src_file, src_line) FROM fin) GROUP BY ALL)
+  UNION ALL SELECT 'market_impact', 'full_row_duplicates', coalesce(sum(c - 1), 0) FROM (SELECT count(*) c FROM (SELECT * EXCLUDE (src_file, src_line) FROM mkt) GROUP BY ALL)
+  UNION ALL SELECT 'incidents_master', 'date_parse_incident_date', count(*) FILTER (WHERE incident_date IS NOT NULL AND p_incident IS NULL) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'date_parse_discovery_date', count(*) FILTER (WHERE discovery_date IS NOT NULL AND p_discovery IS NULL) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'date_parse_disclosure_date', count(*) FILTER (WHERE disclosure_date IS NOT NULL AND p_disclosure IS NULL) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'date_parse_created_at', count(*) FILTER (WHERE created_at IS NOT NULL AND p_created IS NULL) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'date_parse_updated_at', count(*) FILTER (WHERE updated_at IS NOT NULL AND p_updated IS NULL) FROM parsed_inc
+  UNION ALL SELECT 'financial_impact', 'date_parse_created_at', count(*) FILTER (WHERE created_at IS NOT NULL AND NOT coalesce(regexp_full_match(trim(created_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?') AND try_cast(trim(created_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) IS NOT NULL, false)) FROM fin
+  UNION ALL SELECT 'financial_impact', 'date_parse_updated_at', count(*) FILTER (WHERE updated_at IS NOT NULL AND NOT coalesce(regexp_full_match(trim(updated_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?') AND try_cast(trim(updated_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) IS NOT NULL, false)) FROM fin
+  UNION ALL SELECT 'market_impact', 'date_parse_created_at', count(*) FILTER (WHERE created_at IS NOT NULL AND NOT coalesce(regexp_full_match(trim(created_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?') AND try_cast(trim(created_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) IS NOT NULL, false)) FROM mkt
+  UNION ALL SELECT 'market_impact', 'date_parse_updated_at', count(*) FILTER (WHERE updated_at IS NOT NULL AND NOT coalesce(regexp_full_match(trim(updated_at, E' \t\n\r\x0b\x0c'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?') AND try_cast(trim(updated_at, E' \t\n\r\x0b\x0c') AS TIMESTAMPTZ) IS NOT NULL, false)) FROM mkt
+  UNION ALL SELECT 'incidents_master', 'discovery_after_incident', count(*) FILTER (WHERE p_discovery < p_incident) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'disclosure_after_discovery', count(*) FILTER (WHERE p_disclosure < p_discovery) FROM parsed_inc
+  UNION ALL SELECT 'incidents_master', 'country_hq_iso2', count(*) FILTER (WHERE country_hq IS NULL OR NOT regexp_full_match(country_hq, '[A-Z]{2}')) FROM inc
+  UNION ALL SELECT 'incidents_master', 'attack_vector_domain', count(*) FILTER (WHERE attack_vector_primary IS NULL OR attack_vector_primary NOT IN ('ransomware','phishing','data_breach','apt','malware','ddos','supply_chain','trojan','backdoor')) FROM inc
+  UNION ALL SELECT 'incidents_master', 'attribution_confidence_domain', count(*) FILTER (WHERE attribution_confidence NOT IN ('confirmed','probable','suspected','unknown')) FROM inc
+  UNION ALL SELECT 'incidents_master', 'quality_score_range', count(*) FILTER (WHERE NOT isnan(quality_score) AND (quality_score < 0 OR quality_score > 100)) FROM inc
+  UNION ALL SELECT 'incidents_master', 'non_negative_numeric',
+     count(*) FILTER (WHERE company_revenue_usd < 0) + count(*) FILTER (WHERE employee_count < 0)
+   + count(*) FILTER (WHERE data_compromised_records < 0) + count(*) FILTER (WHERE downtime_hours < 0 AND NOT isnan(downtime_hours)) FROM inc
+  UNION ALL SELECT 'financial_impact', 'non_negative_numeric',
+     count(*) FILTER (WHERE direct_loss_usd < 0) + count(*) FILTER (WHERE ransom_demanded_usd < 0) + count(*) FILTER (WHERE ransom_paid_usd < 0)
+   + count(*) FILTER (WHERE recovery_cost_usd < 0) + count(*) FILTER (WHERE legal_fees_usd < 0) + count(*) FILTER (WHERE regulatory_fine_usd < 0)
+   + count(*) FILTER (WHERE insurance_payout_usd < 0) + count(*) FILTER (WHERE total_loss_usd < 0) + count(*) FILTER (WHERE total_loss_lower_bound < 0)
+   + count(*) FILTER (WHERE total_loss_upper_bound < 0) + count(*) FILTER (WHERE inflation_adjusted_usd < 0) FROM fin
+  UNION ALL SELECT 'financial_impact', 'insurance_lte_total', count(*) FILTER (WHERE insurance_payout_usd > total_loss_usd) FROM fin
+  UNION ALL SELECT 'financial_impact', 'total_inside_bounds', count(*) FILTER (WHERE total_loss_usd IS NOT NULL AND total_loss_lower_bound IS NOT NULL AND total_loss_upper_bound IS NOT NULL
+     AND (total_loss_usd < total_loss_lower_bound OR total_loss_usd > total_loss_upper_bound)) FROM fin
+  UNION ALL SELECT 'financial_impact', 'fk_incident_exists', count(*) FROM fin f WHERE NOT EXISTS (SELECT 1 FROM inc i WHERE i.incident_id IS NOT DISTINCT FROM f.incident_id)
+  UNION ALL SELECT 'market_impact', 'non_negative_prices',
+     count(*) FILTER (WHERE price_7d_before < 0) + count(*) FILTER (WHERE price_disclosure_day < 0) + count(*) FILTER (WHERE price_1d_after < 0)
+   + count(*) FILTER (WHERE price_7d_after < 0) + count(*) FILTER (WHERE price_30d_after < 0) + count(*) FILTER (WHERE market_cap_at_disclosure < 0)
+   + count(*) FILTER (WHERE pre_incident_volatility_30d < 0) + count(*) FILTER (WHERE post_incident_volatility_30d < 0) FROM mkt
+  UNION ALL SELECT 'market_impact', 'p_values_between_0_1',
+     count(*) FILTER (WHERE p_value_1d < 0 OR p_value_1d > 1) + count(*) FILTER (WHERE p_value_30d < 0 OR p_value_30d > 1) FROM mkt
+  UNION ALL SELECT 'market_impact', 'volume_ratio_non_negative', count(*) FILTER (WHERE volume_ratio_disclosure < 0) FROM mkt
+  UNION ALL SELECT 'market_impact', 'fk_incident_exists', count(*) FROM mkt m WHERE NOT EXISTS (SELECT 1 FROM inc i WHERE i.incident_id IS NOT DISTINCT FROM m.incident_id)
+)
+SELECT dataset, rule_id, CAST(affected_records AS BIGINT) AS affected_records FROM rows

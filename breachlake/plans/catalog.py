@@ -64,3 +64,30 @@ def lake_for(spark: SparkSession, raw_root: str) -> Lake:
     else:
         use_utc(spark)
     return _LAKES[key]
+
+
+class BronzeLake(Lake):
+    """A lake whose feeds are read from its own Bronze tables instead of raw Parquet.
+
+    Bronze rows carry their drop file; the position inside the file is the Parquet row index,
+    since each CSV file is read whole by one task and written without a shuffle, so the rows
+    of one file sit together and in file order. Configuration tables still come from
+    ``config_root``.
+    """
+
+    def __init__(self, spark: SparkSession, config_root: str, root: str, feeds: tuple[str, ...]):
+        super().__init__(spark, config_root, root)
+        self.feeds = feeds
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self.feeds:
+            return super().raw(name)
+        from pyspark.sql import functions as F
+
+        bronze = self.spark.read.parquet(self.path("bronze", name))
+        audit = [c for c in bronze.columns if c.startswith("_")]
+        return bronze.select(
+            *[c for c in bronze.columns if c not in audit],
+            F.col("_source_file").alias("src_file"),
+            F.col("_metadata.row_index").cast("bigint").alias("src_line"),
+        )

@@ -79,16 +79,22 @@ def label_high_impact(df: DataFrame, medians: dict | None = None) -> DataFrame:
     return df.withColumn(inc.LABEL, threshold_flag(cond))
 
 
+def incidents_from_raw(raw: DataFrame, stage) -> DataFrame:
+    """Canonical Silver incidents from raw rows. ``stage`` materialises the deduplicated,
+    unlabelled rows (a written table), so the label medians and the final write read them
+    instead of recomputing the deduplication."""
+    df = prepare_incidents(raw)
+    df, _ = fill_median(df, inc.INCIDENT_MEDIAN_FILLS)
+    df = keep_first(df, [inc.KEY], list(inc.FILE_ORDER))
+    df = derive_incident_columns(df).drop(*inc.FILE_ORDER)
+    return label_high_impact(stage(df))
+
+
 def silver_incidents(lake: Lake, rebuild: bool = False) -> DataFrame:
     """Canonical Silver incidents (41 columns), materialised in the lake."""
 
     def build() -> DataFrame:
-        df = prepare_incidents(lake.raw(inc.INCIDENTS))
-        df, _ = fill_median(df, inc.INCIDENT_MEDIAN_FILLS)
-        df = keep_first(df, [inc.KEY], list(inc.FILE_ORDER))
-        df = derive_incident_columns(df).drop(*inc.FILE_ORDER)
-        staged = lake.write(df, "staging", "incidents_unlabelled")
-        return label_high_impact(staged)
+        return incidents_from_raw(lake.raw(inc.INCIDENTS), lambda df: lake.write(df, "staging", "incidents_unlabelled"))
 
     return lake.table("silver", inc.INCIDENTS, build, rebuild)
 
