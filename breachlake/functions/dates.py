@@ -21,28 +21,13 @@ MICROS_PER_DAY = 86_400_000_000
 def parse_timestamp(col: Column) -> Column:
     """Parse ISO-like text into a timestamp; anything else, empty text included, is NULL.
 
-    The text is trimmed, checked against ``DATE_SHAPE`` and rebuilt in a canonical
-    ``yyyy-MM-ddTHH:mm:ss[.f]zone`` form, zoneless values taking ``Z`` (UTC). Impossible
-    calendar values such as February 30 or hour 24 fail the cast and become NULL.
+    The text is trimmed and must match ``DATE_SHAPE`` (one regular-expression test); Spark's
+    cast then reads it, honouring ``Z`` and ``+HH:MM`` offsets and rejecting impossible values
+    such as February 30 or hour 24. Zoneless text is read in the session time zone, which the
+    library pins to UTC (see ``breachlake.session.use_utc``).
     """
     s = strip_space(col)
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(s, DATE_SHAPE, i)
-
-    def or_default(c: Column, default: str) -> Column:
-        return F.when(c == "", F.lit(default)).otherwise(c)
-
-    canonical = F.concat(
-        group(1),
-        F.lit("T"),
-        or_default(group(2), "00:00"),
-        F.lit(":"),
-        or_default(group(3), "00"),
-        group(4),
-        or_default(group(5), "Z"),
-    )
-    return F.when(s.rlike(DATE_SHAPE), F.try_to_timestamp(canonical)).cast("timestamp")
+    return F.when(s.rlike(DATE_SHAPE), s.try_cast("timestamp"))
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

@@ -95,15 +95,16 @@ def fill_median(df: DataFrame, columns: Sequence[str], in_memory_limit: int | No
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep the first row of each ``keys`` group in ``order_by`` order; NULL keys form one group.
 
-    Implemented as ``min(struct(order_by..., rest...))`` per key. The minimum is a partial
-    (map-side) aggregate, so a key that repeats across a third of the table is reduced in
-    every task before the shuffle, and no group is ever gathered into one task. ``order_by``
-    must identify a row (the feeds' ``src_file, src_line`` do).
+    Implemented as ``min_by(row, struct(order_by...))`` per key. It is a partial (map-side)
+    aggregate, so a key that repeats across a third of the table is reduced in every task
+    before the shuffle, and no group is ever gathered into one task. ``order_by`` must
+    identify a row (the feeds' ``src_file, src_line`` do).
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest]).alias("_first")
-    firsts = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    rest = [c for c in df.columns if c not in keys]
+    firsts = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_by])).alias("_first")
+    )
     return firsts.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 

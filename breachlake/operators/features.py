@@ -147,23 +147,7 @@ def fit_fills(train: DataFrame, spec: FeatureSpec) -> DataFrame:
     spark = train.sparkSession
     numeric = list(spec.capped) + list(spec.scaled)
     med = grouped_quantiles(train, [], numeric, [0.5], ["median"]).select("column_name", "median")
-    bools = train.agg(
-        *[F.count_if(F.col(c).cast("boolean")).alias(f"_t{i}") for i, c in enumerate(spec.boolean)],
-        *[F.count_if(~F.col(c).cast("boolean")).alias(f"_f{i}") for i, c in enumerate(spec.boolean)],
-    )
-    mode = bools.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(F.col(f"_t{i}") > F.col(f"_f{i}"), F.lit("true")).otherwise(F.lit("false")).alias("fill_text"),
-                    )
-                    for i, c in enumerate(spec.boolean)
-                ]
-            )
-        ).alias("_m")
-    ).select("_m.*")
+    mode = _boolean_modes(train, spec.boolean)
     cats = list(spec.ordinal) + list(spec.onehot)
     grid = spark.createDataFrame(
         [(i, c, s) for i, (c, s) in enumerate([(c, "constant") for c in cats] + [(c, "median") for c in numeric] + [(c, "mode") for c in spec.boolean])],
@@ -178,6 +162,24 @@ def fit_fills(train: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
+def _boolean_modes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, fill_text``: the most frequent non-NULL value, false on a tie."""
+    if not columns:
+        return train.sparkSession.createDataFrame([], "column_name string, fill_text string")
+    counts = train.agg(
+        *[F.count_if(F.col(c).cast("boolean")).alias(f"_t{i}") for i, c in enumerate(columns)],
+        *[F.count_if(~F.col(c).cast("boolean")).alias(f"_f{i}") for i, c in enumerate(columns)],
+    )
+    modes = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(F.col(f"_t{i}") > F.col(f"_f{i}"), F.lit("true")).otherwise(F.lit("false")).alias("fill_text"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return counts.select(F.explode(F.array(*modes)).alias("_m")).select("_m.*")
+
+
 def fills_dict(fills: DataFrame) -> dict[str, object]:
     out = {}
     for r in fills.collect():
@@ -223,6 +225,8 @@ def ordinal_codes(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFra
 def fit_onehot_levels(train: DataFrame, columns: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Distinct training levels per column in code-point order:
     ``column_name, level, position, output_column, gold_kept``."""
+    if not columns:
+        return train.sparkSession.createDataFrame([], "column_name string, level string, position int, output_column string, gold_kept boolean")
     long = train.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns])).alias("_l")
     ).select("_l.*")

@@ -41,6 +41,10 @@ def grouped_quantiles(
     """Quantiles of several numeric columns per group in one pass, in long format:
     ``keys..., column_name, n, <names>``. NULL and NaN values are skipped."""
     keys = list(keys)
+    if not columns:
+        types = dict(df.dtypes)
+        schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + ["column_name string", "n bigint"] + [f"`{n}` double" for n in names])
+        return df.sparkSession.createDataFrame([], schema)
     long = df.select(
         *keys,
         F.explode(
