@@ -334,3 +334,18 @@ def dedup_full_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         first = raw.groupBy(*compare).agg(F.min(F.struct("src_file", "src_line")).alias("_first"))
         parts.append(first.select(F.lit(n).alias("dataset"), inc.KEY, "_first.src_file", "_first.src_line"))
     return _union(parts)
+
+
+def sector_monthly_loss_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sector and incident month (UTC): incidents, incidents with a direct loss, and the
+    exact median direct loss, for the time view of the risk overview. Rows without an
+    incident date are left out; a NULL sector is its own group."""
+    rows = _sector_rows(_lake(spark, source_dir)).where(F.col("incident_date").isNotNull())
+    rows = rows.withColumn("mes", F.date_trunc("month", F.col("incident_date")))
+    keys = ["setor", "mes"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("incidents"))
+    med = quantile_columns(rows, keys, [("direct_loss_usd", 0.5, "mediana_perda")])
+    out = join_on_keys(counts, med, keys, "left")
+    return out.select(
+        "setor", "mes", "incidents", F.coalesce(F.col("_n_direct_loss_usd"), F.lit(0)).cast("bigint").alias("loss_n"), "mediana_perda"
+    )

@@ -723,3 +723,9 @@ WHERE rule_id IN ('fk_incident_exists')
 SELECT status, CAST(count(*) AS BIGINT) AS rules FROM (SELECT dataset, rule_id, severity, CASE WHEN affected_records = 0 THEN 'PASS' WHEN severity = 'critical' THEN 'FAIL' ELSE 'WARN' END AS status, affected_records
 FROM rule_counts
 WHERE rule_id IN ('attack_vector_domain', 'attribution_confidence_domain', 'country_hq_iso2', 'date_parse_created_at', 'date_parse_disclosure_date', 'date_parse_discovery_date', 'date_parse_incident_date', 'date_parse_updated_at', 'disclosure_after_discovery', 'discovery_after_incident', 'fk_incident_exists', 'full_row_duplicates', 'high_missing_columns', 'insurance_lte_total', 'non_negative_numeric', 'non_negative_prices', 'p_values_between_0_1', 'pk_not_null', 'pk_unique', 'quality_score_range', 'total_inside_bounds', 'volume_ratio_non_negative')) GROUP BY status
+-- query: sector_monthly_loss_trend
+SELECT coalesce(n.sector_name, m.industry_primary) AS setor, date_trunc('month', m.incident_date) AS mes,
+  CAST(count(*) AS BIGINT) AS incidents, CAST(count(m.direct_loss_usd) AS BIGINT) AS loss_n, median(m.direct_loss_usd) AS mediana_perda
+FROM silver_master m LEFT JOIN naics_sectors n ON m.industry_primary = n.naics_code
+WHERE m.incident_date IS NOT NULL
+GROUP BY ALL

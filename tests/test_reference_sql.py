@@ -50,6 +50,7 @@ QUERIES = {
     "rule_non_negative": quality_report.rule_non_negative,
     "rule_foreign_keys": quality_report.rule_foreign_keys,
     "quality_rule_summary": quality_report.quality_rule_summary,
+    "sector_monthly_loss_trend": exploration.sector_monthly_loss_trend,
 }
 
 
