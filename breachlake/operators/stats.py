@@ -53,83 +53,73 @@ def missingness(df: DataFrame, dataset: str, columns: Mapping[str, bool], places
 
 
 # ----------------------------------------------------------------------------- profiles
+def _typed_long(df: DataFrame) -> DataFrame:
+    """One row per (column, cell): ``column_name`` plus the value in a typed slot (``s``
+    text, ``d`` floating point, ``l`` integral, ``o`` anything else as text)."""
+    numeric_int = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    cells = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        is_s = isinstance(f.dataType, T.StringType)
+        is_d = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        is_l = isinstance(f.dataType, numeric_int)
+        cells.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                (c if is_s else F.lit(None).cast("string")).alias("s"),
+                (c.cast("double") if is_d else F.lit(None).cast("double")).alias("d"),
+                (c.cast("bigint") if is_l else F.lit(None).cast("bigint")).alias("l"),
+                (c.cast("string") if not (is_s or is_d or is_l) else F.lit(None).cast("string")).alias("o"),
+                c.isNull().alias("is_null"),
+            )
+        )
+    return df.select(F.explode(F.array(*cells)).alias("_v")).select("_v.*")
+
+
 def column_profile(df: DataFrame, dataset: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column: Spark type, NULL count and percentage, distinct non-NULL values and (exact
     mode) the smallest non-NULL value as text. NaN is a value here, not a NULL.
 
-    Exact distinct counts group the long format ``(column, typed value)`` once; the
-    approximate mode keeps one HyperLogLog++ sketch per column."""
+    Everything is computed in long format, one row per (column, cell): NULL counts and
+    minimums are a grouped aggregate on the column name, exact distinct counts group
+    (column, typed value) once, and the approximate mode keeps one HyperLogLog++ sketch per
+    column. A wide aggregate over every column would generate code too large to compile."""
     spark = df.sparkSession
     fields = df.schema.fields
-    names = [f.name for f in fields]
-    base_aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        base_aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_n{i}"))
-        if exact:
-            smallest = F.min(F.col(f.name))
-            text = float_text(smallest) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else smallest.cast("string")
-            base_aggs.append(text.alias(f"_e{i}"))
-    one = df.agg(*base_aggs)
-    parts = [
-        F.struct(
-            F.lit(i).alias("_order"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_n{i}").alias("nulls"),
-            (F.col(f"_e{i}") if exact else F.lit(None).cast("string")).alias("example"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    long = one.select("_rows", F.explode(F.array(*parts)).alias("_p")).select("_rows", "_p.*")
+    meta = spark.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, (T.DoubleType, T.FloatType))) for i, f in enumerate(fields)],
+        "_order int, column_name string, data_type string, _is_double boolean",
+    )
+    long = _typed_long(df)
+    per_column = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("is_null")).alias("nulls"),
+        F.min("s").alias("_min_s"),
+        F.min("d").alias("_min_d"),
+        F.min("l").alias("_min_l"),
+        F.min("o").alias("_min_o"),
+    )
+    values = long.where(~F.col("is_null"))
     if exact:
-        typed = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(f.name).alias("column_name"),
-                            (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")).alias("s"),
-                            (F.col(f.name).cast("double") if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.lit(None).cast("double")).alias("d"),
-                            (F.col(f.name).cast("bigint") if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)) else F.lit(None).cast("bigint")).alias("l"),
-                            (F.col(f.name).cast("string") if not isinstance(f.dataType, (T.StringType, T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)) else F.lit(None).cast("string")).alias("o"),
-                        )
-                        for f in fields
-                    ]
-                )
-            ).alias("_v")
-        ).select("_v.*")
-        typed = typed.where(F.coalesce(F.col("s"), F.col("d").cast("string"), F.col("l").cast("string"), F.col("o")).isNotNull())
-        distinct = typed.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-        long = long.join(distinct, on="column_name", how="left")
-        distinct_col = F.coalesce(F.col("distinct_values"), F.lit(0))
+        distinct = values.select("column_name", "s", "d", "l", "o").distinct().groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct_values")
+        )
     else:
-        # One sketch per column in long format: many wide HyperLogLog buffers in a single
-        # aggregate are slow, while (column, hash) rows grouped by column shuffle only one
-        # small partial sketch per task and column.
-        hashed = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f.name).alias("column_name"), F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"))
-                        for f in fields
-                    ]
-                )
-            ).alias("_h")
-        ).select("_h.*")
-        sketch = hashed.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-        long = long.join(sketch, on="column_name", how="left")
-        distinct_col = F.coalesce(F.col("approx_distinct"), F.lit(0))
-    out = long.select(
+        hashed = values.select("column_name", F.xxhash64("s", "d", "l", "o").alias("h"))
+        distinct = hashed.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("distinct_values"))
+    out = meta.join(per_column, "column_name", "left").join(distinct, "column_name", "left")
+    example = F.when(F.col("_is_double"), float_text(F.col("_min_d"))).otherwise(
+        F.coalesce(F.col("_min_s"), F.col("_min_l").cast("string"), F.col("_min_o"))
+    )
+    return out.select(
         F.lit(dataset).alias("dataset"),
         "column_name",
         "data_type",
         F.col("nulls").cast("bigint"),
         round_half_even(F.col("nulls") * 100.0 / F.col("_rows"), 2).alias("null_pct"),
-        distinct_col.cast("bigint").alias("distinct_values"),
-        *(["example"] if exact else []),
-        "_order",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        *([example.alias("example")] if exact else []),
     )
-    return out.orderBy("_order").drop("_order")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
