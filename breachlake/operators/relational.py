@@ -93,3 +93,11 @@ def union_reports(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]], limit: int | None = None) -> DataFrame:
+    """Sort by ``(column, ascending)`` pairs with NULLs last in either direction; with
+    ``limit`` Spark plans a top-k (``TakeOrderedAndProject``) instead of a full sort."""
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
+    out = df.orderBy(*order)
+    return out.limit(limit) if limit is not None else out

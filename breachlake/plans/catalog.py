@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.session import path_exists, use_utc, work_dir
+from breachlake.sources.layers import layer_path, read_layer, write_layer
 
 
 class Lake:
@@ -32,19 +33,17 @@ class Lake:
         return self.spark.read.parquet(f"{self.raw_root}/{name}.parquet")
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        return layer_path(self.root, layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Overwrite ``layer/name`` with ``df`` and return the table read back."""
-        path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return write_layer(df, self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return read_layer(self.spark, self.root, layer, name)
 
     def table(self, layer: str, name: str, build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
         """Read ``layer/name`` when this session already wrote it, else build and write it."""

@@ -132,7 +132,10 @@ def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
     test = split.where(F.col("split") == "test").persist()
     rows = []
     for order, (name, layer, impurity, depth, leaf) in enumerate(inc.TREE_CONFIGS):
-        state = gold if layer == "gold" else baseline
+        state = dict(gold if layer == "gold" else baseline)
+        # Stored with the model: how the rows were split and what each feature is.
+        state["split"] = {"label": inc.LABEL, "key": inc.KEY, "test_share": inc.TEST_SHARE, "seed": inc.SPLIT_SEED}
+        state["feature_names"] = fx.gold_feature_names(state)
         model = mx.train_tree(train, state, impurity, depth, leaf, seed=inc.SPLIT_SEED, keep=[inc.KEY])
         model.write().overwrite().save(_model_path(lake, name))
         scored = mx.predict(model, test)

@@ -1,0 +1,21 @@
+"""Parquet layers under one root: ``<root>/<layer>/<name>``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def layer_path(root: str, layer: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{layer}/{name}"
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Read a layer's Parquet table."""
+    return spark.read.parquet(layer_path(root, layer, name))
+
+
+def write_layer(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Overwrite a layer's Parquet table and return it read back (which cuts the lineage)."""
+    path = layer_path(root, layer, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
