@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from breachlake.functions.numeric import finite
 from breachlake.session import work_dir
 
-#: Largest group (in values) handled by the in-memory path; about 50 MB per task.
-IN_MEMORY_LIMIT = 1_000_000
+#: Largest group (in values) handled by the in-memory path. A percentile buffer holds a
+#: group's distinct values (about 5 MB at this size), and an aggregation task keeps up to
+#: 128 group buffers before it falls back to sorting, so a task stays well under 1 GB.
+IN_MEMORY_LIMIT = 100_000
 
 _TIEBREAK_SEED = 20240917
 

@@ -19,6 +19,10 @@ from breachlake.operators.grouping import join_on_keys, quantile_columns
 from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values
 
 
+#: Most distinct column values a cross tabulation pivots (Spark's own pivot limit).
+MAX_PIVOT_VALUES = 10_000
+
+
 def _names_frame(spark, names: Sequence[str], extra: Sequence[tuple] | None = None) -> DataFrame:
     rows = [(i, n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "_order int, column_name string")
@@ -174,7 +178,10 @@ def crosstab(df: DataFrame, row: str, col: str, count_name: str = "n") -> DataFr
     """Counts for every pair of a row value and a column value that each occur (NULLs dropped),
     zero-filled. Uses ``pivot`` with the observed column values, then back to long format."""
     clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in clean.select(col).distinct().orderBy(col).collect()]
+    observed = clean.select(col).distinct()
+    if observed.limit(MAX_PIVOT_VALUES + 1).count() > MAX_PIVOT_VALUES:
+        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values; too many for a cross tabulation")
+    values = [r[0] for r in observed.orderBy(col).collect()]
     if not values:
         return clean.select(F.col(row), F.col(col), F.lit(0).cast("bigint").alias(count_name)).limit(0)
     pivoted = clean.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))

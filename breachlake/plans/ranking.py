@@ -20,10 +20,14 @@ from breachlake.plans.silver import silver_financial, silver_incidents
 GROUP = ["industry_primary", "attack_vector_primary"]
 
 
-def sector_attack_ranking_frame(incidents: DataFrame, financial: DataFrame, exact: bool = True) -> DataFrame:
+def sector_attack_ranking_frame(incidents: DataFrame, financial: DataFrame, exact: bool = True, stage=None) -> DataFrame:
+    """The ranking. ``stage`` may materialise the narrow joined rows (a written table), so
+    the counts, the size check and the medians read them instead of re-running the join."""
     left = incidents.select(inc.KEY, *GROUP, "downtime_hours")
     right = financial.select(F.col(inc.KEY).alias("_fkey"), "direct_loss_usd")
     joined = left.join(right, left[inc.KEY] == right["_fkey"], "left").drop("_fkey")
+    if stage is not None:
+        joined = stage(joined)
     counts = joined.groupBy(*GROUP).agg(F.count(inc.KEY).alias("incidentes"))
     medians = quantile_columns(
         joined,
@@ -44,7 +48,9 @@ def sector_attack_ranking_frame(incidents: DataFrame, financial: DataFrame, exac
 
 def _ranking_job(spark: SparkSession, source_dir: str, exact: bool, name: str) -> DataFrame:
     lake = lake_for(spark, source_dir)
-    frame = sector_attack_ranking_frame(silver_incidents(lake), silver_financial(lake), exact)
+    frame = sector_attack_ranking_frame(
+        silver_incidents(lake), silver_financial(lake), exact, stage=lambda df: lake.write(df, "staging", f"{name}_join")
+    )
     return lake.write(frame, "gold_reports", name)
 
 
