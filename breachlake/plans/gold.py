@@ -18,6 +18,7 @@ from breachlake.operators import models as mx
 from breachlake.plans import incidents as inc
 from breachlake.plans.catalog import Lake, lake_for
 from breachlake.plans.silver import silver_master_ml
+from breachlake.session import replace_mode
 from breachlake.sources.reports import write_report
 
 GOLD = "gold"
@@ -65,9 +66,9 @@ def _state_path(lake: Lake, name: str) -> str:
 
 
 def _save_state(lake: Lake, name: str, state: dict) -> None:
-    lake.spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").text(
-        _state_path(lake, name)
-    )
+    lake.spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
+        replace_mode(lake.spark, _state_path(lake, name))
+    ).text(_state_path(lake, name))
 
 
 def _load_state(lake: Lake, name: str) -> dict:
@@ -137,6 +138,7 @@ def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
         state["split"] = {"label": inc.LABEL, "key": inc.KEY, "test_share": inc.TEST_SHARE, "seed": inc.SPLIT_SEED}
         state["feature_names"] = fx.gold_feature_names(state)
         model = mx.train_tree(train, state, impurity, depth, leaf, seed=inc.SPLIT_SEED, keep=[inc.KEY])
+        replace_mode(lake.spark, _model_path(lake, name))
         model.write().overwrite().save(_model_path(lake, name))
         scored = mx.predict(model, test)
         metrics = mx.classification_metrics(scored, inc.LABEL, "prediction")

@@ -39,3 +39,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_WRITTEN: set[str] = set()
+
+
+def _plain(path: str) -> str:
+    p = path.rstrip("/")
+    for prefix in ("file://", "file:"):
+        if p.startswith(prefix):
+            p = p[len(prefix):]
+    return "/" + p.lstrip("/") if p.startswith("/") else p
+
+
+def _owned(spark: SparkSession, path: str) -> bool:
+    p = _plain(path)
+    roots = {_plain(work_dir(spark))} | _WRITTEN
+    return any(p == r or p.startswith(r + "/") for r in roots)
+
+
+def replace_mode(spark: SparkSession, path: str) -> str:
+    """Write mode for ``path``: ``overwrite`` when the path is new or was made by this run
+    (it lies under this application's work folder or was written earlier in the run).
+    Anything else already there is never replaced: the write is refused instead."""
+    if _owned(spark, path) or not path_exists(spark, path):
+        _WRITTEN.add(_plain(path))
+        return "overwrite"
+    raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")

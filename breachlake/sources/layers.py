@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlake.session import replace_mode
+
 
 def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -17,5 +19,5 @@ def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
 def write_layer(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Overwrite a layer's Parquet table and return it read back (which cuts the lineage)."""
     path = layer_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(replace_mode(df.sparkSession, path)).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlake.session import replace_mode
+
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
@@ -29,7 +31,7 @@ def normalize_timestamps(spark: SparkSession, source: str, target: str, columns:
     try:
         df = spark.read.parquet(source)
         out = df.select(*[nanos_to_timestamp(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
-        out.write.mode("overwrite").option("outputTimestampType", "TIMESTAMP_MICROS").parquet(target)
+        out.write.mode(replace_mode(spark, target)).option("outputTimestampType", "TIMESTAMP_MICROS").parquet(target)
     finally:
         spark.conf.set(_NANOS_AS_LONG, previous)
     return spark.read.parquet(target)

@@ -2,7 +2,8 @@
 
 Each feed's rules become one streaming global aggregate (``count_if`` per rule); Spark keeps
 the running counts in its state store, checkpointed, so a restart resumes from them. The
-complete result is written per micro-batch (overwriting, so a replay is harmless).
+complete result is written per micro-batch as a new version (written once, so a replay is
+harmless); readers take the newest.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breachlake.operators.quality import Rule, status_of
+from breachlake.streaming.sinks import read_latest_batch, write_batch_once
 
 
 def streaming_rules(rules: Sequence[Rule]) -> list[Rule]:
@@ -34,7 +36,7 @@ def start_rule_counts(
     ).select(F.lit(dataset).alias("dataset"), "_m.*")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_dir)
+        write_batch_once(batch, sink_dir, batch_id)
 
     writer = long.writeStream.outputMode("complete").foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -43,7 +45,7 @@ def start_rule_counts(
 
 def rule_counts_report(spark: SparkSession, sinks: Mapping[str, str], rules: Sequence[Rule]) -> DataFrame:
     """The latest counts of every feed with severity and status."""
-    frames = [spark.read.parquet(path) for path in sinks.values()]
+    frames = [read_latest_batch(spark, path) for path in sinks.values()]
     counts = frames[0]
     for f in frames[1:]:
         counts = counts.unionByName(f)

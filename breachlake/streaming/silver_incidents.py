@@ -2,9 +2,9 @@
 
 The fills use medians over every row received so far and the label uses medians over the
 deduplicated rows, so a new row can change values of earlier incidents. Each micro-batch
-therefore appends its rows to a staging table (``batch_id=<n>`` folders, overwritten on
-replay, so a restart neither loses nor repeats rows) and rebuilds Silver from everything
-staged with the same functions as the batch job. The result after the whole stream equals
+therefore adds its rows to a staging table (one ``batch_id=<n>`` folder per batch, written
+once, so a restart neither loses nor repeats rows) and rebuilds Silver from everything
+staged with the same functions as the batch job, as a new version. The result after the whole stream equals
 the batch Silver layer over the same rows.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from breachlake.plans.silver import incidents_from_raw
+from breachlake.streaming.sinks import read_all_batches, read_latest_batch, write_batch_once
 
 
 def start_silver_incidents_stream(
@@ -24,18 +25,24 @@ def start_silver_incidents_stream(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining Silver incidents at ``silver_dir`` from the streaming ``source``."""
+    """Start maintaining Silver incidents under ``silver_dir`` from the streaming ``source``.
+    Each micro-batch writes a new Silver version; :func:`read_silver` returns the newest."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging_dir}/rows/batch_id={batch_id}")
-        received = spark.read.parquet(f"{staging_dir}/rows").drop("batch_id")
+        write_batch_once(batch, f"{staging_dir}/rows", batch_id)
+        received = read_all_batches(spark, f"{staging_dir}/rows")
 
         def stage(df: DataFrame) -> DataFrame:
-            df.write.mode("overwrite").parquet(f"{staging_dir}/unlabelled")
-            return spark.read.parquet(f"{staging_dir}/unlabelled")
+            path = write_batch_once(df, f"{staging_dir}/unlabelled", batch_id)
+            return spark.read.parquet(path)
 
-        incidents_from_raw(received, stage).write.mode("overwrite").parquet(silver_dir)
+        write_batch_once(incidents_from_raw(received, stage), silver_dir, batch_id)
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The newest Silver incidents version written by the stream."""
+    return read_latest_batch(spark, silver_dir)
