@@ -146,7 +146,14 @@ def exact_quantiles(
         return out.select(
             *keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
         )
-    ranked = _sorted_positions(base, keys, [F.col("_v")])
+    bracketed = _bracketed_quantiles(base, keys, probs, names)
+    if bracketed is not None:
+        return bracketed
+    return _quantiles_from_positions(_sorted_positions(base, keys, [F.col("_v")]), keys, probs, names)
+
+
+def _quantiles_from_positions(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Interpolated quantiles from rows carrying ``_pos``, ``_n`` and ``_v``."""
     targets = []
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
@@ -166,14 +173,131 @@ def exact_quantiles(
         *keys,
         F.col("n").cast("bigint").alias("n"),
         *[
-            _interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.lit(float(p)) * (F.col("n") - 1)).alias(
-                name
-            )
+            _interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.lit(float(p)) * (F.col("n") - 1)).alias(name)
             for i, (p, name) in enumerate(zip(probs, names))
         ],
     )
 
 
+#: Sketch accuracy used to bracket target ranks before the exact step.
+BRACKET_ACCURACY = 10_000
+
+
+def _bracketed_quantiles(
+    base: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str], accuracy: int | None = None
+) -> DataFrame | None:
+    """Exact quantiles for large groups without sorting whole groups.
+
+    1. One aggregate per group: ``n``, minimum, maximum and a mergeable quantile sketch read at
+       ``p - d`` and ``p + d`` (``d`` three times the sketch's rank error), which brackets the
+       values at the target ranks ``floor(p(n-1))`` and ``ceil(p(n-1))``.
+    2. One pass counts the values below each bracket and keeps only the values inside it,
+       about ``6n / accuracy`` per group and probability.
+    3. Those few values are ranked exactly (``positions_within``); the rank of a value is the
+       count below its bracket plus its position inside it. A bracket whose ends are equal
+       (a heavily repeated value) needs no ranking at all.
+
+    Returns ``None`` when a bracket misses its target rank (the sketch's error bound was not
+    met); the caller then ranks whole groups instead.
+    """
+    keys = list(keys)
+    accuracy = accuracy or BRACKET_ACCURACY
+    d = 3.0 / accuracy
+    points = sorted({min(1.0, max(0.0, p + sign * d)) for p in probs for sign in (-1, 1)})
+    grouped = base.groupBy(*keys) if keys else base.groupBy()
+    stats = grouped.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", points, accuracy).alias("_sk"),
+    )
+    cols = []
+    for i, p in enumerate(probs):
+        lo_p, hi_p = max(0.0, p - d), min(1.0, p + d)
+        lo = F.when(F.lit(lo_p) <= 0.0, F.col("_min")).otherwise(F.col("_sk")[points.index(lo_p)])
+        hi = F.when(F.lit(hi_p) >= 1.0, F.col("_max")).otherwise(F.col("_sk")[points.index(hi_p)])
+        cols += [lo.alias(f"_L{i}"), hi.alias(f"_U{i}")]
+    key_alias = [f"_k{j}" for j in range(len(keys))]
+    bounds = stats.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], "_n", *cols)
+    bounds = work_table(bounds, "quantile_bounds")
+    if keys:
+        joined = base.join(bounds, _null_safe_on(base, bounds, list(zip(keys, key_alias))), "inner")
+    else:
+        joined = _attach_single_row(base, bounds)
+    below = (joined.groupBy(*keys) if keys else joined.groupBy()).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_L{i}")).alias(f"_below{i}") for i in range(len(probs))],
+        *[F.count_if((F.col("_v") >= F.col(f"_L{i}")) & (F.col("_v") <= F.col(f"_U{i}"))).alias(f"_in{i}") for i in range(len(probs))],
+    )
+    below = work_table(below.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], *[c for c in below.columns if c not in keys]), "quantile_below")
+    summary = _join_aliased(bounds, below, key_alias, "inner") if keys else _attach_single_row(bounds, below)
+    checks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        checks.append((F.floor(pos) < F.col(f"_below{i}")) | (F.ceil(pos) >= F.col(f"_below{i}") + F.col(f"_in{i}")))
+    miss = checks[0]
+    for c in checks[1:]:
+        miss = miss | c
+    if summary.where(miss).limit(1).count() > 0:
+        return None
+    # Values inside each bracket, one group per (keys, probability); equal ends need no ranking.
+    inside = []
+    for i in range(len(probs)):
+        part = joined.where((F.col("_v") >= F.col(f"_L{i}")) & (F.col("_v") <= F.col(f"_U{i}")) & (F.col(f"_L{i}") < F.col(f"_U{i}")))
+        inside.append(part.select(*keys, F.lit(i).alias("_i"), "_v"))
+    pool = inside[0]
+    for part in inside[1:]:
+        pool = pool.unionByName(part)
+    ranked = positions_within(pool, keys + ["_i"], [F.col("_v")])
+    picks = ranked.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], "_i", F.col("_pos").alias("_rel"), "_v")
+    parts = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo_rank, hi_rank = F.floor(pos) - F.col(f"_below{i}"), F.ceil(pos) - F.col(f"_below{i}")
+        mine = picks.where(F.col("_i") == i).drop("_i")
+        sel = summary.select(*key_alias, "_n", f"_L{i}", f"_U{i}", f"_below{i}")
+        sel = _join_aliased(sel, mine, key_alias, "left") if keys else _attach_single_row(sel, mine, how="left")
+        agg_keys = [F.col(a) for a in key_alias]
+        g = sel.groupBy(*agg_keys) if keys else sel.groupBy()
+        parts.append(
+            g.agg(
+                F.first("_n").alias("n"),
+                F.first(f"_L{i}").alias("_L"),
+                F.first(f"_U{i}").alias("_U"),
+                F.max(F.when(F.col("_rel") == lo_rank, F.col("_v"))).alias("_lo"),
+                F.max(F.when(F.col("_rel") == hi_rank, F.col("_v"))).alias("_hi"),
+            ).select(
+                *agg_keys,
+                "n",
+                F.when(F.col("_L") == F.col("_U"), F.col("_L"))
+                .otherwise(_interpolate(F.col("_lo"), F.col("_hi"), F.lit(float(p)) * (F.col("n") - 1)))
+                .alias(names[i]),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = _join_aliased(out, part.drop("n"), key_alias, "inner") if keys else _attach_single_row(out, part.drop("n"))
+    return out.select(*[F.col(a).alias(k) for k, a in zip(keys, key_alias)], F.col("n").cast("bigint"), *names)
+
+
+def _join_aliased(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on same-named key columns where NULL equals NULL, keeping the left keys."""
+    r = right.select(*[F.col(c).alias(f"{c}_r") if c in keys else F.col(c) for c in right.columns])
+    cond = _null_safe_on(left, r, [(k, f"{k}_r") for k in keys])
+    return left.join(r, cond, how).drop(*[f"{k}_r" for k in keys])
+
+
+def _attach_single_row(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a frame to a one-row frame (whole-table statistics) on a constant key; the one
+    row is broadcast, so the other side is not shuffled."""
+    return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one", how).drop("_one")
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Checkpoint a small intermediate table into the shared work folder (cuts lineage)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -154,3 +154,28 @@ def test_missingness_and_profile(spark):
     assert miss == {"x": (2, 66.67, 1), "s": (1, 33.33, 2)}
     prof = {r["column_name"]: (r["nulls"], r["distinct_values"], r["example"]) for r in st.column_profile(df, "t").collect()}
     assert prof == {"s": (1, 2, "a"), "x": (1, 2, "1.0")}
+
+
+def test_bracketed_quantiles_match_numpy_with_hot_ties(spark, monkeypatch):
+    import breachlake.operators.ordering as ordering
+
+    rng = random.Random(11)
+    rows = [("big", float(rng.randint(0, 10_000))) for _ in range(3000)]
+    rows += [("tied", 5.0)] * 1500 + [("tied", float(v)) for v in range(40)]
+    rows += [(None, float(v)) for v in range(300)] + [("tiny", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    monkeypatch.setattr(ordering, "BRACKET_ACCURACY", 200)
+
+    def no_full_sort(*args, **kwargs):
+        raise AssertionError("whole groups were ranked; the bracket should have held")
+
+    monkeypatch.setattr(ordering, "_quantiles_from_positions", no_full_sort)
+    out = ordering.exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["a", "b", "c", "d", "e"], in_memory_limit=0).collect()
+    got = {r["g"]: (r["n"], r["a"], r["b"], r["c"], r["d"], r["e"]) for r in out}
+    assert set(got) == {"big", "tied", None, "tiny"}
+    for g in got:
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g][0] == len(vals)
+        assert got[g][1:] == pytest.approx(tuple(np.quantile(vals, [0.0, 0.25, 0.5, 0.9, 1.0])), rel=1e-12)
+    whole = ordering.exact_quantiles(df, [], "v", [0.5], ["m"], in_memory_limit=0).first()
+    assert whole["m"] == pytest.approx(float(np.quantile(np.array([v for _, v in rows]), 0.5)))
