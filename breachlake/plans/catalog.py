@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake.session import path_exists, use_utc, work_dir
+from breachlake.session import input_bytes, path_exists, size_shuffles, use_utc, work_dir
 from breachlake.sources.layers import layer_path, read_layer, write_layer
 
 
@@ -60,6 +60,7 @@ def lake_for(spark: SparkSession, raw_root: str) -> Lake:
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_root))
     if key not in _LAKES:
         _LAKES[key] = Lake(spark, raw_root)
+        size_shuffles(spark, input_bytes(spark, raw_root))
     else:
         use_utc(spark)
     return _LAKES[key]

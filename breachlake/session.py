@@ -66,3 +66,30 @@ def replace_mode(spark: SparkSession, path: str) -> str:
         _WRITTEN.add(_plain(path))
         return "overwrite"
     raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")
+
+
+#: Input bytes per shuffle partition aimed for before AQE coalesces small partitions.
+TARGET_PARTITION_BYTES = 256 << 20
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total stored bytes under ``path``, from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def size_shuffles(spark: SparkSession, total_input_bytes: int) -> int:
+    """Size ``spark.sql.shuffle.partitions`` to the input, about 256 MB of input per
+    partition and at least two per core, unless the session set it at launch (then it is left
+    alone). AQE still coalesces small partitions and splits skewed ones at run time."""
+    conf = spark.sparkContext.getConf()
+    if conf.contains("spark.sql.shuffle.partitions"):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = 2 * spark.sparkContext.defaultParallelism
+    wanted = -(-total_input_bytes // TARGET_PARTITION_BYTES)
+    partitions = int(min(MAX_SHUFFLE_PARTITIONS, max(floor, wanted)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
