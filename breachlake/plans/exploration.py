@@ -349,3 +349,30 @@ def sector_monthly_loss_trend(spark: SparkSession, source_dir: str) -> DataFrame
     return out.select(
         "setor", "mes", "incidents", F.coalesce(F.col("_n_direct_loss_usd"), F.lit(0)).cast("bigint").alias("loss_n"), "mediana_perda"
     )
+
+
+def threat_actor_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per attributed threat group (unknown groups left out): incidents, distinct victim
+    companies, first and last incident date, exact median downtime and the ransomware share
+    (rounded half to even at 4 places). Distinct victims are counted with a two-level
+    aggregate, so a very active group is reduced inside every task."""
+    df = silver_incidents(_lake(spark, source_dir)).where(
+        F.col("attributed_group").isNotNull() & (F.col("attributed_group") != inc.MISSING_CATEGORY)
+    )
+    key = ["attributed_group"]
+    counts = df.groupBy(*key).agg(
+        F.count(F.lit(1)).cast("bigint").alias("incidents"),
+        F.min("incident_date").alias("first_incident"),
+        F.max("incident_date").alias("last_incident"),
+        round_half_even(F.avg(F.col("flag_ransomware").cast("double")), 4).alias("ransomware_share"),
+    )
+    victims = (
+        df.where(F.col("company_name").isNotNull()).groupBy(*key, "company_name").agg(F.lit(1).alias("_one"))
+        .groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("victims"))
+    )
+    med = quantile_columns(df, key, [("downtime_hours", 0.5, "mediana_downtime")])
+    out = counts.join(victims, key, "left").join(med.drop("_n_downtime_hours"), key, "left")
+    return out.select(
+        "attributed_group", "incidents", F.coalesce(F.col("victims"), F.lit(0)).cast("bigint").alias("victims"),
+        "first_incident", "last_incident", "mediana_downtime", "ransomware_share",
+    )

@@ -729,3 +729,11 @@ SELECT coalesce(n.sector_name, m.industry_primary) AS setor, date_trunc('month',
 FROM silver_master m LEFT JOIN naics_sectors n ON m.industry_primary = n.naics_code
 WHERE m.incident_date IS NOT NULL
 GROUP BY ALL
+-- query: threat_actor_activity
+SELECT attributed_group, CAST(count(*) AS BIGINT) AS incidents, CAST(count(DISTINCT company_name) AS BIGINT) AS victims,
+  min(incident_date) AS first_incident, max(incident_date) AS last_incident,
+  median(CASE WHEN isnan(downtime_hours) THEN NULL ELSE downtime_hours END) AS mediana_downtime,
+  round_even(avg(CAST(flag_ransomware AS DOUBLE)) * 10000, 0) / 10000 AS ransomware_share
+FROM silver_incidents
+WHERE attributed_group IS NOT NULL AND attributed_group <> 'nao_informado'
+GROUP BY attributed_group

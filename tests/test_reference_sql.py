@@ -51,6 +51,7 @@ QUERIES = {
     "rule_foreign_keys": quality_report.rule_foreign_keys,
     "quality_rule_summary": quality_report.quality_rule_summary,
     "sector_monthly_loss_trend": exploration.sector_monthly_loss_trend,
+    "threat_actor_activity": exploration.threat_actor_activity,
 }
 
 
