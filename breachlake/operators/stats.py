@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from breachlake.functions.numeric import finite, is_missing, round_half_even
 from breachlake.functions.text import float_text
-from breachlake.operators.grouping import join_on_keys, quantile_columns
+from breachlake.operators.grouping import join_on_keys
 from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values
 
 
@@ -23,7 +23,7 @@ from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unp
 MAX_PIVOT_VALUES = 10_000
 
 
-def _names_frame(spark, names: Sequence[str], extra: Sequence[tuple] | None = None) -> DataFrame:
+def _names_frame(spark, names: Sequence[str]) -> DataFrame:
     rows = [(i, n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "_order int, column_name string")
 

@@ -6,10 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from breachlake.functions.dates import weekday_name
-from breachlake.functions.numeric import finite, is_missing, round_half_even
+from breachlake.functions.numeric import finite, round_half_even
 from breachlake.functions.distributions import student_t_two_sided_p
 from breachlake.operators import stats as st
 from breachlake.operators.grouping import join_on_keys, quantile_columns
