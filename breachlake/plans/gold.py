@@ -124,10 +124,12 @@ def _model_path(lake: Lake, name: str) -> str:
 
 def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
     """Train the three trees on train rows, score test rows, pick the best Gold model by F1
-    (ties: first configuration), save every model with its preparation, write metrics."""
+    (ties: first configuration), save every model with its preparation, write metrics.
+    ``rebuild`` retrains the trees; the split and fitted preparation are reused if present."""
     if not rebuild and lake.exists(GOLD, "model_metrics"):
         return lake.read(GOLD, "model_metrics")
-    gold, baseline = fitted_states(lake, rebuild)
+    # The split and the fitted preparation are Gold inputs: reused when already built.
+    gold, baseline = fitted_states(lake)
     split = split_table(lake)
     train = split.where(F.col("split") == "train").persist()
     test = split.where(F.col("split") == "test").persist()
