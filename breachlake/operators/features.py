@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.numeric import finite
 from breachlake.operators.grouping import grouped_quantiles
-from breachlake.operators.ordering import positions_within
+from breachlake.operators.ordering import values_at_ranks
 
 #: Most one-hot levels accepted for one column; more would mean a free-text column slipped in.
 MAX_LEVELS = 10_000
@@ -75,19 +75,37 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
 
     Within a class, rows are ordered by ``md5("<seed>:<key>")`` and then the key, and the
     first ``quota`` go to test: the same input and seed give the same split whatever the
-    partitioning. Ranking within a class is distributed (see ``positions_within``), so a class
-    holding most rows is not gathered into one task.
+    partitioning. Classes are not sorted: the first 52 bits of the digest (exact in a double)
+    give a numeric order, the value at rank ``quota - 1`` of each class is found with
+    :func:`values_at_ranks`, rows below it go to test, and the few rows equal to it are
+    ordered by the full digest and the key to fill the quota exactly.
     """
     counts = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
     quotas = test_quotas(counts, test_share)
+    spark = df.sparkSession
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))))
-    ranked = positions_within(df.withColumn("_h", digest), [label], [F.col("_h"), F.col(key).asc_nulls_first()])
+    rows = df.withColumn("_h", digest).withColumn("_h52", F.conv(F.substring("_h", 1, 13), 16, 10).cast("double"))
+    wanted = [(c, q - 1) for c, q in quotas.items() if q > 0]
+    if not wanted:
+        return df.withColumn("split", F.lit("train"))
+    targets = spark.createDataFrame(wanted, f"{label} int, _r bigint")
+    cut = values_at_ranks(rows.withColumn(label, F.col(label).cast("int")), [label], "_h52", targets)
+    cut = cut.select(F.col(label).alias("_c"), F.col("_value").alias("_t"))
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col(label) == c, F.lit(q)).otherwise(quota)
-    return ranked.withColumn("split", F.when(F.col("_pos") < quota, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_h", "_pos", "_n"
+    marked = rows.join(F.broadcast(cut), rows[label].cast("int") == F.col("_c"), "left").withColumn("_q", quota)
+    below = marked.where(F.col("_h52") < F.col("_t")).groupBy(F.col(label).alias("_bl")).agg(F.count(F.lit(1)).alias("_b"))
+    ties = marked.where(F.col("_h52") == F.col("_t"))
+    ties = ties.join(F.broadcast(below), ties[label] == F.col("_bl"), "left").withColumn(
+        "_tie_rank", F.row_number().over(Window.partitionBy(label).orderBy("_h", F.col(key).asc_nulls_first()))
     )
+    chosen = ties.where(F.col("_tie_rank") <= F.col("_q") - F.coalesce(F.col("_b"), F.lit(0))).select(
+        F.col(key).alias("_tk"), F.lit(True).alias("_tie_test")
+    )
+    out = marked.join(chosen, marked[key].eqNullSafe(chosen["_tk"]), "left")
+    is_test = F.coalesce(F.col("_h52") < F.col("_t"), F.lit(False)) | F.coalesce(F.col("_tie_test"), F.lit(False))
+    return out.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).select(*df.columns, "split")
 
 
 # ----------------------------------------------------------------------------- caps

@@ -340,3 +340,80 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         ).alias("_cv")
     ).select("_cv.column_name", "_cv.value")
+
+
+#: Percentile grid read from the sketch when target ranks differ from group to group
+#: (sketch percentages must be constants); step 1/GRID_STEPS.
+GRID_STEPS = 1000
+
+
+def values_at_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame, in_memory_limit: int | None = None
+) -> DataFrame:
+    """The value at a given 0-based rank in each group, ranks ascending by ``value``.
+
+    ``targets`` has the group keys and ``_r`` (the rank wanted). Returns the keys, ``_r`` and
+    ``_value``. NULL and NaN values are ignored. Groups are never fully sorted: a sketch read
+    on a fixed percentile grid brackets each target rank, one pass counts the values below the
+    bracket, and only the values inside it are ranked. A bracket that misses its rank falls
+    back to ranking whole groups with the distributed sort.
+    """
+    keys = list(keys)
+    limit = IN_MEMORY_LIMIT if in_memory_limit is None else in_memory_limit
+    key_alias = [f"_k{j}" for j in range(len(keys))]
+    base = df.select(*keys, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    tgt = targets.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col("_r").cast("bigint"))
+    if largest_group(base, keys) <= limit:
+        ranked = positions_within(base, keys, [F.col("_v")], in_memory_limit=limit)
+    else:
+        ranked = _ranked_near_targets(base, keys, key_alias, tgt)
+        if ranked is None:
+            ranked = _sorted_positions(base, keys, [F.col("_v")])
+    picked = ranked.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col("_pos"), F.col("_v"))
+    joined = _join_aliased(tgt, picked, key_alias, "left") if keys else _attach_single_row(tgt, picked, how="left")
+    hit = joined.where(F.col("_pos") == F.col("_r"))
+    return hit.select(*[F.col(a).alias(k) for k, a in zip(keys, key_alias)], "_r", F.col("_v").alias("_value"))
+
+
+def _ranked_near_targets(base: DataFrame, keys: Sequence[str], key_alias: Sequence[str], tgt: DataFrame) -> DataFrame | None:
+    """Rows inside each group's bracket with their exact group-wide ``_pos``; ``None`` when a
+    bracket misses its target rank."""
+    accuracy = BRACKET_ACCURACY
+    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
+    d = 3.0 / accuracy
+    grouped = base.groupBy(*keys) if keys else base.groupBy()
+    stats = grouped.agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", grid, accuracy).alias("_sk"),
+    ).select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], "_n", "_min", "_max", "_sk")
+    stats = _join_aliased(stats, tgt, key_alias, "inner") if keys else _attach_single_row(stats, tgt)
+    p = F.when(F.col("_n") > 1, F.col("_r") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    lo_i = F.floor((p - d) * GRID_STEPS).cast("int")
+    hi_i = F.ceil((p + d) * GRID_STEPS).cast("int")
+    bounds = stats.select(
+        *key_alias, "_n", "_r",
+        F.when(lo_i <= 0, F.col("_min")).otherwise(F.element_at("_sk", lo_i + 1)).alias("_L"),
+        F.when(hi_i >= GRID_STEPS, F.col("_max")).otherwise(F.element_at("_sk", hi_i + 1)).alias("_U"),
+    )
+    bounds = work_table(bounds, "rank_bounds")
+    joined = _join_with_alias(base, bounds, keys, key_alias)
+    counts = (joined.groupBy(*keys) if keys else joined.groupBy()).agg(
+        F.count_if(F.col("_v") < F.col("_L")).alias("_below"),
+        F.count_if((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U"))).alias("_in"),
+    ).select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], "_below", "_in")
+    counts = work_table(counts, "rank_counts")
+    summary = _join_aliased(bounds, counts, key_alias, "inner") if keys else _attach_single_row(bounds, counts)
+    if summary.where((F.col("_r") < F.col("_below")) | (F.col("_r") >= F.col("_below") + F.col("_in"))).limit(1).count() > 0:
+        return None
+    inside = joined.where((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U"))).select(*keys, "_v")
+    ranked = positions_within(inside, keys, [F.col("_v")])
+    below = summary.select(*key_alias, "_below")
+    ranked = _join_with_alias(ranked, below, keys, key_alias)
+    return ranked.select(*keys, "_v", (F.col("_pos") + F.col("_below")).alias("_pos"))
+
+
+def _join_with_alias(df: DataFrame, small: DataFrame, keys: Sequence[str], key_alias: Sequence[str]) -> DataFrame:
+    """Attach a per-group table keyed by aliased columns to rows keyed by ``keys``."""
+    if not keys:
+        return _attach_single_row(df, small)
+    return df.join(small, _null_safe_on(df, small, list(zip(keys, key_alias))), "inner").drop(*key_alias)

@@ -107,3 +107,42 @@ def test_tree_save_load_same_predictions(spark):
     assert (one["prediction"], one["probability"]) == before["k3"]
     nodes = mx.tree_nodes(spark, path, fx.gold_feature_names(state)).collect()
     assert nodes[0]["node_id"] == 0 and nodes[0]["feature"] == "x" and nodes[0]["samples"] == 100
+
+
+def test_split_large_class_path_matches(spark, monkeypatch):
+    import breachlake.operators.ordering as ordering
+
+    rows = [(f"INC-{i:06d}", 1 if i % 5 < 2 else 0) for i in range(3000)] + [(None, 0)]
+    df = spark.createDataFrame(rows, "incident_id string, y int").repartition(6)
+    small = {r["incident_id"]: r["split"] for r in fx.stratified_split(df, "y", "incident_id").collect()}
+    monkeypatch.setattr(ordering, "IN_MEMORY_LIMIT", 0)
+    monkeypatch.setattr(ordering, "BRACKET_ACCURACY", 500)
+    held = []
+    original = ordering._ranked_near_targets
+
+    def recording(*args):
+        out = original(*args)
+        held.append(out is not None)
+        return out
+
+    monkeypatch.setattr(ordering, "_ranked_near_targets", recording)
+    large = {r["incident_id"]: r["split"] for r in fx.stratified_split(df, "y", "incident_id").collect()}
+    assert large == small
+    assert held == [True]
+
+
+def test_values_at_ranks_both_paths(spark, monkeypatch):
+    import numpy as np
+    import breachlake.operators.ordering as ordering
+
+    rng = np.random.default_rng(3)
+    rows = [("a", float(v)) for v in rng.integers(0, 500, 2000)] + [("b", float(v)) for v in rng.normal(size=700)] + [(None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    targets = spark.createDataFrame([("a", 0), ("a", 1999), ("b", 350), (None, 1)], "g string, _r bigint")
+    want = {}
+    for g, r in [("a", 0), ("a", 1999), ("b", 350), (None, 1)]:
+        want[(g, r)] = sorted(v for k, v in rows if k == g)[r]
+    for limit in (None, 0):
+        monkeypatch.setattr(ordering, "IN_MEMORY_LIMIT", 100_000 if limit is None else 0)
+        got = {(r["g"], r["_r"]): r["_value"] for r in ordering.values_at_ranks(df, ["g"], "v", targets).collect()}
+        assert got == want
