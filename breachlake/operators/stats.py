@@ -317,7 +317,7 @@ def group_histogram(
 
 def compare_medians(df: DataFrame, flag: str, value: str, labels: tuple[str, str] = ("1", "0")) -> DataFrame:
     """Row counts and exact medians of ``value`` for flag 1 and flag 0, and the relative gap in
-    percent, NULL when the reference median is 0 or NULL."""
+    percent, NULL when the flag-0 median it is measured against is 0 or NULL."""
     rows = df.select(F.col(flag).cast("int").alias("_f"), finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
     med = exact_quantiles(rows, ["_f"], "_v", [0.5], ["m"])
     one = med.agg(
