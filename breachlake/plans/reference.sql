@@ -256,6 +256,26 @@ rule_counts AS (
     CASE WHEN rule_id IN ('full_row_duplicates', 'high_missing_columns', 'attribution_confidence_domain') THEN 'warning' ELSE 'critical' END AS severity,
     CAST(affected_records AS BIGINT) AS affected_records
   FROM rule_rows
+),
+silver_master_ml AS (
+  SELECT incident_id, company_name, company_revenue_usd, country_hq, industry_primary, industry_secondary, employee_count, is_public_company, stock_ticker, incident_date, incident_date_estimated, attack_vector_primary, attack_vector_secondary, attack_chain, attributed_group, attribution_confidence, data_type, systems_affected, data_source_primary, data_source_secondary, data_source_type, confidence_tier, notes, ano_incidente, mes_incidente, trimestre_incidente, flag_ransomware, porte_empresa, flag_atribuicao_conhecida, flag_alto_impacto, direct_loss_method, ransom_source, cpi_index_used, price_7d_before, volume_avg_30d_baseline, sector_index, earnings_announcement_within_7d, pre_incident_volatility_30d FROM silver_master
+),
+split_counts AS (
+  SELECT flag_alto_impacto AS y, count(*) AS n FROM silver_master_ml GROUP BY 1
+),
+split_total AS (
+  SELECT sum(n) AS n_all, (sum(n) + 4) // 5 AS t FROM split_counts
+),
+split_floor AS (
+  SELECT c.y, (s.t * c.n) // s.n_all AS fl, (s.t * c.n) % s.n_all AS rem, s.t FROM split_counts c, split_total s
+),
+split_quota AS (
+  SELECT y, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, y) <= t - sum(fl) OVER () THEN 1 ELSE 0 END AS q FROM split_floor
+),
+ml_split AS (
+  SELECT m.*, CASE WHEN row_number() OVER (PARTITION BY m.flag_alto_impacto
+      ORDER BY md5('42:' || coalesce(m.incident_id, '')), m.incident_id NULLS FIRST) <= q.q THEN 'test' ELSE 'train' END AS split
+  FROM silver_master_ml m JOIN split_quota q ON m.flag_alto_impacto = q.y
 )
 -- query: build_silver_layer
 SELECT * FROM silver_incidents
@@ -737,3 +757,20 @@ SELECT attributed_group, CAST(count(*) AS BIGINT) AS incidents, CAST(count(DISTI
 FROM silver_incidents
 WHERE attributed_group IS NOT NULL AND attributed_group <> 'nao_informado'
 GROUP BY attributed_group
+-- query: silver_master_ml
+SELECT * FROM silver_master_ml
+-- query: ordinal_encode
+SELECT incident_id,
+  CAST(coalesce(list_position(['phishing', 'ddos', 'malware', 'trojan', 'data_breach', 'supply_chain', 'backdoor', 'apt', 'ransomware'], attack_vector_primary), 0) - 1 AS INTEGER) AS attack_vector_primary,
+  CAST(coalesce(list_position(['unknown', 'suspected', 'probable', 'confirmed'], attribution_confidence), 0) - 1 AS INTEGER) AS attribution_confidence,
+  CAST(coalesce(list_position(['micro', 'pequena', 'media', 'grande'], porte_empresa), 0) - 1 AS INTEGER) AS porte_empresa
+FROM silver_master_ml
+-- query: stratified_split
+SELECT incident_id, CAST(flag_alto_impacto AS INTEGER) AS flag_alto_impacto, split FROM ml_split
+-- query: class_balance
+SELECT dataset, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE flag_alto_impacto = 0) AS BIGINT) AS negatives,
+  CAST(count(*) FILTER (WHERE flag_alto_impacto = 1) AS BIGINT) AS positives,
+  round_even(count(*) FILTER (WHERE flag_alto_impacto = 1) * 10000.0 / count(*), 0) / 10000 AS positive_share
+FROM (SELECT 'full' AS dataset, flag_alto_impacto FROM ml_split UNION ALL SELECT split, flag_alto_impacto FROM ml_split)
+GROUP BY dataset
+
