@@ -773,4 +773,200 @@ SELECT dataset, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE fl
   round_even(count(*) FILTER (WHERE flag_alto_impacto = 1) * 10000.0 / count(*), 0) / 10000 AS positive_share
 FROM (SELECT 'full' AS dataset, flag_alto_impacto FROM ml_split UNION ALL SELECT split, flag_alto_impacto FROM ml_split)
 GROUP BY dataset
-
+-- query: leakage_checklist
+SELECT p.dataset, p.column_name, p.action, m.column_name IS NOT NULL AS present, coalesce(m.dropped, false) AS dropped
+FROM leakage_policy p LEFT JOIN (VALUES ('incident_id', false), ('company_name', false), ('company_revenue_usd', false), ('country_hq', false), ('industry_primary', false), ('industry_secondary', false), ('employee_count', false), ('is_public_company', false), ('stock_ticker', false), ('incident_date', false), ('incident_date_estimated', false), ('discovery_date', true), ('disclosure_date', true), ('attack_vector_primary', false), ('attack_vector_secondary', false), ('attack_chain', false), ('attributed_group', false), ('attribution_confidence', false), ('data_compromised_records', true), ('data_type', false), ('systems_affected', false), ('downtime_hours', true), ('data_source_primary', false), ('data_source_secondary', false), ('data_source_type', false), ('confidence_tier', false), ('quality_score', true), ('quality_grade', true), ('review_flag', true), ('notes', false), ('created_at', true), ('updated_at', true), ('ano_incidente', false), ('mes_incidente', false), ('trimestre_incidente', false), ('dias_ate_descoberta', true), ('dias_ate_divulgacao', true), ('flag_ransomware', false), ('porte_empresa', false), ('flag_atribuicao_conhecida', false), ('flag_alto_impacto', false), ('direct_loss_usd', true), ('direct_loss_method', false), ('ransom_demanded_usd', true), ('ransom_paid_usd', true), ('ransom_source', false), ('recovery_cost_usd', true), ('legal_fees_usd', true), ('regulatory_fine_usd', true), ('insurance_payout_usd', true), ('total_loss_usd', true), ('total_loss_method', true), ('total_loss_lower_bound', true), ('total_loss_upper_bound', true), ('inflation_adjusted_usd', true), ('cpi_index_used', false), ('notes_fin', true), ('created_at_fin', true), ('updated_at_fin', true), ('proporcao_seguro', true), ('flag_resgate_pago', true), ('stock_ticker_mkt', true), ('price_7d_before', false), ('price_disclosure_day', true), ('price_1d_after', true), ('price_7d_after', true), ('price_30d_after', true), ('volume_avg_30d_baseline', false), ('volume_disclosure_day', true), ('sector_index', false), ('sector_return_same_period', true), ('abnormal_return_1d', true), ('abnormal_return_7d', true), ('abnormal_return_30d', true), ('car_neg1_to_pos1', true), ('car_0_to_7', true), ('car_0_to_30', true), ('car_0_to_90', true), ('t_statistic_1d', true), ('p_value_1d', true), ('t_statistic_30d', true), ('p_value_30d', true), ('earnings_announcement_within_7d', false), ('market_cap_at_disclosure', true), ('volume_ratio_disclosure', true), ('pre_incident_volatility_30d', false), ('post_incident_volatility_30d', true), ('days_to_price_recovery', true), ('notes_mkt', true), ('created_at_mkt', true), ('updated_at_mkt', true), ('flag_queda_acentuada', true), ('aumento_volatilidade', true)) m(column_name, dropped) ON p.column_name = m.column_name
+-- query: feature_role_selection
+SELECT column_name, role FROM (VALUES ('attack_vector_primary', 'ordinal'), ('attribution_confidence', 'ordinal'), ('porte_empresa', 'ordinal'), ('industry_primary', 'onehot'), ('data_source_type', 'onehot'), ('data_type', 'onehot'), ('company_revenue_usd', 'capped_scaled'), ('employee_count', 'capped_scaled'), ('price_7d_before', 'scaled'), ('volume_avg_30d_baseline', 'scaled'), ('pre_incident_volatility_30d', 'scaled'), ('is_public_company', 'boolean'), ('incident_date_estimated', 'boolean'), ('earnings_announcement_within_7d', 'boolean'), ('flag_ransomware', 'boolean'), ('flag_atribuicao_conhecida', 'boolean'), ('ano_incidente', 'passthrough'), ('mes_incidente', 'passthrough'), ('trimestre_incidente', 'passthrough'), ('confidence_tier', 'passthrough'), ('flag_alto_impacto', 'label')) v(column_name, role)
+-- query: table_summary
+SELECT 'raw' AS layer, 'incidents_master' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(32 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE company_name IS NULL) + count(*) FILTER (WHERE company_revenue_usd IS NULL OR isnan(company_revenue_usd)) + count(*) FILTER (WHERE country_hq IS NULL) + count(*) FILTER (WHERE industry_primary IS NULL) + count(*) FILTER (WHERE industry_secondary IS NULL) + count(*) FILTER (WHERE employee_count IS NULL) + count(*) FILTER (WHERE is_public_company IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE incident_date IS NULL) + count(*) FILTER (WHERE incident_date_estimated IS NULL) + count(*) FILTER (WHERE discovery_date IS NULL) + count(*) FILTER (WHERE disclosure_date IS NULL) + count(*) FILTER (WHERE attack_vector_primary IS NULL) + count(*) FILTER (WHERE attack_vector_secondary IS NULL) + count(*) FILTER (WHERE attack_chain IS NULL) + count(*) FILTER (WHERE attributed_group IS NULL) + count(*) FILTER (WHERE attribution_confidence IS NULL) + count(*) FILTER (WHERE data_compromised_records IS NULL OR isnan(data_compromised_records)) + count(*) FILTER (WHERE data_type IS NULL) + count(*) FILTER (WHERE systems_affected IS NULL) + count(*) FILTER (WHERE downtime_hours IS NULL OR isnan(downtime_hours)) + count(*) FILTER (WHERE data_source_primary IS NULL) + count(*) FILTER (WHERE data_source_secondary IS NULL) + count(*) FILTER (WHERE data_source_type IS NULL) + count(*) FILTER (WHERE confidence_tier IS NULL) + count(*) FILTER (WHERE quality_score IS NULL OR isnan(quality_score)) + count(*) FILTER (WHERE quality_grade IS NULL) + count(*) FILTER (WHERE review_flag IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM incidents_master) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, company_name, company_revenue_usd, country_hq, industry_primary, industry_secondary, employee_count, is_public_company, stock_ticker, incident_date, incident_date_estimated, discovery_date, disclosure_date, attack_vector_primary, attack_vector_secondary, attack_chain, attributed_group, attribution_confidence, data_compromised_records, data_type, systems_affected, downtime_hours, data_source_primary, data_source_secondary, data_source_type, confidence_tier, quality_score, quality_grade, review_flag, notes, created_at, updated_at FROM incidents_master)) AS duplicate_rows, CAST(NULL AS BIGINT) AS removed_rows FROM incidents_master
+UNION ALL
+SELECT 'raw' AS layer, 'financial_impact' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(19 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE direct_loss_usd IS NULL OR isnan(direct_loss_usd)) + count(*) FILTER (WHERE direct_loss_method IS NULL) + count(*) FILTER (WHERE ransom_demanded_usd IS NULL OR isnan(ransom_demanded_usd)) + count(*) FILTER (WHERE ransom_paid_usd IS NULL OR isnan(ransom_paid_usd)) + count(*) FILTER (WHERE ransom_source IS NULL) + count(*) FILTER (WHERE recovery_cost_usd IS NULL OR isnan(recovery_cost_usd)) + count(*) FILTER (WHERE legal_fees_usd IS NULL OR isnan(legal_fees_usd)) + count(*) FILTER (WHERE regulatory_fine_usd IS NULL OR isnan(regulatory_fine_usd)) + count(*) FILTER (WHERE insurance_payout_usd IS NULL OR isnan(insurance_payout_usd)) + count(*) FILTER (WHERE total_loss_usd IS NULL OR isnan(total_loss_usd)) + count(*) FILTER (WHERE total_loss_method IS NULL) + count(*) FILTER (WHERE total_loss_lower_bound IS NULL OR isnan(total_loss_lower_bound)) + count(*) FILTER (WHERE total_loss_upper_bound IS NULL OR isnan(total_loss_upper_bound)) + count(*) FILTER (WHERE inflation_adjusted_usd IS NULL OR isnan(inflation_adjusted_usd)) + count(*) FILTER (WHERE cpi_index_used IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM financial_impact) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, direct_loss_usd, direct_loss_method, ransom_demanded_usd, ransom_paid_usd, ransom_source, recovery_cost_usd, legal_fees_usd, regulatory_fine_usd, insurance_payout_usd, total_loss_usd, total_loss_method, total_loss_lower_bound, total_loss_upper_bound, inflation_adjusted_usd, cpi_index_used, notes, created_at, updated_at FROM financial_impact)) AS duplicate_rows, CAST(NULL AS BIGINT) AS removed_rows FROM financial_impact
+UNION ALL
+SELECT 'raw' AS layer, 'market_impact' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(31 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE price_7d_before IS NULL OR isnan(price_7d_before)) + count(*) FILTER (WHERE price_disclosure_day IS NULL OR isnan(price_disclosure_day)) + count(*) FILTER (WHERE price_1d_after IS NULL OR isnan(price_1d_after)) + count(*) FILTER (WHERE price_7d_after IS NULL OR isnan(price_7d_after)) + count(*) FILTER (WHERE price_30d_after IS NULL OR isnan(price_30d_after)) + count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) + count(*) FILTER (WHERE volume_disclosure_day IS NULL) + count(*) FILTER (WHERE sector_index IS NULL) + count(*) FILTER (WHERE sector_return_same_period IS NULL OR isnan(sector_return_same_period)) + count(*) FILTER (WHERE abnormal_return_1d IS NULL OR isnan(abnormal_return_1d)) + count(*) FILTER (WHERE abnormal_return_7d IS NULL OR isnan(abnormal_return_7d)) + count(*) FILTER (WHERE abnormal_return_30d IS NULL OR isnan(abnormal_return_30d)) + count(*) FILTER (WHERE car_neg1_to_pos1 IS NULL OR isnan(car_neg1_to_pos1)) + count(*) FILTER (WHERE car_0_to_7 IS NULL OR isnan(car_0_to_7)) + count(*) FILTER (WHERE car_0_to_30 IS NULL OR isnan(car_0_to_30)) + count(*) FILTER (WHERE car_0_to_90 IS NULL OR isnan(car_0_to_90)) + count(*) FILTER (WHERE t_statistic_1d IS NULL OR isnan(t_statistic_1d)) + count(*) FILTER (WHERE p_value_1d IS NULL OR isnan(p_value_1d)) + count(*) FILTER (WHERE t_statistic_30d IS NULL OR isnan(t_statistic_30d)) + count(*) FILTER (WHERE p_value_30d IS NULL OR isnan(p_value_30d)) + count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) + count(*) FILTER (WHERE market_cap_at_disclosure IS NULL OR isnan(market_cap_at_disclosure)) + count(*) FILTER (WHERE volume_ratio_disclosure IS NULL OR isnan(volume_ratio_disclosure)) + count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL OR isnan(pre_incident_volatility_30d)) + count(*) FILTER (WHERE post_incident_volatility_30d IS NULL OR isnan(post_incident_volatility_30d)) + count(*) FILTER (WHERE days_to_price_recovery IS NULL OR isnan(days_to_price_recovery)) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM market_impact) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, stock_ticker, price_7d_before, price_disclosure_day, price_1d_after, price_7d_after, price_30d_after, volume_avg_30d_baseline, volume_disclosure_day, sector_index, sector_return_same_period, abnormal_return_1d, abnormal_return_7d, abnormal_return_30d, car_neg1_to_pos1, car_0_to_7, car_0_to_30, car_0_to_90, t_statistic_1d, p_value_1d, t_statistic_30d, p_value_30d, earnings_announcement_within_7d, market_cap_at_disclosure, volume_ratio_disclosure, pre_incident_volatility_30d, post_incident_volatility_30d, days_to_price_recovery, notes, created_at, updated_at FROM market_impact)) AS duplicate_rows, CAST(NULL AS BIGINT) AS removed_rows FROM market_impact
+UNION ALL
+SELECT 'silver' AS layer, 'incidents_master' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(41 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE company_name IS NULL) + count(*) FILTER (WHERE company_revenue_usd IS NULL OR isnan(company_revenue_usd)) + count(*) FILTER (WHERE country_hq IS NULL) + count(*) FILTER (WHERE industry_primary IS NULL) + count(*) FILTER (WHERE industry_secondary IS NULL) + count(*) FILTER (WHERE employee_count IS NULL) + count(*) FILTER (WHERE is_public_company IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE incident_date IS NULL) + count(*) FILTER (WHERE incident_date_estimated IS NULL) + count(*) FILTER (WHERE discovery_date IS NULL) + count(*) FILTER (WHERE disclosure_date IS NULL) + count(*) FILTER (WHERE attack_vector_primary IS NULL) + count(*) FILTER (WHERE attack_vector_secondary IS NULL) + count(*) FILTER (WHERE attack_chain IS NULL) + count(*) FILTER (WHERE attributed_group IS NULL) + count(*) FILTER (WHERE attribution_confidence IS NULL) + count(*) FILTER (WHERE data_compromised_records IS NULL OR isnan(data_compromised_records)) + count(*) FILTER (WHERE data_type IS NULL) + count(*) FILTER (WHERE systems_affected IS NULL) + count(*) FILTER (WHERE downtime_hours IS NULL OR isnan(downtime_hours)) + count(*) FILTER (WHERE data_source_primary IS NULL) + count(*) FILTER (WHERE data_source_secondary IS NULL) + count(*) FILTER (WHERE data_source_type IS NULL) + count(*) FILTER (WHERE confidence_tier IS NULL) + count(*) FILTER (WHERE quality_score IS NULL OR isnan(quality_score)) + count(*) FILTER (WHERE quality_grade IS NULL) + count(*) FILTER (WHERE review_flag IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) + count(*) FILTER (WHERE ano_incidente IS NULL) + count(*) FILTER (WHERE mes_incidente IS NULL) + count(*) FILTER (WHERE trimestre_incidente IS NULL) + count(*) FILTER (WHERE dias_ate_descoberta IS NULL) + count(*) FILTER (WHERE dias_ate_divulgacao IS NULL) + count(*) FILTER (WHERE flag_ransomware IS NULL) + count(*) FILTER (WHERE porte_empresa IS NULL) + count(*) FILTER (WHERE flag_atribuicao_conhecida IS NULL) + count(*) FILTER (WHERE flag_alto_impacto IS NULL) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM silver_incidents) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, company_name, company_revenue_usd, country_hq, industry_primary, industry_secondary, employee_count, is_public_company, stock_ticker, incident_date, incident_date_estimated, discovery_date, disclosure_date, attack_vector_primary, attack_vector_secondary, attack_chain, attributed_group, attribution_confidence, data_compromised_records, data_type, systems_affected, downtime_hours, data_source_primary, data_source_secondary, data_source_type, confidence_tier, quality_score, quality_grade, review_flag, notes, created_at, updated_at, ano_incidente, mes_incidente, trimestre_incidente, dias_ate_descoberta, dias_ate_divulgacao, flag_ransomware, porte_empresa, flag_atribuicao_conhecida, flag_alto_impacto FROM silver_incidents)) AS duplicate_rows, (SELECT count(*) FROM incidents_master) - count(*) AS removed_rows FROM silver_incidents
+UNION ALL
+SELECT 'silver' AS layer, 'financial_impact' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(21 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE direct_loss_usd IS NULL OR isnan(direct_loss_usd)) + count(*) FILTER (WHERE direct_loss_method IS NULL) + count(*) FILTER (WHERE ransom_demanded_usd IS NULL OR isnan(ransom_demanded_usd)) + count(*) FILTER (WHERE ransom_paid_usd IS NULL OR isnan(ransom_paid_usd)) + count(*) FILTER (WHERE ransom_source IS NULL) + count(*) FILTER (WHERE recovery_cost_usd IS NULL OR isnan(recovery_cost_usd)) + count(*) FILTER (WHERE legal_fees_usd IS NULL OR isnan(legal_fees_usd)) + count(*) FILTER (WHERE regulatory_fine_usd IS NULL OR isnan(regulatory_fine_usd)) + count(*) FILTER (WHERE insurance_payout_usd IS NULL OR isnan(insurance_payout_usd)) + count(*) FILTER (WHERE total_loss_usd IS NULL OR isnan(total_loss_usd)) + count(*) FILTER (WHERE total_loss_method IS NULL) + count(*) FILTER (WHERE total_loss_lower_bound IS NULL OR isnan(total_loss_lower_bound)) + count(*) FILTER (WHERE total_loss_upper_bound IS NULL OR isnan(total_loss_upper_bound)) + count(*) FILTER (WHERE inflation_adjusted_usd IS NULL OR isnan(inflation_adjusted_usd)) + count(*) FILTER (WHERE cpi_index_used IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) + count(*) FILTER (WHERE proporcao_seguro IS NULL OR isnan(proporcao_seguro)) + count(*) FILTER (WHERE flag_resgate_pago IS NULL) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM silver_financial) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, direct_loss_usd, direct_loss_method, ransom_demanded_usd, ransom_paid_usd, ransom_source, recovery_cost_usd, legal_fees_usd, regulatory_fine_usd, insurance_payout_usd, total_loss_usd, total_loss_method, total_loss_lower_bound, total_loss_upper_bound, inflation_adjusted_usd, cpi_index_used, notes, created_at, updated_at, proporcao_seguro, flag_resgate_pago FROM silver_financial)) AS duplicate_rows, (SELECT count(*) FROM financial_impact) - count(*) AS removed_rows FROM silver_financial
+UNION ALL
+SELECT 'silver' AS layer, 'market_impact' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(33 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE price_7d_before IS NULL OR isnan(price_7d_before)) + count(*) FILTER (WHERE price_disclosure_day IS NULL OR isnan(price_disclosure_day)) + count(*) FILTER (WHERE price_1d_after IS NULL OR isnan(price_1d_after)) + count(*) FILTER (WHERE price_7d_after IS NULL OR isnan(price_7d_after)) + count(*) FILTER (WHERE price_30d_after IS NULL OR isnan(price_30d_after)) + count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) + count(*) FILTER (WHERE volume_disclosure_day IS NULL) + count(*) FILTER (WHERE sector_index IS NULL) + count(*) FILTER (WHERE sector_return_same_period IS NULL OR isnan(sector_return_same_period)) + count(*) FILTER (WHERE abnormal_return_1d IS NULL OR isnan(abnormal_return_1d)) + count(*) FILTER (WHERE abnormal_return_7d IS NULL OR isnan(abnormal_return_7d)) + count(*) FILTER (WHERE abnormal_return_30d IS NULL OR isnan(abnormal_return_30d)) + count(*) FILTER (WHERE car_neg1_to_pos1 IS NULL OR isnan(car_neg1_to_pos1)) + count(*) FILTER (WHERE car_0_to_7 IS NULL OR isnan(car_0_to_7)) + count(*) FILTER (WHERE car_0_to_30 IS NULL OR isnan(car_0_to_30)) + count(*) FILTER (WHERE car_0_to_90 IS NULL OR isnan(car_0_to_90)) + count(*) FILTER (WHERE t_statistic_1d IS NULL OR isnan(t_statistic_1d)) + count(*) FILTER (WHERE p_value_1d IS NULL OR isnan(p_value_1d)) + count(*) FILTER (WHERE t_statistic_30d IS NULL OR isnan(t_statistic_30d)) + count(*) FILTER (WHERE p_value_30d IS NULL OR isnan(p_value_30d)) + count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) + count(*) FILTER (WHERE market_cap_at_disclosure IS NULL OR isnan(market_cap_at_disclosure)) + count(*) FILTER (WHERE volume_ratio_disclosure IS NULL OR isnan(volume_ratio_disclosure)) + count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL OR isnan(pre_incident_volatility_30d)) + count(*) FILTER (WHERE post_incident_volatility_30d IS NULL OR isnan(post_incident_volatility_30d)) + count(*) FILTER (WHERE days_to_price_recovery IS NULL OR isnan(days_to_price_recovery)) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) + count(*) FILTER (WHERE flag_queda_acentuada IS NULL) + count(*) FILTER (WHERE aumento_volatilidade IS NULL OR isnan(aumento_volatilidade)) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM silver_market) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, stock_ticker, price_7d_before, price_disclosure_day, price_1d_after, price_7d_after, price_30d_after, volume_avg_30d_baseline, volume_disclosure_day, sector_index, sector_return_same_period, abnormal_return_1d, abnormal_return_7d, abnormal_return_30d, car_neg1_to_pos1, car_0_to_7, car_0_to_30, car_0_to_90, t_statistic_1d, p_value_1d, t_statistic_30d, p_value_30d, earnings_announcement_within_7d, market_cap_at_disclosure, volume_ratio_disclosure, pre_incident_volatility_30d, post_incident_volatility_30d, days_to_price_recovery, notes, created_at, updated_at, flag_queda_acentuada, aumento_volatilidade FROM silver_market)) AS duplicate_rows, (SELECT count(*) FROM market_impact) - count(*) AS removed_rows FROM silver_market
+UNION ALL
+SELECT 'silver' AS layer, 'silver_master' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(93 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE company_name IS NULL) + count(*) FILTER (WHERE company_revenue_usd IS NULL OR isnan(company_revenue_usd)) + count(*) FILTER (WHERE country_hq IS NULL) + count(*) FILTER (WHERE industry_primary IS NULL) + count(*) FILTER (WHERE industry_secondary IS NULL) + count(*) FILTER (WHERE employee_count IS NULL) + count(*) FILTER (WHERE is_public_company IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE incident_date IS NULL) + count(*) FILTER (WHERE incident_date_estimated IS NULL) + count(*) FILTER (WHERE discovery_date IS NULL) + count(*) FILTER (WHERE disclosure_date IS NULL) + count(*) FILTER (WHERE attack_vector_primary IS NULL) + count(*) FILTER (WHERE attack_vector_secondary IS NULL) + count(*) FILTER (WHERE attack_chain IS NULL) + count(*) FILTER (WHERE attributed_group IS NULL) + count(*) FILTER (WHERE attribution_confidence IS NULL) + count(*) FILTER (WHERE data_compromised_records IS NULL OR isnan(data_compromised_records)) + count(*) FILTER (WHERE data_type IS NULL) + count(*) FILTER (WHERE systems_affected IS NULL) + count(*) FILTER (WHERE downtime_hours IS NULL OR isnan(downtime_hours)) + count(*) FILTER (WHERE data_source_primary IS NULL) + count(*) FILTER (WHERE data_source_secondary IS NULL) + count(*) FILTER (WHERE data_source_type IS NULL) + count(*) FILTER (WHERE confidence_tier IS NULL) + count(*) FILTER (WHERE quality_score IS NULL OR isnan(quality_score)) + count(*) FILTER (WHERE quality_grade IS NULL) + count(*) FILTER (WHERE review_flag IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE created_at IS NULL) + count(*) FILTER (WHERE updated_at IS NULL) + count(*) FILTER (WHERE ano_incidente IS NULL) + count(*) FILTER (WHERE mes_incidente IS NULL) + count(*) FILTER (WHERE trimestre_incidente IS NULL) + count(*) FILTER (WHERE dias_ate_descoberta IS NULL) + count(*) FILTER (WHERE dias_ate_divulgacao IS NULL) + count(*) FILTER (WHERE flag_ransomware IS NULL) + count(*) FILTER (WHERE porte_empresa IS NULL) + count(*) FILTER (WHERE flag_atribuicao_conhecida IS NULL) + count(*) FILTER (WHERE flag_alto_impacto IS NULL) + count(*) FILTER (WHERE direct_loss_usd IS NULL OR isnan(direct_loss_usd)) + count(*) FILTER (WHERE direct_loss_method IS NULL) + count(*) FILTER (WHERE ransom_demanded_usd IS NULL OR isnan(ransom_demanded_usd)) + count(*) FILTER (WHERE ransom_paid_usd IS NULL OR isnan(ransom_paid_usd)) + count(*) FILTER (WHERE ransom_source IS NULL) + count(*) FILTER (WHERE recovery_cost_usd IS NULL OR isnan(recovery_cost_usd)) + count(*) FILTER (WHERE legal_fees_usd IS NULL OR isnan(legal_fees_usd)) + count(*) FILTER (WHERE regulatory_fine_usd IS NULL OR isnan(regulatory_fine_usd)) + count(*) FILTER (WHERE insurance_payout_usd IS NULL OR isnan(insurance_payout_usd)) + count(*) FILTER (WHERE total_loss_usd IS NULL OR isnan(total_loss_usd)) + count(*) FILTER (WHERE total_loss_method IS NULL) + count(*) FILTER (WHERE total_loss_lower_bound IS NULL OR isnan(total_loss_lower_bound)) + count(*) FILTER (WHERE total_loss_upper_bound IS NULL OR isnan(total_loss_upper_bound)) + count(*) FILTER (WHERE inflation_adjusted_usd IS NULL OR isnan(inflation_adjusted_usd)) + count(*) FILTER (WHERE cpi_index_used IS NULL) + count(*) FILTER (WHERE notes_fin IS NULL) + count(*) FILTER (WHERE created_at_fin IS NULL) + count(*) FILTER (WHERE updated_at_fin IS NULL) + count(*) FILTER (WHERE proporcao_seguro IS NULL OR isnan(proporcao_seguro)) + count(*) FILTER (WHERE flag_resgate_pago IS NULL) + count(*) FILTER (WHERE stock_ticker_mkt IS NULL) + count(*) FILTER (WHERE price_7d_before IS NULL OR isnan(price_7d_before)) + count(*) FILTER (WHERE price_disclosure_day IS NULL OR isnan(price_disclosure_day)) + count(*) FILTER (WHERE price_1d_after IS NULL OR isnan(price_1d_after)) + count(*) FILTER (WHERE price_7d_after IS NULL OR isnan(price_7d_after)) + count(*) FILTER (WHERE price_30d_after IS NULL OR isnan(price_30d_after)) + count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) + count(*) FILTER (WHERE volume_disclosure_day IS NULL) + count(*) FILTER (WHERE sector_index IS NULL) + count(*) FILTER (WHERE sector_return_same_period IS NULL OR isnan(sector_return_same_period)) + count(*) FILTER (WHERE abnormal_return_1d IS NULL OR isnan(abnormal_return_1d)) + count(*) FILTER (WHERE abnormal_return_7d IS NULL OR isnan(abnormal_return_7d)) + count(*) FILTER (WHERE abnormal_return_30d IS NULL OR isnan(abnormal_return_30d)) + count(*) FILTER (WHERE car_neg1_to_pos1 IS NULL OR isnan(car_neg1_to_pos1)) + count(*) FILTER (WHERE car_0_to_7 IS NULL OR isnan(car_0_to_7)) + count(*) FILTER (WHERE car_0_to_30 IS NULL OR isnan(car_0_to_30)) + count(*) FILTER (WHERE car_0_to_90 IS NULL OR isnan(car_0_to_90)) + count(*) FILTER (WHERE t_statistic_1d IS NULL OR isnan(t_statistic_1d)) + count(*) FILTER (WHERE p_value_1d IS NULL OR isnan(p_value_1d)) + count(*) FILTER (WHERE t_statistic_30d IS NULL OR isnan(t_statistic_30d)) + count(*) FILTER (WHERE p_value_30d IS NULL OR isnan(p_value_30d)) + count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) + count(*) FILTER (WHERE market_cap_at_disclosure IS NULL OR isnan(market_cap_at_disclosure)) + count(*) FILTER (WHERE volume_ratio_disclosure IS NULL OR isnan(volume_ratio_disclosure)) + count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL OR isnan(pre_incident_volatility_30d)) + count(*) FILTER (WHERE post_incident_volatility_30d IS NULL OR isnan(post_incident_volatility_30d)) + count(*) FILTER (WHERE days_to_price_recovery IS NULL OR isnan(days_to_price_recovery)) + count(*) FILTER (WHERE notes_mkt IS NULL) + count(*) FILTER (WHERE created_at_mkt IS NULL) + count(*) FILTER (WHERE updated_at_mkt IS NULL) + count(*) FILTER (WHERE flag_queda_acentuada IS NULL) + count(*) FILTER (WHERE aumento_volatilidade IS NULL OR isnan(aumento_volatilidade)) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM silver_master) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, company_name, company_revenue_usd, country_hq, industry_primary, industry_secondary, employee_count, is_public_company, stock_ticker, incident_date, incident_date_estimated, discovery_date, disclosure_date, attack_vector_primary, attack_vector_secondary, attack_chain, attributed_group, attribution_confidence, data_compromised_records, data_type, systems_affected, downtime_hours, data_source_primary, data_source_secondary, data_source_type, confidence_tier, quality_score, quality_grade, review_flag, notes, created_at, updated_at, ano_incidente, mes_incidente, trimestre_incidente, dias_ate_descoberta, dias_ate_divulgacao, flag_ransomware, porte_empresa, flag_atribuicao_conhecida, flag_alto_impacto, direct_loss_usd, direct_loss_method, ransom_demanded_usd, ransom_paid_usd, ransom_source, recovery_cost_usd, legal_fees_usd, regulatory_fine_usd, insurance_payout_usd, total_loss_usd, total_loss_method, total_loss_lower_bound, total_loss_upper_bound, inflation_adjusted_usd, cpi_index_used, notes_fin, created_at_fin, updated_at_fin, proporcao_seguro, flag_resgate_pago, stock_ticker_mkt, price_7d_before, price_disclosure_day, price_1d_after, price_7d_after, price_30d_after, volume_avg_30d_baseline, volume_disclosure_day, sector_index, sector_return_same_period, abnormal_return_1d, abnormal_return_7d, abnormal_return_30d, car_neg1_to_pos1, car_0_to_7, car_0_to_30, car_0_to_90, t_statistic_1d, p_value_1d, t_statistic_30d, p_value_30d, earnings_announcement_within_7d, market_cap_at_disclosure, volume_ratio_disclosure, pre_incident_volatility_30d, post_incident_volatility_30d, days_to_price_recovery, notes_mkt, created_at_mkt, updated_at_mkt, flag_queda_acentuada, aumento_volatilidade FROM silver_master)) AS duplicate_rows, CAST(NULL AS BIGINT) AS removed_rows FROM silver_master
+UNION ALL
+SELECT 'silver' AS layer, 'silver_master_ml' AS dataset, CAST(count(*) AS BIGINT) AS rows, CAST(38 AS INTEGER) AS columns, CAST(count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE company_name IS NULL) + count(*) FILTER (WHERE company_revenue_usd IS NULL OR isnan(company_revenue_usd)) + count(*) FILTER (WHERE country_hq IS NULL) + count(*) FILTER (WHERE industry_primary IS NULL) + count(*) FILTER (WHERE industry_secondary IS NULL) + count(*) FILTER (WHERE employee_count IS NULL) + count(*) FILTER (WHERE is_public_company IS NULL) + count(*) FILTER (WHERE stock_ticker IS NULL) + count(*) FILTER (WHERE incident_date IS NULL) + count(*) FILTER (WHERE incident_date_estimated IS NULL) + count(*) FILTER (WHERE attack_vector_primary IS NULL) + count(*) FILTER (WHERE attack_vector_secondary IS NULL) + count(*) FILTER (WHERE attack_chain IS NULL) + count(*) FILTER (WHERE attributed_group IS NULL) + count(*) FILTER (WHERE attribution_confidence IS NULL) + count(*) FILTER (WHERE data_type IS NULL) + count(*) FILTER (WHERE systems_affected IS NULL) + count(*) FILTER (WHERE data_source_primary IS NULL) + count(*) FILTER (WHERE data_source_secondary IS NULL) + count(*) FILTER (WHERE data_source_type IS NULL) + count(*) FILTER (WHERE confidence_tier IS NULL) + count(*) FILTER (WHERE notes IS NULL) + count(*) FILTER (WHERE ano_incidente IS NULL) + count(*) FILTER (WHERE mes_incidente IS NULL) + count(*) FILTER (WHERE trimestre_incidente IS NULL) + count(*) FILTER (WHERE flag_ransomware IS NULL) + count(*) FILTER (WHERE porte_empresa IS NULL) + count(*) FILTER (WHERE flag_atribuicao_conhecida IS NULL) + count(*) FILTER (WHERE flag_alto_impacto IS NULL) + count(*) FILTER (WHERE direct_loss_method IS NULL) + count(*) FILTER (WHERE ransom_source IS NULL) + count(*) FILTER (WHERE cpi_index_used IS NULL) + count(*) FILTER (WHERE price_7d_before IS NULL OR isnan(price_7d_before)) + count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) + count(*) FILTER (WHERE sector_index IS NULL) + count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) + count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL OR isnan(pre_incident_volatility_30d)) AS BIGINT) AS null_cells, (SELECT CAST(count(*) AS BIGINT) FROM silver_master_ml) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT incident_id, company_name, company_revenue_usd, country_hq, industry_primary, industry_secondary, employee_count, is_public_company, stock_ticker, incident_date, incident_date_estimated, attack_vector_primary, attack_vector_secondary, attack_chain, attributed_group, attribution_confidence, data_type, systems_affected, data_source_primary, data_source_secondary, data_source_type, confidence_tier, notes, ano_incidente, mes_incidente, trimestre_incidente, flag_ransomware, porte_empresa, flag_atribuicao_conhecida, flag_alto_impacto, direct_loss_method, ransom_source, cpi_index_used, price_7d_before, volume_avg_30d_baseline, sector_index, earnings_announcement_within_7d, pre_incident_volatility_30d FROM silver_master_ml)) AS duplicate_rows, CAST(NULL AS BIGINT) AS removed_rows FROM silver_master_ml
+-- query: column_profile
+SELECT 'incidents_master' AS dataset, 'incident_id' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE incident_id IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE incident_id IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT incident_id) AS BIGINT) AS distinct_values, CAST(min(incident_id) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'company_name' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE company_name IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE company_name IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT company_name) AS BIGINT) AS distinct_values, CAST(min(company_name) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'company_revenue_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE company_revenue_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE company_revenue_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT company_revenue_usd) AS BIGINT) AS distinct_values, CAST(min(company_revenue_usd) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'country_hq' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE country_hq IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE country_hq IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT country_hq) AS BIGINT) AS distinct_values, CAST(min(country_hq) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'industry_primary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE industry_primary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE industry_primary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT industry_primary) AS BIGINT) AS distinct_values, CAST(min(industry_primary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'industry_secondary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE industry_secondary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE industry_secondary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT industry_secondary) AS BIGINT) AS distinct_values, CAST(min(industry_secondary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'employee_count' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE employee_count IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE employee_count IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT employee_count) AS BIGINT) AS distinct_values, CAST(min(employee_count) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'is_public_company' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE is_public_company IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE is_public_company IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT is_public_company) AS BIGINT) AS distinct_values, CAST(min(is_public_company) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'stock_ticker' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE stock_ticker IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE stock_ticker IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT stock_ticker) AS BIGINT) AS distinct_values, CAST(min(stock_ticker) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'incident_date' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE incident_date IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE incident_date IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT incident_date) AS BIGINT) AS distinct_values, CAST(min(incident_date) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'incident_date_estimated' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE incident_date_estimated IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE incident_date_estimated IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT incident_date_estimated) AS BIGINT) AS distinct_values, CAST(min(incident_date_estimated) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'discovery_date' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE discovery_date IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE discovery_date IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT discovery_date) AS BIGINT) AS distinct_values, CAST(min(discovery_date) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'disclosure_date' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE disclosure_date IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE disclosure_date IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT disclosure_date) AS BIGINT) AS distinct_values, CAST(min(disclosure_date) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'attack_vector_primary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE attack_vector_primary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE attack_vector_primary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT attack_vector_primary) AS BIGINT) AS distinct_values, CAST(min(attack_vector_primary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'attack_vector_secondary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE attack_vector_secondary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE attack_vector_secondary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT attack_vector_secondary) AS BIGINT) AS distinct_values, CAST(min(attack_vector_secondary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'attack_chain' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE attack_chain IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE attack_chain IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT attack_chain) AS BIGINT) AS distinct_values, CAST(min(attack_chain) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'attributed_group' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE attributed_group IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE attributed_group IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT attributed_group) AS BIGINT) AS distinct_values, CAST(min(attributed_group) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'attribution_confidence' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE attribution_confidence IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE attribution_confidence IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT attribution_confidence) AS BIGINT) AS distinct_values, CAST(min(attribution_confidence) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'data_compromised_records' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE data_compromised_records IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE data_compromised_records IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT data_compromised_records) AS BIGINT) AS distinct_values, CAST(min(data_compromised_records) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'data_type' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE data_type IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE data_type IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT data_type) AS BIGINT) AS distinct_values, CAST(min(data_type) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'systems_affected' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE systems_affected IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE systems_affected IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT systems_affected) AS BIGINT) AS distinct_values, CAST(min(systems_affected) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'downtime_hours' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE downtime_hours IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE downtime_hours IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT downtime_hours) AS BIGINT) AS distinct_values, CAST(min(downtime_hours) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'data_source_primary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE data_source_primary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE data_source_primary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT data_source_primary) AS BIGINT) AS distinct_values, CAST(min(data_source_primary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'data_source_secondary' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE data_source_secondary IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE data_source_secondary IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT data_source_secondary) AS BIGINT) AS distinct_values, CAST(min(data_source_secondary) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'data_source_type' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE data_source_type IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE data_source_type IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT data_source_type) AS BIGINT) AS distinct_values, CAST(min(data_source_type) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'confidence_tier' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE confidence_tier IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE confidence_tier IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT confidence_tier) AS BIGINT) AS distinct_values, CAST(min(confidence_tier) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'quality_score' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE quality_score IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE quality_score IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT quality_score) AS BIGINT) AS distinct_values, CAST(min(quality_score) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'quality_grade' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE quality_grade IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE quality_grade IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT quality_grade) AS BIGINT) AS distinct_values, CAST(min(quality_grade) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'review_flag' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE review_flag IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE review_flag IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT review_flag) AS BIGINT) AS distinct_values, CAST(min(review_flag) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'notes' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE notes IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE notes IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT notes) AS BIGINT) AS distinct_values, CAST(min(notes) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'created_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE created_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE created_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_values, CAST(min(created_at) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'updated_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE updated_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT updated_at) AS BIGINT) AS distinct_values, CAST(min(updated_at) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'src_file' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE src_file IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_file IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_file) AS BIGINT) AS distinct_values, CAST(min(src_file) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'incidents_master' AS dataset, 'src_line' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE src_line IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_line IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_line) AS BIGINT) AS distinct_values, CAST(min(src_line) AS VARCHAR) AS example FROM incidents_master
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'incident_id' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE incident_id IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE incident_id IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT incident_id) AS BIGINT) AS distinct_values, CAST(min(incident_id) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'direct_loss_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE direct_loss_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE direct_loss_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT direct_loss_usd) AS BIGINT) AS distinct_values, CAST(min(direct_loss_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'direct_loss_method' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE direct_loss_method IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE direct_loss_method IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT direct_loss_method) AS BIGINT) AS distinct_values, CAST(min(direct_loss_method) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'ransom_demanded_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE ransom_demanded_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE ransom_demanded_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT ransom_demanded_usd) AS BIGINT) AS distinct_values, CAST(min(ransom_demanded_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'ransom_paid_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE ransom_paid_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE ransom_paid_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT ransom_paid_usd) AS BIGINT) AS distinct_values, CAST(min(ransom_paid_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'ransom_source' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE ransom_source IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE ransom_source IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT ransom_source) AS BIGINT) AS distinct_values, CAST(min(ransom_source) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'recovery_cost_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE recovery_cost_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE recovery_cost_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT recovery_cost_usd) AS BIGINT) AS distinct_values, CAST(min(recovery_cost_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'legal_fees_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE legal_fees_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE legal_fees_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT legal_fees_usd) AS BIGINT) AS distinct_values, CAST(min(legal_fees_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'regulatory_fine_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE regulatory_fine_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE regulatory_fine_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT regulatory_fine_usd) AS BIGINT) AS distinct_values, CAST(min(regulatory_fine_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'insurance_payout_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE insurance_payout_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE insurance_payout_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT insurance_payout_usd) AS BIGINT) AS distinct_values, CAST(min(insurance_payout_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'total_loss_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE total_loss_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE total_loss_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT total_loss_usd) AS BIGINT) AS distinct_values, CAST(min(total_loss_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'total_loss_method' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE total_loss_method IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE total_loss_method IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT total_loss_method) AS BIGINT) AS distinct_values, CAST(min(total_loss_method) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'total_loss_lower_bound' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE total_loss_lower_bound IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE total_loss_lower_bound IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT total_loss_lower_bound) AS BIGINT) AS distinct_values, CAST(min(total_loss_lower_bound) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'total_loss_upper_bound' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE total_loss_upper_bound IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE total_loss_upper_bound IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT total_loss_upper_bound) AS BIGINT) AS distinct_values, CAST(min(total_loss_upper_bound) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'inflation_adjusted_usd' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE inflation_adjusted_usd IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE inflation_adjusted_usd IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT inflation_adjusted_usd) AS BIGINT) AS distinct_values, CAST(min(inflation_adjusted_usd) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'cpi_index_used' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE cpi_index_used IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE cpi_index_used IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT cpi_index_used) AS BIGINT) AS distinct_values, CAST(min(cpi_index_used) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'notes' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE notes IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE notes IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT notes) AS BIGINT) AS distinct_values, CAST(min(notes) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'created_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE created_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE created_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_values, CAST(min(created_at) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'updated_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE updated_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT updated_at) AS BIGINT) AS distinct_values, CAST(min(updated_at) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'src_file' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE src_file IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_file IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_file) AS BIGINT) AS distinct_values, CAST(min(src_file) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'financial_impact' AS dataset, 'src_line' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE src_line IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_line IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_line) AS BIGINT) AS distinct_values, CAST(min(src_line) AS VARCHAR) AS example FROM financial_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'incident_id' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE incident_id IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE incident_id IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT incident_id) AS BIGINT) AS distinct_values, CAST(min(incident_id) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'stock_ticker' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE stock_ticker IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE stock_ticker IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT stock_ticker) AS BIGINT) AS distinct_values, CAST(min(stock_ticker) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'price_7d_before' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE price_7d_before IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE price_7d_before IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT price_7d_before) AS BIGINT) AS distinct_values, CAST(min(price_7d_before) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'price_disclosure_day' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE price_disclosure_day IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE price_disclosure_day IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT price_disclosure_day) AS BIGINT) AS distinct_values, CAST(min(price_disclosure_day) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'price_1d_after' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE price_1d_after IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE price_1d_after IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT price_1d_after) AS BIGINT) AS distinct_values, CAST(min(price_1d_after) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'price_7d_after' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE price_7d_after IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE price_7d_after IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT price_7d_after) AS BIGINT) AS distinct_values, CAST(min(price_7d_after) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'price_30d_after' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE price_30d_after IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE price_30d_after IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT price_30d_after) AS BIGINT) AS distinct_values, CAST(min(price_30d_after) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'volume_avg_30d_baseline' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE volume_avg_30d_baseline IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT volume_avg_30d_baseline) AS BIGINT) AS distinct_values, CAST(min(volume_avg_30d_baseline) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'volume_disclosure_day' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE volume_disclosure_day IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE volume_disclosure_day IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT volume_disclosure_day) AS BIGINT) AS distinct_values, CAST(min(volume_disclosure_day) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'sector_index' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE sector_index IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE sector_index IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT sector_index) AS BIGINT) AS distinct_values, CAST(min(sector_index) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'sector_return_same_period' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE sector_return_same_period IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE sector_return_same_period IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT sector_return_same_period) AS BIGINT) AS distinct_values, CAST(min(sector_return_same_period) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'abnormal_return_1d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE abnormal_return_1d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE abnormal_return_1d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT abnormal_return_1d) AS BIGINT) AS distinct_values, CAST(min(abnormal_return_1d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'abnormal_return_7d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE abnormal_return_7d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE abnormal_return_7d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT abnormal_return_7d) AS BIGINT) AS distinct_values, CAST(min(abnormal_return_7d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'abnormal_return_30d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE abnormal_return_30d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE abnormal_return_30d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT abnormal_return_30d) AS BIGINT) AS distinct_values, CAST(min(abnormal_return_30d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'car_neg1_to_pos1' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE car_neg1_to_pos1 IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE car_neg1_to_pos1 IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT car_neg1_to_pos1) AS BIGINT) AS distinct_values, CAST(min(car_neg1_to_pos1) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'car_0_to_7' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE car_0_to_7 IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE car_0_to_7 IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT car_0_to_7) AS BIGINT) AS distinct_values, CAST(min(car_0_to_7) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'car_0_to_30' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE car_0_to_30 IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE car_0_to_30 IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT car_0_to_30) AS BIGINT) AS distinct_values, CAST(min(car_0_to_30) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'car_0_to_90' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE car_0_to_90 IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE car_0_to_90 IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT car_0_to_90) AS BIGINT) AS distinct_values, CAST(min(car_0_to_90) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 't_statistic_1d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE t_statistic_1d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE t_statistic_1d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT t_statistic_1d) AS BIGINT) AS distinct_values, CAST(min(t_statistic_1d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'p_value_1d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE p_value_1d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE p_value_1d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT p_value_1d) AS BIGINT) AS distinct_values, CAST(min(p_value_1d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 't_statistic_30d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE t_statistic_30d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE t_statistic_30d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT t_statistic_30d) AS BIGINT) AS distinct_values, CAST(min(t_statistic_30d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'p_value_30d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE p_value_30d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE p_value_30d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT p_value_30d) AS BIGINT) AS distinct_values, CAST(min(p_value_30d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'earnings_announcement_within_7d' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE earnings_announcement_within_7d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT earnings_announcement_within_7d) AS BIGINT) AS distinct_values, CAST(min(earnings_announcement_within_7d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'market_cap_at_disclosure' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE market_cap_at_disclosure IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE market_cap_at_disclosure IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT market_cap_at_disclosure) AS BIGINT) AS distinct_values, CAST(min(market_cap_at_disclosure) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'volume_ratio_disclosure' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE volume_ratio_disclosure IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE volume_ratio_disclosure IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT volume_ratio_disclosure) AS BIGINT) AS distinct_values, CAST(min(volume_ratio_disclosure) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'pre_incident_volatility_30d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE pre_incident_volatility_30d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT pre_incident_volatility_30d) AS BIGINT) AS distinct_values, CAST(min(pre_incident_volatility_30d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'post_incident_volatility_30d' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE post_incident_volatility_30d IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE post_incident_volatility_30d IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT post_incident_volatility_30d) AS BIGINT) AS distinct_values, CAST(min(post_incident_volatility_30d) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'days_to_price_recovery' AS column_name, 'double' AS data_type, CAST(count(*) FILTER (WHERE days_to_price_recovery IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE days_to_price_recovery IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT days_to_price_recovery) AS BIGINT) AS distinct_values, CAST(min(days_to_price_recovery) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'notes' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE notes IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE notes IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT notes) AS BIGINT) AS distinct_values, CAST(min(notes) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'created_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE created_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE created_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_values, CAST(min(created_at) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'updated_at' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE updated_at IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT updated_at) AS BIGINT) AS distinct_values, CAST(min(updated_at) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'src_file' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE src_file IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_file IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_file) AS BIGINT) AS distinct_values, CAST(min(src_file) AS VARCHAR) AS example FROM market_impact
+UNION ALL
+SELECT 'market_impact' AS dataset, 'src_line' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE src_line IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_line IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_line) AS BIGINT) AS distinct_values, CAST(min(src_line) AS VARCHAR) AS example FROM market_impact
