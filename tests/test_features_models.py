@@ -19,6 +19,7 @@ def test_test_quotas():
 
 
 def test_stratified_split_exact_and_stable(spark):
+    # Made-up incident ids and labels for the test.
     rows = [(f"INC-{i:05d}", 1 if i % 7 < 3 else 0) for i in range(850)]
     df = spark.createDataFrame(rows, "incident_id string, y int")
     a = {r["incident_id"]: r["split"] for r in fx.stratified_split(df, "y", "incident_id").collect()}
@@ -112,6 +113,7 @@ def test_tree_save_load_same_predictions(spark):
 def test_split_large_class_path_matches(spark, monkeypatch):
     import breachlake.operators.ordering as ordering
 
+    # Made-up incident ids and labels for the test.
     rows = [(f"INC-{i:06d}", 1 if i % 5 < 2 else 0) for i in range(3000)] + [(None, 0)]
     df = spark.createDataFrame(rows, "incident_id string, y int").repartition(6)
     small = {r["incident_id"]: r["split"] for r in fx.stratified_split(df, "y", "incident_id").collect()}

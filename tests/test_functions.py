@@ -31,6 +31,7 @@ def test_normalize_columns_rejects_empty_and_colliding(spark):
 
 
 def test_parse_timestamp(spark):
+    # Made-up date texts, several deliberately malformed.
     rows = [
         ("2024-01-02",), ("2024-02-30",), (None,), ("",), (" 2016-01-06 ",), ("01/02/2024",),
         ("2016-08-11T09:30:00-03:00",), ("2016-03-19T23:59:59.250Z",), ("2017-06-12 14:05",), ("unknown",),

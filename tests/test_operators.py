@@ -110,6 +110,7 @@ def _rule_count(spark, rows, schema, rule):
 
 
 def test_rule_counts(spark):
+    # Made-up keys, country codes and amounts, some deliberately invalid.
     keys = [("a",), ("a",), ("a",), (None,), (None,)]
     assert _rule_count(spark, keys, "k string", q.rule_not_null("t", "k", "pk_not_null", "", "")) == 2
     assert _rule_count(spark, keys, "k string", q.rule_unique("t", ["k"], "pk_unique", "", "")) == 3
