@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.numeric import finite
 from breachlake.operators.grouping import grouped_quantiles
+from breachlake.operators import ordering
 from breachlake.operators.ordering import values_at_ranks
 
 #: Most one-hot levels accepted for one column; more would mean a free-text column slipped in.
@@ -84,6 +85,16 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     quotas = test_quotas(counts, test_share)
     spark = df.sparkSession
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))))
+    quota = F.lit(0)
+    for c, q in quotas.items():
+        quota = F.when(F.col(label) == c, F.lit(q)).otherwise(quota)
+    if max(counts.values(), default=0) <= ordering.IN_MEMORY_LIMIT:
+        # Every class fits one task: number its rows with a window directly.
+        order = Window.partitionBy(label).orderBy("_h", F.col(key).asc_nulls_first())
+        ranked = df.withColumn("_h", digest).withColumn("_rank", F.row_number().over(order))
+        return ranked.withColumn("split", F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train"))).select(
+            *df.columns, "split"
+        )
     rows = df.withColumn("_h", digest).withColumn("_h52", F.conv(F.substring("_h", 1, 13), 16, 10).cast("double"))
     wanted = [(c, q - 1) for c, q in quotas.items() if q > 0]
     if not wanted:
@@ -91,9 +102,6 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     targets = spark.createDataFrame(wanted, f"{label} int, _r bigint")
     cut = values_at_ranks(rows.withColumn(label, F.col(label).cast("int")), [label], "_h52", targets)
     cut = cut.select(F.col(label).alias("_c"), F.col("_value").alias("_t"))
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col(label) == c, F.lit(q)).otherwise(quota)
     marked = rows.join(F.broadcast(cut), rows[label].cast("int") == F.col("_c"), "left").withColumn("_q", quota)
     below = marked.where(F.col("_h52") < F.col("_t")).groupBy(F.col(label).alias("_bl")).agg(F.count(F.lit(1)).alias("_b"))
     ties = marked.where(F.col("_h52") == F.col("_t"))
