@@ -19,6 +19,9 @@ from breachlake.operators.grouping import join_on_keys
 from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values
 
 
+#: Columns whose sketch estimate is at most this many values get an exact distinct count.
+EXACT_DISTINCT_BELOW = 10_000
+
 #: Most distinct column values a cross tabulation pivots (Spark's own pivot limit).
 MAX_PIVOT_VALUES = 10_000
 
@@ -110,7 +113,18 @@ def column_profile(df: DataFrame, dataset: str, exact: bool = True, rsd: float =
         )
     else:
         hashed = values.select("column_name", F.xxhash64("s", "d", "l", "o").alias("h"))
-        distinct = hashed.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("distinct_values"))
+        sketch = hashed.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("_approx"))
+        # A sketch can be a value or two off on a column with few values, which is a large
+        # relative error there; those columns are counted exactly (their distinct sets are
+        # small, so the partial aggregate keeps the shuffle small). One row per column.
+        small = [r["column_name"] for r in sketch.collect() if r["_approx"] <= EXACT_DISTINCT_BELOW]
+        exact_small = (
+            values.where(F.col("column_name").isin(*small)).select("column_name", "s", "d", "l", "o").distinct()
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias("_exact"))
+        )
+        distinct = sketch.join(exact_small, "column_name", "left").select(
+            "column_name", F.coalesce(F.col("_exact"), F.col("_approx")).alias("distinct_values")
+        )
     out = meta.join(per_column, "column_name", "left").join(distinct, "column_name", "left")
     example = F.when(F.col("_is_double"), float_text(F.col("_min_d"))).otherwise(
         F.coalesce(F.col("_min_s"), F.col("_min_l").cast("string"), F.col("_min_o"))

@@ -73,3 +73,23 @@ def test_matches_reference(spark, data_dir, folder, name):
     sf = f"{data_dir}/{folder}"
     expected = duck(sf, reference_queries()[name])
     assert_same(QUERIES[name](spark, sf), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_profile_within_bound(spark, data_dir, folder):
+    sf = f"{data_dir}/{folder}"
+    exact = {(r["dataset"], r["column_name"]): r for r in exploration.column_profile(spark, sf).collect()}
+    approx = {(r["dataset"], r["column_name"]): r for r in exploration.column_profile_approx(spark, sf).collect()}
+    assert set(exact) == set(approx)
+    for k, r in approx.items():
+        e = exact[k]
+        assert (r["data_type"], r["nulls"], r["null_pct"]) == (e["data_type"], e["nulls"], e["null_pct"])
+        assert abs(r["distinct_values"] - e["distinct_values"]) <= 0.05 * e["distinct_values"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_violation_rows_add_up_to_rule_counts(spark, data_dir, folder):
+    sf = f"{data_dir}/{folder}"
+    rows = {(r["dataset"], r["rule_id"]): r["count"] for r in quality_report.rule_violation_rows(spark, sf).groupBy("dataset", "rule_id").count().collect()}
+    report = {(r["dataset"], r["rule_id"]): r["affected_records"] for r in quality_report.bronze_quality_rules(spark, sf).collect()}
+    assert rows and all(report[k] == n for k, n in rows.items())
