@@ -93,3 +93,24 @@ def test_violation_rows_add_up_to_rule_counts(spark, data_dir, folder):
     rows = {(r["dataset"], r["rule_id"]): r["count"] for r in quality_report.rule_violation_rows(spark, sf).groupBy("dataset", "rule_id").count().collect()}
     report = {(r["dataset"], r["rule_id"]): r["affected_records"] for r in quality_report.bronze_quality_rules(spark, sf).collect()}
     assert rows and all(report[k] == n for k, n in rows.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_are_near_rank_values(spark, data_dir, folder):
+    import numpy as np
+
+    sf = f"{data_dir}/{folder}"
+    master = silver.silver_master_join(spark, sf).toPandas()
+    approx = {r["column_name"]: r for r in exploration.describe_numeric_approx(spark, sf).collect()}
+    for col, r in approx.items():
+        values = np.sort(master[col].astype("float64").dropna().to_numpy())
+        if len(values) == 0:
+            continue
+        n = len(values)
+        assert r["n"] == n and r["min"] == values[0] and r["max"] == values[-1]
+        for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
+            lo = np.searchsorted(values, r[name], side="left")
+            hi = np.searchsorted(values, r[name], side="right") - 1
+            target = p * (n - 1)
+            slack = max(1.0, 0.001 * n)
+            assert lo <= hi and lo - slack <= target <= hi + slack, (col, name)
