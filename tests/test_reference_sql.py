@@ -114,3 +114,31 @@ def test_approximate_quartiles_are_near_rank_values(spark, data_dir, folder):
             target = p * (n - 1)
             slack = max(1.0, 0.001 * n)
             assert lo <= hi and lo - slack <= target <= hi + slack, (col, name)
+
+
+def test_approximate_ranking_medians_are_near_middle(spark, data_dir):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    sf = f"{data_dir}/sf0.01"
+    inc = silver.build_silver_layer(spark, sf).select("incident_id", "industry_primary", "attack_vector_primary", "downtime_hours")
+    fin = silver.silver_financial_clean(spark, sf).select(F.col("incident_id").alias("_fid"), "direct_loss_usd")
+    joined = inc.join(fin, inc["incident_id"] == fin["_fid"], "left")
+    groups = {
+        (r["industry_primary"], r["attack_vector_primary"]): r
+        for r in joined.groupBy("industry_primary", "attack_vector_primary")
+        .agg(F.sort_array(F.collect_list("direct_loss_usd")).alias("loss"), F.sort_array(F.collect_list("downtime_hours")).alias("down"))
+        .collect()
+    }
+    exact = {(r["industry_primary"], r["attack_vector_primary"]): r for r in ranking.sector_attack_ranking(spark, sf).collect()}
+    for r in ranking.sector_attack_ranking_approx(spark, sf).collect():
+        key = (r["industry_primary"], r["attack_vector_primary"])
+        assert r["incidentes"] == exact[key]["incidentes"]
+        for field, name in [("loss", "perda_mediana_usd"), ("down", "downtime_mediano_horas")]:
+            values = np.array(groups[key][field], dtype="float64")
+            if len(values) == 0:
+                assert r[name] is None
+                continue
+            lo, hi = np.searchsorted(values, r[name], "left"), np.searchsorted(values, r[name], "right") - 1
+            mid, slack = 0.5 * (len(values) - 1), max(1.0, 0.001 * len(values))
+            assert lo <= hi and lo - slack <= mid <= hi + slack
