@@ -63,6 +63,31 @@ def unpack(packed: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+class Sorted:
+    """Keys in order: equal ones form groups, numbered from 0."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys)
+        ordered = keys[self.order]
+        new = np.ones(len(keys), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        self.firsts = np.flatnonzero(new)
+        self.keys = ordered[self.firsts]
+        self.group = np.cumsum(new) - 1
+
+    def spread(self, of_group: np.ndarray) -> np.ndarray:
+        """A value of each group, given to all its members in the order of the original keys."""
+        out = np.empty(len(self.order), of_group.dtype)
+        out[self.order] = of_group[self.group]
+        return out
+
+
+def different(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order."""
+    ordered = np.sort(keys)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
+
+
 class Chunk:
     """The texts of a range of ids, one after the other, in the order of their ids."""
 
@@ -104,10 +129,11 @@ class Chunk:
 
     def near(self, samples: np.ndarray) -> np.ndarray:
         """Starts of all strings of LENGTH bytes that hold one of these samples."""
-        edges = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(edges, np.maximum(samples - (LENGTH - SAMPLE), 0), 1)
-        np.add.at(edges, samples + 1, -1)
-        return self.fits(np.flatnonzero(np.cumsum(edges[:-1])), LENGTH)
+        reach = LENGTH - SAMPLE
+        edges = np.zeros(len(self.data) + reach + 1, np.int8)
+        edges[samples] += 1
+        edges[samples + reach + 1] -= 1
+        return self.fits(np.flatnonzero(np.cumsum(edges, dtype=np.int8)[reach:-1]), LENGTH)
 
 
 def _keys_table(chunk: int, keys: np.ndarray, shift: int) -> pa.Table:
@@ -156,7 +182,9 @@ def _open(rows: pa.Table, replies: pa.Table, bits: int) -> tuple[Chunk, np.ndarr
     """The chunk without copies; its samples that other chunks have, and those that two of its own documents have."""
     whole = Chunk(rows, np.zeros(0, np.int64))
     places, keys = whole.samples(bits)
-    shared = _bits(replies, SAMPLES)[np.searchsorted(np.unique(keys), keys)]
+    ordered = Sorted(keys)
+    shared = ordered.spread(_bits(replies, SAMPLES))
+    twice = ordered.spread(np.diff(ordered.firsts, append=len(keys)) > 1)
     copies = replies["copy_id"].drop_null().to_numpy()
     chunk = Chunk(rows, copies) if len(copies) else whole
     if len(copies):
@@ -164,35 +192,28 @@ def _open(rows: pa.Table, replies: pa.Table, bits: int) -> tuple[Chunk, np.ndarr
         document = whole.document(places)
         moved = np.cumsum(np.where(kept, 0, whole.ends - whole.starts))
         stays = kept[document]
-        places, keys, shared = (places - moved[document])[stays], keys[stays], shared[stays]
-    order = np.argsort(keys)
-    ordered = keys[order]
-    twice = np.concatenate([[False], ordered[1:] == ordered[:-1]])
-    twice[:-1] |= twice[1:]
-    local = np.empty(len(keys), bool)
-    local[order] = twice
-    return chunk, places[shared], places[local]
+        places, shared, twice = (places - moved[document])[stays], shared[stays], twice[stays]
+    return chunk, places[shared], places[twice]
 
 
 def repeated_starts(chunk: Chunk, elsewhere: np.ndarray, within: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """Starts of the chunk's strings of LENGTH bytes that also start in a document with a smaller id."""
     places = chunk.near(elsewhere)
-    keys = chunk.hashes(places, LENGTH)
-    found = places[earlier[np.searchsorted(np.unique(keys), keys)]] if len(keys) else places
+    found = places[Sorted(chunk.hashes(places, LENGTH)).spread(earlier)]
     places = chunk.near(within)
-    keys, documents = chunk.hashes(places, LENGTH), chunk.rank[chunk.document(places)]
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])) if len(keys) else np.zeros(0, np.int64)
-    least = np.repeat(np.minimum.reduceat(documents[order], firsts), np.diff(firsts, append=len(keys))) if len(keys) else documents
-    return np.union1d(found, places[order][documents[order] > least])
+    if not len(places):
+        return found
+    ordered, documents = Sorted(chunk.hashes(places, LENGTH)), chunk.rank[chunk.document(places)]
+    least = ordered.spread(np.minimum.reduceat(documents[ordered.order], ordered.firsts))
+    return np.concatenate([found, places[documents > least]])
 
 
 def _cut(chunk: Chunk, starts: np.ndarray) -> dict[str, list]:
     """What is left of each row's text, and how much was removed in how many runs."""
-    edges = np.zeros(len(chunk.data) + 1, np.int32)
-    edges[starts] += 1
-    edges[starts + LENGTH] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
+    edges = np.zeros(len(chunk.data) + 1, np.int8)
+    edges[starts] = 1  # a start may be named twice
+    edges[np.flatnonzero(edges) + LENGTH] -= 1
+    gone = np.cumsum(edges[:-1], dtype=np.int8) > 0
     out: dict[str, list] = {"kept": list(chunk.texts), "n_removed": [0] * len(chunk.texts), "n_spans": [0] * len(chunk.texts)}
     for i in np.flatnonzero(chunk.copied).tolist():
         out["kept"][i], out["n_removed"][i], out["n_spans"][i] = b"", len(chunk.texts[i]), 1
@@ -237,13 +258,13 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish
     by_chunk = texts.groupBy("chunk")
 
     def sample_keys(rows: pa.Table) -> pa.Table:
-        return _keys_table(rows["chunk"][0].as_py(), np.unique(Chunk(rows, np.zeros(0, np.int64)).samples(bits)[1]), 32)
+        return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows, np.zeros(0, np.int64)).samples(bits)[1]), 32)
 
     def suffix_keys(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(rows):
             return _keys_table(0, np.zeros(0, np.uint64), 0)
         chunk, elsewhere, _ = _open(rows, replies, bits)
-        return _keys_table(rows["chunk"][0].as_py(), np.unique(chunk.hashes(chunk.near(elsewhere), LENGTH)), 96 - bits)
+        return _keys_table(rows["chunk"][0].as_py(), different(chunk.hashes(chunk.near(elsewhere), LENGTH)), 96 - bits)
 
     def result(rows: pa.Table, replies: pa.Table) -> pa.Table:
         chunk, elsewhere, within = _open(rows, replies, bits)
