@@ -33,6 +33,8 @@ ASIDE_WORDS = set(
 )
 WORD = re.compile(r"[a-z]+")
 CONTENT_ROOTS = {"article", "main"}
+#: A tag or comment that the end of the page cuts off is no text.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 #: Paths that score less than this share of the page's best are no content.
 LEAST_SHARE = 0.1
@@ -57,6 +59,8 @@ class Blocks(HTMLParser):
             self.text = []
 
     def close(self) -> None:
+        if UNFINISHED.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self.end_block()
 

@@ -69,7 +69,7 @@ def link_group(prints: np.ndarray) -> list[tuple[int, int]]:
     Whatever has been reached is not compared again, so a dense group costs few comparisons and gives one
     link for each member, not all pairs.
     """
-    rest, links = np.unique(prints), []
+    rest, links = np.unique(prints).view(np.uint64), []  # bits of signed numbers are counted without their sign
     while len(rest):
         waiting, rest = [rest[0]], rest[1:]
         while waiting and len(rest):
@@ -77,7 +77,7 @@ def link_group(prints: np.ndarray) -> list[tuple[int, int]]:
             near = np.bitwise_count(rest ^ one) <= MAX_BITS
             if near.any():
                 found, rest = rest[near], rest[~near]
-                links += [(int(one), int(f)) for f in found]
+                links += [(int(one.view(np.int64)), f) for f in found.view(np.int64).tolist()]
                 waiting += list(found)
     return links
 
