@@ -28,7 +28,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Spaces beside other white space belong to one run, which must not be cut at each space.
 SPACE_RUN = re.compile(r"\s\s")
 #: Words that one worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class Codec:

@@ -111,7 +111,7 @@ class Parser:
         return {"lang_pred": names, "score": scores}
 
 
-def learn(labelled: DataFrame, sample_chars: int = 60_000, text_chars: int = 600, text_col: str = "text", lang_col: str = "lang") -> Parser:
+def learn(labelled: DataFrame, sample_chars: int = 40_000, text_chars: int = 600, text_col: str = "text", lang_col: str = "lang") -> Parser:
     """Learn from a bounded sample: up to ``sample_chars`` characters per language, ``text_chars`` from each text.
 
     Texts are drawn by a hash of their content. Rows without a language or without text teach nothing.

@@ -31,6 +31,8 @@ SAMPLE = LENGTH - PERIOD + 1
 #: Text bytes in a chunk, which one task holds at once.
 CHUNK_BYTES = 5 << 20
 PIECE_BYTES = 1 << 19
+#: Bits of a sample's key within its bucket; there are about as many buckets as chunks.
+BUCKET_BITS = 30
 SAMPLES, SUFFIXES = 0, 1
 _SEEDS = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -248,7 +250,7 @@ def _deal(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> tuple
     whole = named.where(F.octet_length("text") >= LENGTH).select("doc_id", F.crc32("text").alias("crc"), F.sha2("text", 256).alias("digest"))
     firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = whole.join(firsts, "digest").where("doc_id > first").select(chunk_of("doc_id", "crc").alias("chunk"), F.col("doc_id").alias("copy_id")).distinct()
-    return texts, copies, 32 + (n_chunks // 2).bit_length()
+    return texts, copies, BUCKET_BITS + n_chunks.bit_length()
 
 
 def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish, made: T.StructType) -> DataFrame:
@@ -258,13 +260,13 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish
     by_chunk = texts.groupBy("chunk")
 
     def sample_keys(rows: pa.Table) -> pa.Table:
-        return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows, np.zeros(0, np.int64)).samples(bits)[1]), 32)
+        return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows, np.zeros(0, np.int64)).samples(bits)[1]), BUCKET_BITS)
 
     def suffix_keys(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(rows):
             return _keys_table(0, np.zeros(0, np.uint64), 0)
         chunk, elsewhere, _ = _open(rows, replies, bits)
-        return _keys_table(rows["chunk"][0].as_py(), different(chunk.hashes(chunk.near(elsewhere), LENGTH)), 96 - bits)
+        return _keys_table(rows["chunk"][0].as_py(), different(chunk.hashes(chunk.near(elsewhere), LENGTH)), 64 + BUCKET_BITS - bits)
 
     def result(rows: pa.Table, replies: pa.Table) -> pa.Table:
         chunk, elsewhere, within = _open(rows, replies, bits)
