@@ -15,6 +15,10 @@ DATE_SHAPE = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
+#: Zones that follow a date or a minute directly. Spark's cast wants seconds before a zone.
+ZONE_AFTER_DATE = r"^([0-9-]{10})(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_AFTER_MINUTE = r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -27,7 +31,12 @@ def parse_timestamp(col: Column) -> Column:
     library pins to UTC (see ``breachlake.session.use_utc``).
     """
     s = strip_space(col)
-    return F.when(s.rlike(DATE_SHAPE), s.try_cast("timestamp"))
+    full = (
+        F.when(s.rlike(ZONE_AFTER_DATE), F.regexp_replace(s, ZONE_AFTER_DATE, "$1T00:00:00$2"))
+        .when(s.rlike(ZONE_AFTER_MINUTE), F.regexp_replace(s, ZONE_AFTER_MINUTE, "$1:00$2"))
+        .otherwise(s)
+    )
+    return F.when(s.rlike(DATE_SHAPE), full.try_cast("timestamp"))
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

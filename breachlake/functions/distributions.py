@@ -1,79 +1,19 @@
-"""Student's t tail probabilities, for significance tests on aggregated statistics.
-
-Spark SQL has no t distribution. The two-sided p-value of ``t`` with ``df`` degrees of
-freedom is the regularised incomplete beta function ``I_x(df/2, 1/2)`` at
-``x = df / (df + t^2)``, evaluated with a continued fraction (modified Lentz method).
-The helper runs on the executors as an Arrow-batched pandas UDF; it is applied to one-row
-aggregate results, never to raw rows.
-"""
+"""Student's t tail probabilities, for significance tests on aggregated statistics."""
 
 from __future__ import annotations
 
 import math
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TINY = 1e-300
-_EPS = 1e-15
-
+from pyspark.sql import SparkSession
 
-def _beta_continued_fraction(a: float, b: float, x: float, max_iter: int = 500) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        for num in (m * (b - m) * x / ((qam + m2) * (a + m2)), -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))):
-            d = 1.0 + num * d
-            d = 1.0 / (d if abs(d) > _TINY else _TINY)
-            c = 1.0 + num / c
-            c = c if abs(c) > _TINY else _TINY
-            step = d * c
-            h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
-    """``I_x(a, b)`` for ``a, b > 0`` and ``0 <= x <= 1``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
 
+def t_two_sided_p(spark: SparkSession, t: float | None, df: float) -> float | None:
+    """Two-sided tail probability of Student's t, from the mathematics library that Spark brings along.
 
-def t_two_sided_p(t: float, df: float) -> float | None:
-    """Two-sided tail probability of Student's t; ``None`` for missing input."""
-    if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
+    ``None`` for a missing ``t`` or without degrees of freedom. Meant for the few numbers of a test's result.
+    """
+    if t is None or math.isnan(t) or df <= 0:
         return None
     if math.isinf(t):
         return 0.0
-    return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
-# Ship this module's code with the UDF so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(T.DoubleType())
-def _t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([t_two_sided_p(a, b) for a, b in zip(t.astype("float64"), df.astype("float64"))], dtype="float64")
-
-
-def student_t_two_sided_p(t: Column, df: Column) -> Column:
-    """Column of two-sided p-values of ``t`` with ``df`` degrees of freedom."""
-    return _t_two_sided_p_udf(t.cast("double"), df.cast("double"))
+    return 2 * spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(df)).cumulativeProbability(-abs(t))

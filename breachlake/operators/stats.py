@@ -23,7 +23,6 @@ from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unp
 EXACT_DISTINCT_BELOW = 10_000
 
 #: Most distinct column values a cross tabulation pivots (Spark's own pivot limit).
-MAX_PIVOT_VALUES = 10_000
 
 
 def _names_frame(spark, names: Sequence[str]) -> DataFrame:
@@ -190,20 +189,11 @@ def value_counts(df: DataFrame, columns: Sequence[str], places: int = 3) -> Data
 
 def crosstab(df: DataFrame, row: str, col: str, count_name: str = "n") -> DataFrame:
     """Counts for every pair of a row value and a column value that each occur (NULLs dropped),
-    zero-filled. Uses ``pivot`` with the observed column values, then back to long format."""
+    zero-filled. The pairs come from the two lists of different values."""
     clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    observed = clean.select(col).distinct()
-    if observed.limit(MAX_PIVOT_VALUES + 1).count() > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values; too many for a cross tabulation")
-    values = [r[0] for r in observed.orderBy(col).collect()]
-    if not values:
-        return clean.select(F.col(row), F.col(col), F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    pivoted = clean.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    pivoted = pivoted.toDF(row, *[f"_v{i}" for i in range(len(values))])
-    cells = F.array(
-        *[F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("bigint").alias(count_name)) for i, v in enumerate(values)]
-    )
-    return pivoted.select(row, F.explode(cells).alias("_c")).select(row, f"_c.{col}", f"_c.{count_name}")
+    counts = clean.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    pairs = counts.select(row).distinct().crossJoin(counts.select(col).distinct())
+    return pairs.join(counts, [row, col], "left").select(row, col, F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))
 
 
 # ----------------------------------------------------------------------------- distributions
@@ -308,10 +298,13 @@ def group_histogram(
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = rows.join(ranges, by).withColumn(
-        "bin",
-        F.least(F.lit(bins), F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1),
+    # The division may miss an edge by a rounding error, so the guess is held against the edges returned below.
+    guess = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1
+    binned = rows.join(ranges, by).withColumn("_g", guess)
+    moved = F.when(F.col("_v") >= F.col("_lo") + F.col("_g") * F.col("_w"), F.col("_g") + 1).when(
+        F.col("_v") < F.col("_lo") + (F.col("_g") - 1) * F.col("_w"), F.col("_g") - 1
     )
+    binned = binned.withColumn("bin", F.least(F.lit(bins), F.coalesce(moved, F.col("_g"))))
     counts = binned.groupBy(by, "bin").agg(F.count(F.lit(1)).alias("n"))
     med = exact_quantiles(rows, [by], "_v", [0.5], ["band_median"]).withColumnRenamed("n", "band_n")
     grid = ranges.select(by, "_lo", "_w", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

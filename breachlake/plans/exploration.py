@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.dates import weekday_name
 from breachlake.functions.numeric import finite, round_half_even
-from breachlake.functions.distributions import student_t_two_sided_p
+from breachlake.functions.distributions import t_two_sided_p
 from breachlake.operators import stats as st
 from breachlake.operators.grouping import join_on_keys, quantile_columns
 from breachlake.operators.relational import broadcast_if_small, ecdf_positions, order_by_levels, top_k_values
@@ -202,11 +202,8 @@ def detection_downtime_pearson(spark: SparkSession, source_dir: str) -> DataFram
     m = m.select(F.col("n").cast("bigint").alias("n"), r.alias("r"))
     t = F.when(F.abs(F.col("r")) < 1, F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r"))))
     t = F.when(F.col("r").isNotNull(), F.coalesce(t, F.when(F.col("r") > 0, F.lit(float("inf"))).otherwise(F.lit(float("-inf")))))
-    m = m.withColumn("t", t)
-    p = F.when(F.abs(F.col("r")) == 1, F.lit(0.0)).when(
-        F.col("r").isNotNull(), student_t_two_sided_p(F.col("t"), (F.col("n") - 2).cast("double"))
-    )
-    return m.withColumn("p_value", p)
+    n, r, t = m.withColumn("t", t).first()
+    return spark.createDataFrame([(n, r, t, t_two_sided_p(spark, t, n - 2))], "n bigint, r double, t double, p_value double")
 
 
 def detection_downtime_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -204,9 +204,11 @@ def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     from breachlake.functions.numeric import round_half_even
 
+    every = spark.createDataFrame([("full",), ("train",), ("test",)], "dataset string")
+    out = every.join(out, "dataset", "left").fillna(0, ["rows", "negatives", "positives"])
     return out.select(
         "dataset", F.col("rows").cast("bigint"), F.col("negatives").cast("bigint"), F.col("positives").cast("bigint"),
-        round_half_even(F.col("positives") / F.col("rows"), 4).alias("positive_share"),
+        round_half_even(F.try_divide("positives", "rows"), 4).alias("positive_share"),
     )
 
 
@@ -227,11 +229,11 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tree_structure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Node-by-node description of the best Gold tree, to depth 3 as the tree figure shows."""
+    """Node-by-node description of the best Gold tree, all its levels."""
     lake = lake_for(spark, source_dir)
     name = best_model_name(lake)
     gold, _ = fitted_states(lake)
-    return mx.tree_nodes(spark, _model_path(lake, name), fx.gold_feature_names(gold), max_depth=3)
+    return mx.tree_nodes(spark, _model_path(lake, name), fx.gold_feature_names(gold))
 
 
 def score_incidents_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,6 +166,8 @@ ORDINAL_LEVELS = {
 ONEHOT_COLUMNS = ["industry_primary", "data_source_type", "data_type"]
 CAPPED_COLUMNS = ["company_revenue_usd", "employee_count"]
 SCALED_ONLY_COLUMNS = ["price_7d_before", "volume_avg_30d_baseline", "pre_incident_volatility_30d"]
+#: Columns of the feeds that hold booleans as text.
+BOOLEAN_TEXTS = ["is_public_company", "incident_date_estimated", "earnings_announcement_within_7d"]
 BOOLEAN_COLUMNS = ["is_public_company", "incident_date_estimated", "earnings_announcement_within_7d", "flag_ransomware", "flag_atribuicao_conhecida"]
 PASSTHROUGH_COLUMNS = ["ano_incidente", "mes_incidente", "trimestre_incidente", "confidence_tier"]
 MISSING_CATEGORY = "nao_informado"

@@ -175,7 +175,7 @@ def standalone_tables(lake: Lake) -> dict[str, DataFrame]:
         if name == inc.INCIDENTS:
             df, _ = fill_median(df, inc.INCIDENT_MEDIAN_FILLS)
         df = parse_timestamps(df, inc.DATE_COLUMNS[name])
-        df = coerce_booleans(df)
+        df = coerce_booleans(df, inc.BOOLEAN_TEXTS)
         df = normalize_texts(df, inc.STANDALONE_TEXT_COLUMNS[name])
         df = dedup_rows(df, order)
         df = keep_first(df, [inc.KEY], order).drop(*order)

@@ -70,7 +70,6 @@ def replace_mode(spark: SparkSession, path: str) -> str:
 
 #: Input bytes per shuffle partition aimed for before AQE coalesces small partitions.
 TARGET_PARTITION_BYTES = 256 << 20
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -90,6 +89,6 @@ def size_shuffles(spark: SparkSession, total_input_bytes: int) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = 2 * spark.sparkContext.defaultParallelism
     wanted = -(-total_input_bytes // TARGET_PARTITION_BYTES)
-    partitions = int(min(MAX_SHUFFLE_PARTITIONS, max(floor, wanted)))
+    partitions = int(max(floor, wanted))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return partitions

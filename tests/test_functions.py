@@ -101,8 +101,8 @@ def test_float_text_matches_python_repr(spark):
     assert [r[0] for r in df.select(float_text(F.col("v"))).collect()] == [repr(v) for v in values]
 
 
-def test_student_t_p_values():
-    assert t_two_sided_p(2.0, 10) == pytest.approx(0.0733880, abs=1e-6)
-    assert t_two_sided_p(1.0, 1) == pytest.approx(0.5, abs=1e-12)
-    assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
-    assert t_two_sided_p(-2.228138852, 10) == pytest.approx(0.05, abs=1e-6)
+def test_student_t_p_values(spark):
+    assert t_two_sided_p(spark, 2.0, 10) == pytest.approx(0.0733880, abs=1e-6)
+    assert t_two_sided_p(spark, 1.0, 1) == pytest.approx(0.5, abs=1e-12)
+    assert t_two_sided_p(spark, 0.0, 5) == pytest.approx(1.0)
+    assert t_two_sided_p(spark, -2.228138852, 10) == pytest.approx(0.05, abs=1e-6)
