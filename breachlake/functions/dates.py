@@ -31,11 +31,7 @@ def parse_timestamp(col: Column) -> Column:
     library pins to UTC (see ``breachlake.session.use_utc``).
     """
     s = strip_space(col)
-    full = (
-        F.when(s.rlike(ZONE_AFTER_DATE), F.regexp_replace(s, ZONE_AFTER_DATE, "$1T00:00:00$2"))
-        .when(s.rlike(ZONE_AFTER_MINUTE), F.regexp_replace(s, ZONE_AFTER_MINUTE, "$1:00$2"))
-        .otherwise(s)
-    )
+    full = F.regexp_replace(F.regexp_replace(s, ZONE_AFTER_DATE, "$1T00:00:00$2"), ZONE_AFTER_MINUTE, "$1:00$2")
     return F.when(s.rlike(DATE_SHAPE), full.try_cast("timestamp"))
 
 
