@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlake.functions.numeric import finite
+from breachlake.operators.broadcasting import broadcast_if_small
 from breachlake.session import work_dir
 
 #: Largest group (in values) handled by the in-memory path. A percentile buffer holds a
@@ -219,7 +220,7 @@ def _bracketed_quantiles(
         cols += [lo.alias(f"_L{i}"), hi.alias(f"_U{i}")]
     key_alias = [f"_k{j}" for j in range(len(keys))]
     bounds = stats.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], "_n", *cols)
-    bounds = work_table(bounds, "quantile_bounds")
+    bounds = broadcast_if_small(work_table(bounds, "quantile_bounds"))  # so that the values themselves stay where they are
     if keys:
         joined = base.join(bounds, _null_safe_on(base, bounds, list(zip(keys, key_alias))), "inner")
     else:
@@ -395,7 +396,7 @@ def _ranked_near_targets(base: DataFrame, keys: Sequence[str], key_alias: Sequen
         F.when(lo_i <= 0, F.col("_min")).otherwise(F.element_at("_sk", lo_i + 1)).alias("_L"),
         F.when(hi_i >= GRID_STEPS, F.col("_max")).otherwise(F.element_at("_sk", hi_i + 1)).alias("_U"),
     )
-    bounds = work_table(bounds, "rank_bounds")
+    bounds = broadcast_if_small(work_table(bounds, "rank_bounds"))
     joined = _join_with_alias(base, bounds, keys, key_alias)
     counts = (joined.groupBy(*keys) if keys else joined.groupBy()).agg(
         F.count_if(F.col("_v") < F.col("_L")).alias("_below"),

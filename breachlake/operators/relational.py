@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 from breachlake.operators.ordering import positions_within
 
-#: Row bound under which a side may be broadcast after a size check.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise let the planner choose."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def left_join_suffixed(
     left: DataFrame,
     rights: Sequence[tuple[DataFrame, str]],

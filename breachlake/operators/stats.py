@@ -15,15 +15,14 @@ from pyspark.sql import types as T
 
 from breachlake.functions.numeric import finite, is_missing, round_half_even
 from breachlake.functions.text import float_text
+from breachlake.operators.broadcasting import broadcast_if_small
 from breachlake.operators.grouping import join_on_keys
-from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values
+from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values, work_table
 
 
 #: Columns whose sketch estimate is at most this many values get an exact distinct count.
 EXACT_DISTINCT_BELOW = 10_000
 
-#: Most distinct column values a cross tabulation pivots (Spark's own pivot limit).
-
 
 def _names_frame(spark, names: Sequence[str]) -> DataFrame:
     rows = [(i, n) for i, n in enumerate(names)]
@@ -201,7 +200,7 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and counts beyond them."""
     rows = df.select(by, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull() & F.col(by).isNotNull())
     q = exact_quantiles(rows, [by], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = broadcast_if_small(work_table(q.withColumn("iqr", F.col("q3") - F.col("q1")), "quartiles"))
     j = rows.join(q, on=by, how="inner")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
@@ -209,6 +208,7 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
         F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_high"),
     )
+    whiskers = broadcast_if_small(work_table(whiskers, "whiskers"))
     j2 = rows.join(whiskers, on=by, how="inner")
     outliers = j2.groupBy(by).agg(
         F.count_if(F.col("_v") < F.col("whisker_low")).alias("outliers_low"),
@@ -298,6 +298,7 @@ def group_histogram(
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    ranges = broadcast_if_small(work_table(ranges, "ranges"))
     # The division may miss an edge by a rounding error, so the guess is held against the edges returned below.
     guess = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1
     binned = rows.join(ranges, by).withColumn("_g", guess)

@@ -70,8 +70,7 @@ class BronzeLake(Lake):
     """A lake whose feeds are read from its own Bronze tables instead of raw Parquet.
 
     Bronze rows carry their drop file; the position inside the file is the Parquet row index,
-    since each CSV file is read whole by one task and written without a shuffle, so the rows
-    of one file sit together and in file order. Configuration tables still come from
+    since the rows of one CSV file are written together and in file order. Configuration tables still come from
     ``config_root``.
     """
 

@@ -12,7 +12,8 @@ from breachlake.functions.numeric import finite, round_half_even
 from breachlake.functions.distributions import t_two_sided_p
 from breachlake.operators import stats as st
 from breachlake.operators.grouping import join_on_keys, quantile_columns
-from breachlake.operators.relational import broadcast_if_small, ecdf_positions, order_by_levels, top_k_values
+from breachlake.operators.broadcasting import broadcast_if_small
+from breachlake.operators.relational import ecdf_positions, order_by_levels, top_k_values
 from breachlake.plans import incidents as inc
 from breachlake.plans.catalog import Lake, lake_for
 from breachlake.plans.quality_report import source_columns

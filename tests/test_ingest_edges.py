@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachlake.functions.dates import parse_timestamp
+from breachlake.operators import broadcasting
 from breachlake.operators.stats import crosstab, group_histogram
-from breachlake.plans.bronze import plain_name
+from breachlake.plans import incidents as inc
+from breachlake.plans.bronze import audited_rows, plain_name
 from breachlake.sources.csv import read_csv
 from breachlake.sources.footprint import layer_footprint
+from breachlake.streaming.bronze_ingest import read_bronze, start_bronze_ingest
 from breachlake.streaming.sinks import read_all_batches, write_batch_once
 
 
@@ -37,6 +40,36 @@ def test_moved_columns_are_refused(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/*.csv", schema).collect()
 
 
+def _land(folder, name, columns, ids):
+    lines = [",".join(columns), *(",".join(i if c.lower() == inc.KEY else "" for c in columns) for i in ids)]
+    (folder / name).write_text("\n".join(lines) + "\n")
+
+
+def test_bronze_keeps_file_order_when_digests_are_not_broadcast(spark, tmp_path, monkeypatch):
+    columns = inc.SOURCE_SCHEMAS[inc.FINANCIAL].fieldNames()
+    for f in range(5):
+        _land(tmp_path, f"{f}.csv", columns, [f"{f}-{(n * 37) % 100:02}" for n in range(100)])
+    monkeypatch.setattr(broadcasting, "BROADCAST_ROW_LIMIT", 0)
+    audited_rows(spark, f"{tmp_path}/*.csv", inc.FINANCIAL, "now").write.parquet(f"{tmp_path}/bronze")
+    written = spark.read.parquet(f"{tmp_path}/bronze").select("_source_file", inc.KEY, "_file_hash_sha256", F.col("_metadata.row_index").alias("at"))
+    for f in range(5):
+        own = written.where(F.col("_source_file") == f"{f}.csv").orderBy("at").collect()
+        assert [r[inc.KEY] for r in own] == [f"{f}-{(n * 37) % 100:02}" for n in range(100)]
+        assert len({r["_file_hash_sha256"] for r in own}) == 1
+
+
+def test_stream_checks_every_header(spark, tmp_path):
+    landing, columns = tmp_path / "landing", inc.SOURCE_SCHEMAS[inc.FINANCIAL].fieldNames()
+    landing.mkdir()
+    _land(landing, "1.csv", [c.upper() for c in columns], ["a", "b"])
+    places = [f"{tmp_path}/{name}" for name in ("bronze", "manifest", "checkpoint")]
+    start_bronze_ingest(spark, str(landing), inc.FINANCIAL, *places).awaitTermination()
+    assert sorted(r[0] for r in read_bronze(spark, places[0]).select(inc.KEY).collect()) == ["a", "b"]
+    _land(landing, "2.csv", columns[::-1], ["c"])
+    with pytest.raises(Exception, match="(?i)header"):
+        start_bronze_ingest(spark, str(landing), inc.FINANCIAL, *places).awaitTermination()
+
+
 def test_half_written_batch_is_replayed_once(spark, tmp_path):
     root, df = f"{tmp_path}/out", spark.range(5)
     first = write_batch_once(df, root, 0)
