@@ -970,3 +970,29 @@ UNION ALL
 SELECT 'market_impact' AS dataset, 'src_file' AS column_name, 'string' AS data_type, CAST(count(*) FILTER (WHERE src_file IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_file IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_file) AS BIGINT) AS distinct_values, CAST(min(src_file) AS VARCHAR) AS example FROM market_impact
 UNION ALL
 SELECT 'market_impact' AS dataset, 'src_line' AS column_name, 'bigint' AS data_type, CAST(count(*) FILTER (WHERE src_line IS NULL) AS BIGINT) AS nulls, round_even(count(*) FILTER (WHERE src_line IS NULL) * 10000.0 / count(*), 0) / 100 AS null_pct, CAST(count(DISTINCT src_line) AS BIGINT) AS distinct_values, CAST(min(src_line) AS VARCHAR) AS example FROM market_impact
+-- query: market_reaction_by_vector
+SELECT i.attack_vector_primary, CAST(count(*) AS BIGINT) AS incidents,
+  avg(CASE WHEN NOT isnan(m.abnormal_return_1d) THEN m.abnormal_return_1d END) AS mean_abnormal_return_1d,
+  avg(CASE WHEN NOT isnan(m.car_0_to_30) THEN m.car_0_to_30 END) AS mean_car_0_to_30,
+  count(*) FILTER (WHERE m.flag_queda_acentuada = 1) / count(*) AS sharp_drop_share,
+  avg(CASE WHEN m.p_value_1d BETWEEN 0 AND 1 THEN CASE WHEN m.p_value_1d < 0.05 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END) AS significant_share,
+  median(CASE WHEN m.days_to_price_recovery >= 0 AND NOT isnan(m.days_to_price_recovery) THEN m.days_to_price_recovery END) AS median_recovery_days
+FROM silver_incidents i JOIN silver_market m ON i.incident_id = m.incident_id GROUP BY 1
+-- query: repeat_victim_companies
+WITH named AS (SELECT lower(regexp_replace(company_name, '^[\s\x0b\x{85}\p{Z}]+|[\s\x0b\x{85}\p{Z}]+$', '', 'g')) AS company, incident_date FROM silver_incidents),
+followed AS (SELECT *, lead(incident_date) OVER (PARTITION BY company ORDER BY incident_date) AS later FROM named WHERE company <> '' AND incident_date IS NOT NULL),
+gaps AS (SELECT *, CAST(floor((epoch_us(later) - epoch_us(incident_date)) / 86400000000.0) AS BIGINT) AS days FROM followed)
+SELECT company, CAST(count(*) AS BIGINT) AS incidents, min(incident_date) AS first_incident, max(incident_date) AS last_incident,
+  min(days) AS shortest_gap_days, median(days) AS median_gap_days
+FROM gaps GROUP BY company HAVING count(*) > 1
+-- query: affected_system_impact
+WITH reported AS (SELECT incident_id, downtime_hours FROM incidents_master QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY src_file, src_line) = 1),
+named AS (SELECT incident_id, flag_alto_impacto, unnest(string_split(systems_affected, ';')) AS part FROM silver_incidents),
+systems AS (SELECT DISTINCT incident_id, flag_alto_impacto, lower(regexp_replace(part, '^[\s\x0b\x{85}\p{Z}]+|[\s\x0b\x{85}\p{Z}]+$', '', 'g')) AS system FROM named),
+harm AS (SELECT s.system, CAST(count(*) AS BIGINT) AS incidents,
+    median(CASE WHEN NOT isnan(r.downtime_hours) THEN r.downtime_hours END) AS median_downtime_hours,
+    median(CASE WHEN NOT isnan(f.direct_loss_usd) THEN f.direct_loss_usd END) AS median_direct_loss_usd,
+    count(*) FILTER (WHERE s.flag_alto_impacto = 1) / count(*) AS high_impact_share
+  FROM systems s JOIN reported r ON s.incident_id IS NOT DISTINCT FROM r.incident_id LEFT JOIN silver_financial f ON s.incident_id = f.incident_id
+  WHERE s.system <> '' GROUP BY 1)
+SELECT *, CAST(row_number() OVER (ORDER BY median_direct_loss_usd DESC NULLS LAST, system) AS INTEGER) AS impact_rank FROM harm

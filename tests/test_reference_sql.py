@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from breachlake.plans import exploration, gold, quality_report, ranking, silver
+from breachlake.plans import exploration, gold, impact, quality_report, ranking, silver
 from breachlake.plans.reference_sql import reference_queries
 from tests.compare import assert_same, duck
 
@@ -60,6 +60,9 @@ QUERIES = {
     "feature_role_selection": gold.feature_role_selection,
     "table_summary": exploration.table_summary,
     "column_profile": exploration.column_profile,
+    "market_reaction_by_vector": impact.market_reaction_by_vector,
+    "repeat_victim_companies": impact.repeat_victim_companies,
+    "affected_system_impact": impact.affected_system_impact,
 }
 
 
