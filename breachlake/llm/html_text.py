@@ -3,7 +3,7 @@
 Every block of text has a path of tags from the root. Text length and punctuation are averaged over all blocks
 of a path, smoothed with the averages of the containers around it, and fused into one score; running text scores
 high, and blocks on paths far below the page's best are left out. Parts that say what they are (navigation,
-adverts, forms and the like) are left out beforehand.
+adverts, forms and the like) are left out beforehand, unless they hold an article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Tags whose start or text ends an open paragraph or an open tag of their own kind.
 CLOSES_ITSELF = set("p li dt dd td th tr option h1 h2 h3 h4 h5 h6".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-#: Tags that never hold main text.
-ASIDE_TAGS = set("nav footer aside form button select textarea script style noscript iframe head title template svg dialog menu object canvas".split())
+#: Tags whose content is never shown as text.
+NO_TEXT = set("script style title template".split())
+#: Tags that seldom hold main text.
+ASIDE_TAGS = set("nav footer aside form button select textarea noscript iframe head svg dialog menu object canvas".split())
 #: Words in a class, id or role that mark such parts.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice notices alert sidebar side nav navbar navigation "
@@ -33,6 +35,8 @@ ASIDE_WORDS = set(
 )
 WORD = re.compile(r"[a-z]+")
 CONTENT_ROOTS = {"article", "main"}
+#: How much more a path inside an article or main scores.
+ROOT_FACTOR = 2
 #: A tag or comment that the end of the page cuts off is no text.
 UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
@@ -46,8 +50,15 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[int, str]] = []
-        self.hidden: list[int] = []
+        self.asides: set[int] = set()
+        self.silent: list[int] = []
+        self.links = 0
+        self.plain = 0
         self.blocks: list[tuple[tuple[tuple[int, str], ...], str]] = []
+        #: Characters of each block that are in no link.
+        self.unlinked: list[int] = []
+        #: Elements that hold an article or main.
+        self.rooted: set[int] = set()
         self.text: list[str] = []
         self.seen = 0
 
@@ -56,7 +67,8 @@ class Blocks(HTMLParser):
             text = " ".join("".join(self.text).split())
             if text:
                 self.blocks.append((tuple(self.open), text))
-            self.text = []
+                self.unlinked.append(self.plain)
+            self.text, self.plain = [], 0
 
     def close(self) -> None:
         if UNFINISHED.match(self.rawdata):
@@ -65,7 +77,9 @@ class Blocks(HTMLParser):
         self.end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = not self.hidden and tag not in ("html", "body") and self._is_aside(tag, attrs)
+        named = tag not in ("html", "body") and self._is_aside(tag, attrs)
+        if tag == "a":
+            self.links = 1  # links don't nest
         if tag in INLINE and not named:
             if tag == "br":
                 self.handle_data(" ")
@@ -75,10 +89,14 @@ class Blocks(HTMLParser):
             return
         if self.open and self.open[-1][1] in CLOSES_ITSELF and (self.open[-1][1] == tag or self.open[-1][1] == "p"):
             self._pop(len(self.open) - 1)
+        if tag in CONTENT_ROOTS:
+            self.rooted.update(number for number, _ in self.open)
         self.seen += 1
         self.open.append((self.seen, tag))
         if named:
-            self.hidden.append(self.seen)
+            self.asides.add(self.seen)
+        if tag in NO_TEXT:
+            self.silent.append(self.seen)
 
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE_TAGS or tag == "header" and not any(t in CONTENT_ROOTS for _, t in self.open):
@@ -89,6 +107,8 @@ class Blocks(HTMLParser):
         return bool(named) and not ASIDE_WORDS.isdisjoint(WORD.findall(named))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.links = 0
         places = [i for i, (_, t) in enumerate(self.open) if t == tag]
         if places:
             self.end_block()
@@ -99,12 +119,28 @@ class Blocks(HTMLParser):
     def _pop(self, place: int) -> None:
         gone = {number for number, _ in self.open[place:]}
         del self.open[place:]
-        while self.hidden and self.hidden[-1] in gone:
-            self.hidden.pop()
+        while self.silent and self.silent[-1] in gone:
+            self.silent.pop()
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.silent:
             self.text.append(data)
+            if not self.links:
+                self.plain += len(data.strip())
+
+    def shown(self) -> list[tuple[tuple[tuple[int, str], ...], str]]:
+        """The blocks outside all asides. An element with an article, main or most of the page's text is no aside.
+
+        Text is measured with and without links, so that a long menu does not outweigh the story.
+        """
+        sizes: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        for (path, text), plain in zip(self.blocks, self.unlinked):
+            for number in self.asides.intersection(number for number, _ in path):
+                sizes[number][0] += len(text)
+                sizes[number][1] += plain
+        half = sum(len(text) for _, text in self.blocks) / 2, sum(self.unlinked) / 2
+        hidden = {number for number, size in sizes.items() if number not in self.rooted and size[0] <= half[0] and size[1] <= half[1]}
+        return [b for b in self.blocks if hidden.isdisjoint(number for number, _ in b[0])]
 
 
 def main_text(html: str | None) -> str:
@@ -112,9 +148,7 @@ def main_text(html: str | None) -> str:
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
-    if any(tag in CONTENT_ROOTS for path, _ in blocks for _, tag in path):
-        blocks = [b for b in blocks if any(tag in CONTENT_ROOTS for _, tag in b[0])]
+    blocks = parser.shown()
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -126,7 +160,7 @@ def main_text(html: str | None) -> str:
 
 
 def path_scores(blocks: list[tuple[tuple[tuple[int, str], ...], str]]) -> list[float]:
-    """The score of each block's path: smoothed text length, times smoothed punctuation plus one."""
+    """The score of each block's path: smoothed text length, times smoothed punctuation plus one; more in an article or main."""
     sums: dict = defaultdict(lambda: [0, 0, 0])
     levels = []
     for path, text in blocks:
@@ -140,10 +174,10 @@ def path_scores(blocks: list[tuple[tuple[tuple[int, str], ...], str]]) -> list[f
             total[1] += marks
             total[2] += 1
     scores = []
-    for own in levels:
+    for (path, _), own in zip(blocks, levels):
         length = sum(sums[level][0] / sums[level][2] for level in own) / len(own)
         marks = sum(sums[level][1] / sums[level][2] for level in own) / len(own)
-        scores.append(length * (1 + marks))
+        scores.append(length * (1 + marks) * (ROOT_FACTOR if any(tag in CONTENT_ROOTS for _, tag in path) else 1))
     return scores
 
 

@@ -94,6 +94,16 @@ def test_main_text():
     assert html_text.main_text("only text") == "only text"
 
 
+def test_marked_wrappers_and_teasers_do_not_hide_the_story():
+    prose = ("Here is running text, with commas, and it goes on; quite long. " * 5).strip()
+    story, menu = f"<p>{prose}</p><p>{prose}</p>", "<nav>" + "<a href='/'>A long entry of the menu</a> " * 60 + "</nav>"
+    want = f"{prose}\n{prose}"
+    for page in (f'<div class="has-sidebar">{story}</div>', f"<form>{story}</form>", f'<div class="has-sidebar"><nav>Home</nav><article>{story}</article></div>', f"<head><body>{story}"):
+        assert html_text.main_text(f"<body>{page}</body>") == want
+    assert want in html_text.main_text(f'<body>{menu}<div class="has-sidebar">{story}</div></body>')
+    assert want in html_text.main_text(f"<body><div>{story}</div><article><p>A teaser.</p></article><article><p>One more.</p></article></body>")
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "end", "ung", "ich"], "cc": ["é", "eau", "ou", "ç"]}  # three invented languages
