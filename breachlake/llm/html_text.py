@@ -2,7 +2,7 @@
 
 Every block of text has a path of tags from the root. Text length and punctuation are averaged over all blocks
 of a path, smoothed with the averages of the containers around it, and fused into one score; running text scores
-high, and blocks on paths far below the page's best are left out. Parts that say what they are (navigation,
+high, and selects the container around it, of which every block stays, however short. Parts that say what they are (navigation,
 adverts, forms and the like) are left out beforehand, unless they hold an article or most of the page's text.
 """
 
@@ -40,8 +40,10 @@ ROOT_FACTOR = 2
 #: A tag or comment that the end of the page cuts off is no text.
 UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-#: Paths that score less than this share of the page's best are no content.
+#: Containers without a path that scores this share of the page's best are no content.
 LEAST_SHARE = 0.1
+#: Stands for the page in a set of element numbers, which start at 1.
+PAGE = 0
 
 
 class Blocks(HTMLParser):
@@ -152,11 +154,41 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     scores = path_scores(blocks)
+    least, chosen = LEAST_SHARE * max(scores), content_containers(blocks, scores)
+    stays = [score >= least or not chosen.isdisjoint([PAGE, *(number for number, _ in path)]) for (path, _), score in zip(blocks, scores)]
     for i in range(len(blocks) - 2, -1, -1):  # a heading belongs to the text below it
         if blocks[i][0] and blocks[i][0][-1][1] in HEADINGS:
-            scores[i] = max(scores[i], scores[i + 1])
-    least = LEAST_SHARE * max(scores)
-    return "\n".join(text for (_, text), score in zip(blocks, scores) if score >= least)
+            stays[i] = stays[i] or stays[i + 1]
+    return "\n".join(text for (_, text), stay in zip(blocks, stays) if stay)
+
+
+def content_containers(blocks: list[tuple[tuple[tuple[int, str], ...], str]], scores: list[float]) -> set[int]:
+    """Numbers of the elements of which every block stays.
+
+    These are the nearest article or main around each block that scores well, or else its parent, and the smallest
+    element with most of the page's score, which holds the sections of a text together. If there is no such element
+    and the text stands in the page itself, that is the whole page.
+    """
+    least, chosen, loose = LEAST_SHARE * max(scores), set(), False
+    sums: dict[int, float] = defaultdict(float)
+    whole = sum(scores)
+    for (path, _), score in zip(blocks, scores):
+        around = [(number, tag) for number, tag in path if tag not in ("html", "body")]
+        holders = around[:-1] if around and around[-1][1] in CLOSES_ITSELF else around
+        for number, _ in holders:
+            sums[number] += score
+        if score >= least:
+            roots = [number for number, tag in around if tag in CONTENT_ROOTS]
+            if roots or holders:
+                chosen.add(roots[-1] if roots else around[max(0, len(around) - 2)][0])
+            else:
+                loose = True
+    most = [number for number, total in sums.items() if 2 * total > whole]
+    if most:
+        chosen.add(max(most))  # they lie within each other, and inner ones have higher numbers
+    elif loose:
+        chosen.add(PAGE)
+    return chosen
 
 
 def path_scores(blocks: list[tuple[tuple[tuple[int, str], ...], str]]) -> list[float]:

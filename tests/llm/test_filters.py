@@ -104,6 +104,19 @@ def test_marked_wrappers_and_teasers_do_not_hide_the_story():
     assert want in html_text.main_text(f"<body><div>{story}</div><article><p>A teaser.</p></article><article><p>One more.</p></article></body>")
 
 
+def test_short_blocks_of_a_story_stay():
+    prose = ("Some text that is long enough, " * 14)[:400]
+    paragraphs, items = [prose.strip()] * 5, [f"Short item {i}" for i in range(5)]
+    story, points = "".join(f"<p>{p}</p>" for p in paragraphs), "".join(f"<li>{i}</li>" for i in items)
+    table = "<table><caption>Sizes</caption><tr><td>1</td><td>2</td></tr></table>"
+    want = "\n".join([*paragraphs, *items, "Sizes", "1", "2"])
+    assert html_text.main_text(f"<body><article>{story}<ul>{points}</ul>{table}</article></body>") == want
+    assert html_text.main_text(f"<body><div>{story}<ul>{points}</ul>{table}</div><div><span>Tags</span></div></body>") == want
+    assert html_text.main_text(f"<body>{story}<ul>{points}</ul>{table}</body>") == want
+    sections = f"<section>{story}</section><section><ul>{points}</ul></section><section>{story}</section>"
+    assert html_text.main_text(f"<body><div>{sections}</div></body>") == "\n".join([*paragraphs, *items, *paragraphs])
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "end", "ung", "ich"], "cc": ["é", "eau", "ou", "ç"]}  # three invented languages
