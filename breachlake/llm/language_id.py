@@ -11,11 +11,14 @@ import re
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from breachlake.llm.tasks import map_texts
 
 #: Whatever is no letter separates words.
 NO_LETTERS = re.compile(r"[\W\d_]+")
+#: The same letters in Spark's regular expressions.
+LETTER, NO_LETTER = r"[\p{L}\p{Nl}\p{No}]", r"[^\p{L}\p{Nl}\p{No}]"
 #: Characters parsed from one start. Longer texts are parsed in pieces of this length, side by side.
 PIECE = 1000
 GUESS = "lang_pred string, score double"
@@ -114,29 +117,26 @@ class Parser:
 def learn(labelled: DataFrame, sample_chars: int = 40_000, text_chars: int = 600, text_col: str = "text", lang_col: str = "lang") -> Parser:
     """Learn from a bounded sample: up to ``sample_chars`` characters per language, ``text_chars`` from each text.
 
-    Texts are drawn by a hash of their content. Rows without a language or without text teach nothing.
+    The sample has the different texts with the lowest hashes, so every language with any letters gets one. Rows
+    without a language or without letters teach nothing.
     """
-    rows = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.substring(f"`{text_col}`", 1, text_chars).alias("text"))
-    rows = rows.where("lang is not null and length(text) > 0").withColumn("draw", F.xxhash64("text"))
-    wanted = 4 * sample_chars // text_chars
-    shares = {r["lang"]: min(1.0, wanted / r["n"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    drawn = [(F.col("lang") == lang) & (F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20))) for lang, share in shares.items()]
+    words = F.regexp_replace(F.substring(f"`{text_col}`", 1, text_chars), f"{NO_LETTER}+", " ")
+    rows = labelled.select(F.col(f"`{lang_col}`").alias("lang"), words.alias("words")).where(F.col("lang").isNotNull() & F.col("words").rlike(LETTER))
+    rows = rows.withColumn("draw", F.xxhash64("words"))
+    different = rows.select("lang", "draw", F.length(F.regexp_replace("words", " ", "")).alias("size")).distinct()
+    sizes = {r["lang"]: r["size"] for r in different.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
     samples: dict[str, str] = {}
-    if drawn:
-        chosen = rows.where(_any(drawn)).orderBy("draw", "text").limit(4 * wanted * len(shares))
-        for row in chosen.collect():
+    if sizes:
+        # Hashes are spread evenly: below this limit lie some four times the characters needed.
+        limits = [(lang, min((1 << 63) - 1, (4 * sample_chars << 64) // size - (1 << 63))) for lang, size in sizes.items()]
+        limits = labelled.sparkSession.createDataFrame(limits, T.StructType([rows.schema["lang"], T.StructField("last", T.LongType())]))
+        chosen = rows.join(F.broadcast(limits), "lang").where("draw <= last").select("lang", "draw", "words").distinct()
+        for row in chosen.orderBy("draw", "words").collect():
             if len(samples.get(row["lang"], "")) < sample_chars:
-                samples[row["lang"]] = samples.get(row["lang"], "") + letters(row["text"])
+                samples[row["lang"]] = samples.get(row["lang"], "") + letters(row["words"])
     return Parser({lang: text[:sample_chars] for lang, text in samples.items() if text})
 
 
-def _any(conditions: list[Column]) -> Column:
-    found = conditions[0]
-    for other in conditions[1:]:
-        found = found | other
-    return found
-
-
 def identify(docs: DataFrame, parser: Parser, keep: list[str], text_col: str = "text") -> DataFrame:
     """One row (row, lang_pred, score) per document; ``row`` holds its columns ``keep``.
 
@@ -156,10 +156,9 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(f"`{id_col}`").cast("string")) % 3 == 1, F.lit(False))
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, lang, ...) whose text has a language at all, with all their columns."""
-    parser = learn(docs.where(~held_out("doc_id")))
-    return identify(docs, parser, docs.columns).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has any letters and so a language, be it a known one or not."""
+    return docs.where(F.col(f"`{text_col}`").rlike(LETTER))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from breachlake.llm import byte_bpe, decontaminate, language_id, simhash, suffix
 from breachlake.llm.staging import staged
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; texts without any letters go."""
-    return language_id.with_known_language(docs)
+def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose text has a language, known or not; only texts without any letters go."""
+    return language_id.with_letters(docs)
 
 
 def near_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_language),
+    ("language", in_a_language),
     ("near duplicates", near_copies_removed),
     ("repeated passages", repeats_removed),
     ("benchmark passages", benchmark_free),

@@ -129,6 +129,23 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify(labelled, language_id.learn(labelled.where("false")), ["text"]).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_language_gets_a_sample(spark):
+    rows = spark.range(3000).selectExpr("'aa' as lang", "concat('kalo mitu ', repeat('ka', cast(id % 3 as int))) as text")
+    few = spark.createDataFrame([("bb", "strend ungich"), ("cc", "12 !?"), (None, "x")], "lang string, text string")
+    parser = language_id.learn(rows.union(few), sample_chars=30, text_chars=15)
+    assert parser.languages == ["aa", "bb"]
+    for n in range(2):  # one text, many times
+        copies = spark.range(2000).selectExpr("'aa' as lang", f"'kalo {chr(97 + n)}' as text")
+        assert language_id.learn(copies, sample_chars=30, text_chars=15).languages == ["aa"]
+
+
+def test_texts_of_unknown_languages_stay(spark):
+    docs = documents(spark)  # none of them is labelled
+    kept = language_id.with_letters(docs)
+    assert kept.columns == docs.columns
+    assert as_rows(kept, "doc_id", "text") == sorted(((r.doc_id, r.text) for r in docs.collect() if language_id.letters(r.text)), key=str)
+
+
 def test_suffix_automaton_knows_all_substrings():
     rng = random.Random(4)
     text = "".join(rng.choices("abc", k=60))
