@@ -14,6 +14,7 @@ shuffled once.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -227,19 +228,41 @@ def _cut(chunk: Chunk, starts: np.ndarray) -> dict[str, list]:
     return out
 
 
+def _chunk_limits(named: DataFrame) -> list[int]:
+    """The last id of every chunk but the last one. Only a single document can make a chunk exceed CHUNK_BYTES."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, lasts, start = np.cumsum(batch["n"].to_numpy()), [], 0
+            while start < len(total):
+                before = total[start - 1] if start else 0
+                start = max(start + 1, int(np.searchsorted(total, before + CHUNK_BYTES // 16, side="right")))
+                lasts.append(start - 1)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(lasts, pa.int64())), pa.array(np.diff(total[lasts], prepend=0), pa.int64())], ["last", "n"])
+
+    sizes = named.where("doc_id is not null").groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("n"))
+    ranges = sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pieces, "last bigint, n bigint")
+    limits, held, before = [], 0, None
+    for last, n in sorted(map(tuple, ranges.collect())):
+        if before is not None and held + n > CHUNK_BYTES:
+            limits.append(before)
+            held = 0
+        held, before = held + n, last
+    return limits
+
+
 def _deal(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> tuple[DataFrame, DataFrame, int]:
     """Rows with their texts packed and a chunk each, the ids of whole copies, and the number of bits in sample keys."""
     named = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
                         F.struct(*[F.col(f"`{c}`") for c in keep] or [F.lit(0)]).alias("row"))
-    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks = size // CHUNK_BYTES + 1
-    limits = named.select(F.percentile_approx("doc_id", [i / n_chunks for i in range(1, n_chunks)] or [0.5], 100 * n_chunks).alias("ids")).first()["ids"] or []
-    limits = np.array(sorted(set(limits)), np.int64)[: n_chunks - 1]
+    limits = np.array(_chunk_limits(named), np.int64)
+    without_id = named.where("doc_id is null").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_ranges, n_others = len(limits) + 1, without_id // CHUNK_BYTES + 1
 
     @F.pandas_udf("int")
     def chunk_of(ids: pd.Series, texts: pd.Series) -> pd.Series:
         ranged = np.searchsorted(limits, ids.fillna(0).to_numpy(np.int64), side="left")
-        return pd.Series(np.where(ids.isna(), texts % (len(limits) + 1), ranged).astype(np.int32))
+        return pd.Series(np.where(ids.isna(), n_ranges + texts % n_others, ranged).astype(np.int32))
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
@@ -250,7 +273,7 @@ def _deal(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> tuple
     whole = named.where(F.octet_length("text") >= LENGTH).select("doc_id", F.crc32("text").alias("crc"), F.sha2("text", 256).alias("digest"))
     firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = whole.join(firsts, "digest").where("doc_id > first").select(chunk_of("doc_id", "crc").alias("chunk"), F.col("doc_id").alias("copy_id")).distinct()
-    return texts, copies, BUCKET_BITS + n_chunks.bit_length()
+    return texts, copies, BUCKET_BITS + n_ranges.bit_length()
 
 
 def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish, made: T.StructType) -> DataFrame:

@@ -96,6 +96,15 @@ def test_texts_are_cut_and_other_columns_kept(spark):
     assert all(r.kept == "k" and r.row == "r" for r in kept.values())
 
 
+def test_chunks_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 10_000)
+    sizes = {i: 3_000 if 500 <= i < 520 else 25_000 if i == 700 else 10 for i in range(1000)}
+    docs = spark.createDataFrame([(i, "x" * n) for i, n in sizes.items()], "doc_id bigint, text string").repartition(3)
+    texts, _, _ = suffix_dedup._deal(docs, "doc_id", "text", [])
+    chunks = texts.groupBy("chunk").agg({"n_bytes": "sum", "doc_id": "count"}).collect()
+    assert all(r["sum(n_bytes)"] <= 10_000 or r["count(doc_id)"] == 1 for r in chunks) and len(chunks) < 20
+
+
 def test_empty_tables(spark):
     none = documents(spark).where("false")
     assert simhash.near_duplicates(none).count() == 0
