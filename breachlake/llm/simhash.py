@@ -104,12 +104,12 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 
 def print_groups(printed: DataFrame, id_col: str) -> DataFrame:
-    """For each fingerprint of ``printed`` (row, print): the smallest id among all that it is linked to."""
+    """For each fingerprint of ``printed`` (row, print): its group ``root``, and the smallest id in the group."""
     firsts = staged(printed.groupBy("print").agg(F.min(f"row.`{id_col}`").alias("first")))
     roots = staged(components(near_links(firsts.select("print"))).withColumnRenamed("node", "print"))
     linked = firsts.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     ids = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    return linked.join(ids, "root").select("print", "component_id")
+    return linked.join(ids, "root").select("print", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,10 +125,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest in its group of near duplicates, with all their columns."""
-    groups = near_duplicates(docs, shingle, id_col, text_col)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["doc_id"]), "left_semi")
+    """One row of ``docs`` for each group of near duplicates, with all its columns: one with the smallest id.
+
+    Rows are told apart by a written key, so repeated rows of one id are near duplicates like any others. A row
+    without an id stays only if its group has no other.
+    """
+    keyed = staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key")))
+    texts = keyed.select("key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{text_col}`").alias("text"))
+    printed = staged(with_fingerprints(texts, ["key", "id"], shingle))
+    grouped = printed.join(print_groups(printed, "id").select("print", "root"), "print")
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("row.id").isNull().alias("no_id"), "row.id", "row.key")).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

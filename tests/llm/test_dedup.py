@@ -96,6 +96,13 @@ def test_texts_are_cut_and_other_columns_kept(spark):
     assert all(r.kept == "k" and r.row == "r" for r in kept.values())
 
 
+def test_one_row_stays_of_each_group(spark):
+    one, two, three = ("the river runs by a stone", "nobody walks on wet paper today", "over there stand forty two houses")
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (3, two + " " + three)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert as_rows(kept, "doc_id", "text") == sorted([(1, one), (None, two), (3, three), (3, two + " " + three)], key=str)
+
+
 def test_chunks_are_bounded_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 10_000)
     sizes = {i: 3_000 if 500 <= i < 520 else 25_000 if i == 700 else 10 for i in range(1000)}
