@@ -94,12 +94,15 @@ def different(keys: np.ndarray) -> np.ndarray:
 class Chunk:
     """The texts of a range of ids, one after the other, in the order of their ids."""
 
-    def __init__(self, rows: pa.Table, copies: np.ndarray):
+    def __init__(self, rows: pa.Table, copies: set[tuple[int, bytes]] = frozenset()):
         self.rows = rows.sort_by("doc_id")
         self.ids = self.rows["doc_id"].to_numpy(zero_copy_only=False)
         sizes = self.rows["n_bytes"].to_numpy()
         self.texts = [pa.decompress(t, n, "zstd", asbytes=True) if n else b"" for t, n in zip(self.rows["packed"].to_pylist(), sizes.tolist())]
-        self.copied = np.isin(self.ids, copies) & (sizes >= LENGTH)
+        copied_ids = np.array([i for i, _ in copies], np.int64)
+        self.copied = np.isin(self.ids, copied_ids) & (sizes >= LENGTH)
+        for i in np.flatnonzero(self.copied).tolist():  # another text under the same id is no copy
+            self.copied[i] = (int(self.ids[i]), hashlib.sha256(self.texts[i]).digest()) in copies
         #: Rows to compare; those without an id neither lose text nor cost others any.
         self.compared = np.flatnonzero(~self.copied & (sizes >= LENGTH) & ~pd.isna(self.ids))
         self.data = np.frombuffer(b"".join([self.texts[i] for i in self.compared]), np.uint8)
@@ -150,7 +153,7 @@ def _keys_table(chunk: int, keys: np.ndarray, shift: int) -> pa.Table:
 
 
 KEYS = "chunk int, bucket bigint, n int, keys binary"
-REPLY = "chunk int, kind int, bucket bigint, n int, bits binary, copy_id bigint"
+REPLY = "chunk int, kind int, bucket bigint, n int, bits binary, copy_id bigint, copy_digest binary"
 
 
 def _answer(kind: int):
@@ -171,7 +174,7 @@ def _answer(kind: int):
         n = len(rows)
         return pa.table({
             "chunk": rows["chunk"], "kind": pa.array([kind] * n, pa.int32()), "bucket": rows["bucket"], "n": rows["n"],
-            "bits": pa.array(bits, pa.binary()), "copy_id": pa.nulls(n, pa.int64())})
+            "bits": pa.array(bits, pa.binary()), "copy_id": pa.nulls(n, pa.int64()), "copy_digest": pa.nulls(n, pa.binary())})
 
     return answer
 
@@ -183,14 +186,15 @@ def _bits(replies: pa.Table, kind: int) -> np.ndarray:
 
 def _open(rows: pa.Table, replies: pa.Table, bits: int) -> tuple[Chunk, np.ndarray, np.ndarray]:
     """The chunk without copies; its samples that other chunks have, and those that two of its own documents have."""
-    whole = Chunk(rows, np.zeros(0, np.int64))
+    whole = Chunk(rows)
     places, keys = whole.samples(bits)
     ordered = Sorted(keys)
     shared = ordered.spread(_bits(replies, SAMPLES))
     twice = ordered.spread(np.diff(ordered.firsts, append=len(keys)) > 1)
-    copies = replies["copy_id"].drop_null().to_numpy()
-    chunk = Chunk(rows, copies) if len(copies) else whole
-    if len(copies):
+    named = replies.filter(pa.compute.is_valid(replies["copy_id"]))
+    copies = set(zip(named["copy_id"].to_pylist(), named["copy_digest"].to_pylist()))
+    chunk = Chunk(rows, copies) if copies else whole
+    if copies:
         kept = np.isin(whole.compared, chunk.compared)
         document = whole.document(places)
         moved = np.cumsum(np.where(kept, 0, whole.ends - whole.starts))
@@ -252,7 +256,7 @@ def _chunk_limits(named: DataFrame) -> list[int]:
 
 
 def _deal(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> tuple[DataFrame, DataFrame, int]:
-    """Rows with their texts packed and a chunk each, the ids of whole copies, and the number of bits in sample keys."""
+    """Rows with their texts packed and a chunk each, the ids and digests of whole copies, and the number of bits in sample keys."""
     named = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
                         F.struct(*[F.col(f"`{c}`") for c in keep] or [F.lit(0)]).alias("row"))
     limits = np.array(_chunk_limits(named), np.int64)
@@ -272,7 +276,7 @@ def _deal(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> tuple
     texts = named.select(chunk.alias("chunk"), "doc_id", F.octet_length("text").alias("n_bytes"), packed("text").alias("packed"), "row")
     whole = named.where(F.octet_length("text") >= LENGTH).select("doc_id", F.crc32("text").alias("crc"), F.sha2("text", 256).alias("digest"))
     firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = whole.join(firsts, "digest").where("doc_id > first").select(chunk_of("doc_id", "crc").alias("chunk"), F.col("doc_id").alias("copy_id")).distinct()
+    copies = whole.join(firsts, "digest").where("doc_id > first").select(chunk_of("doc_id", "crc").alias("chunk"), F.col("doc_id").alias("copy_id"), F.unhex("digest").alias("copy_digest")).distinct()
     return texts, copies, BUCKET_BITS + n_ranges.bit_length()
 
 
@@ -283,7 +287,7 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish
     by_chunk = texts.groupBy("chunk")
 
     def sample_keys(rows: pa.Table) -> pa.Table:
-        return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows, np.zeros(0, np.int64)).samples(bits)[1]), BUCKET_BITS)
+        return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows).samples(bits)[1]), BUCKET_BITS)
 
     def suffix_keys(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(rows):

@@ -103,6 +103,12 @@ def test_one_row_stays_of_each_group(spark):
     assert as_rows(kept, "doc_id", "text") == sorted([(1, one), (None, two), (3, three), (3, two + " " + three)], key=str)
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    shared, own = "".join(f"shared {i} " for i in range(20)), "".join(f"own text {i} " for i in range(20))
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own)], "doc_id bigint, text string")
+    assert as_rows(suffix_dedup.without_repeats(docs), "doc_id", "text") == [(1, shared), (2, own)]
+
+
 def test_chunks_are_bounded_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 10_000)
     sizes = {i: 3_000 if 500 <= i < 520 else 25_000 if i == 700 else 10 for i in range(1000)}
