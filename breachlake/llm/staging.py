@@ -4,13 +4,29 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.session import work_dir
 
+_MADE: set[str] = set()
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, which cuts its lineage."""
+
+def stage(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir``; the table read back, and its folder."""
     path = f"{work_dir(df.sparkSession)}/staged-{uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _MADE.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, which cuts its lineage."""
+    return stage(df)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a table that :func:`stage` wrote in this run and that nothing reads any more."""
+    if path in _MADE:
+        _MADE.remove(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
