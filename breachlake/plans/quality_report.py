@@ -44,58 +44,58 @@ def incident_rules(tables: Mapping[str, DataFrame]) -> list[q.Rule]:
     for name in inc.FEEDS:
         cols = source_columns(tables[name])
         rules += [
-            q.rule_not_null(name, inc.KEY, "pk_not_null", "incident_id is never null",
-                            "The business key must be filled on every row."),
-            q.rule_unique(name, [inc.KEY], "pk_unique", "incident_id is unique",
-                          "The business key must not repeat within the table."),
-            q.rule_no_duplicate_rows(name, list(cols), "full_row_duplicates", "no fully repeated rows",
-                                     "Flags rows repeated in every source column."),
-            q.rule_max_missing(name, cols, 0.5, "high_missing_columns", "at most 50% missing per column",
-                               "Flags columns with more than half of their values missing."),
+            q.rule_not_null(name, inc.KEY, "pk_not_null", "no rows with a null incident_id",
+                            "Counts rows without a key. Joins skip them; ask the sender for the missing ids."),
+            q.rule_unique(name, [inc.KEY], "pk_unique", "no rows beyond the first of each incident_id",
+                          "Counts surplus rows per key, null being one key. Silver keeps the first row in file order."),
+            q.rule_no_duplicate_rows(name, list(cols), "full_row_duplicates", "no surplus copies of a row",
+                                     "Counts copies that agree in all source columns, nulls included. Look for a file sent twice."),
+            q.rule_max_missing(name, cols, 0.5, "high_missing_columns", "no columns that are mostly empty",
+                               "Counts columns, not rows: those with more nulls and NaNs than values. Statistics on them are weak."),
         ]
         for c in inc.DATE_COLUMNS[name]:
             rules.append(
-                q.rule_parseable(name, c, parse_timestamp, f"date_parse_{c}", f"{c} fully parseable",
-                                 f"Every value of {c} must be a valid ISO date or timestamp.")
+                q.rule_parseable(name, c, parse_timestamp, f"date_parse_{c}", f"no unreadable text in {c}",
+                                 f"Counts filled values of {c} from which no date can be read. Silver turns them into null.")
             )
     d = {c: parse_timestamp(F.col(c)) for c in ("incident_date", "discovery_date", "disclosure_date")}
     rules += [
-        q.rule_pattern(inc.INCIDENTS, "country_hq", "[A-Z]{2}", "country_hq_iso2", "country_hq matches [A-Z]{2}",
-                       "Headquarters country must be an upper-case ISO-2 code."),
+        q.rule_pattern(inc.INCIDENTS, "country_hq", "[A-Z]{2}", "country_hq_iso2", "two capital letters, nothing else",
+                       "Counts countries spelled in another way, nulls too. Map them before grouping by country."),
         q.rule_domain(inc.INCIDENTS, "attack_vector_primary", inc.ATTACK_VECTORS, False, "attack_vector_domain",
-                      "attack_vector_primary in the known domain",
-                      "The primary vector must be one of the expected categories."),
+                      "only listed attack vectors",
+                      "Counts rows whose vector is null or not listed as spelled. Silver mends case and blanks; new kinds of attack need a list entry."),
         q.rule_domain(inc.INCIDENTS, "attribution_confidence", inc.ATTRIBUTION_CONFIDENCE, True,
-                      "attribution_confidence_domain", "attribution_confidence in the known domain",
-                      "Attribution confidence must be one of the expected levels.", severity=q.WARNING),
+                      "attribution_confidence_domain", "only listed confidence levels, or null",
+                      "Counts rows with an unlisted level. Nulls pass, as many incidents are never attributed.", severity=q.WARNING),
         q.rule_ordered(inc.INCIDENTS, d["incident_date"], d["discovery_date"], "discovery_after_incident",
-                       "discovery_date >= incident_date", "Discovery cannot happen before the incident."),
+                       "no incident found before it began", "Counts rows where both dates are readable and in the wrong order. Delays computed from them are negative."),
         q.rule_ordered(inc.INCIDENTS, d["discovery_date"], d["disclosure_date"], "disclosure_after_discovery",
-                       "disclosure_date >= discovery_date", "Disclosure cannot happen before discovery."),
-        q.rule_range(inc.INCIDENTS, ["quality_score"], 0, 100, "quality_score_range", "0 <= quality_score <= 100",
-                     "The curation score must lie in the closed range [0, 100]."),
-        q.rule_non_negative(inc.INCIDENTS, INCIDENT_AMOUNTS, "non_negative_numeric", "numeric fields not negative",
-                            "Revenue, staff, downtime and compromised records cannot be negative."),
-        q.rule_non_negative(inc.FINANCIAL, FINANCIAL_AMOUNTS, "non_negative_numeric", "financial fields not negative",
-                            "Monetary amounts cannot be negative."),
+                       "no incident published before it was found", "Counts rows where both dates are readable and in the wrong order. Check which of the two was mistyped."),
+        q.rule_range(inc.INCIDENTS, ["quality_score"], 0, 100, "quality_score_range", "scores from 0 to 100",
+                     "Counts scores off the curators' scale; missing ones pass. Do not filter by score until they are mended."),
+        q.rule_non_negative(inc.INCIDENTS, INCIDENT_AMOUNTS, "non_negative_numeric", "no cells below zero",
+                            "Counts cells of revenue, staff, records and downtime, so one row can count several times. Often a sign was mistyped."),
+        q.rule_non_negative(inc.FINANCIAL, FINANCIAL_AMOUNTS, "non_negative_numeric", "no amounts below zero",
+                            "Counts cells over all money columns, so one row can count several times. Refunds booked as losses look like this."),
         q.rule_ordered(inc.FINANCIAL, F.col("insurance_payout_usd"), F.col("total_loss_usd"), "insurance_lte_total",
-                       "insurance_payout_usd <= total_loss_usd", "The insurance payout should not exceed the total loss."),
+                       "no payout above the whole loss", "Counts rows with both amounts where the insurer paid more than was lost. The loss may have been revised since."),
         q.rule_within_bounds(inc.FINANCIAL, "total_loss_usd", "total_loss_lower_bound", "total_loss_upper_bound",
-                             "total_inside_bounds", "total_loss_usd between its lower and upper bound",
-                             "The total loss must fall inside its stated interval."),
+                             "total_inside_bounds", "no loss outside its own estimate",
+                             "Counts rows with a total and both estimates where it lies outside them. Rows that lack one of the three pass."),
         q.rule_foreign_key(inc.FINANCIAL, inc.KEY, inc.INCIDENTS, inc.KEY, "fk_incident_exists",
-                           "incident_id present in incidents_master",
-                           "Every financial row must reference an existing incident."),
+                           "no losses without an incident",
+                           "Counts rows whose key no incident has. The master lacks them, but their incident may still arrive."),
         q.rule_non_negative(inc.MARKET, MARKET_PRICES, "non_negative_prices",
-                            "prices, market cap and volatilities not negative",
-                            "Basic market fields cannot be negative."),
-        q.rule_range(inc.MARKET, ["p_value_1d", "p_value_30d"], 0, 1, "p_values_between_0_1", "0 <= p_value <= 1",
-                     "P-values must lie in [0, 1]."),
+                            "no quotes below zero",
+                            "Counts cells over prices, market value and volatility. Returns based on such prices are meaningless."),
+        q.rule_range(inc.MARKET, ["p_value_1d", "p_value_30d"], 0, 1, "p_values_between_0_1", "probabilities from 0 to 1",
+                     "Counts cells of both tests that are no probability; missing ones pass. Leave them out when counting significant results."),
         q.rule_non_negative(inc.MARKET, ["volume_ratio_disclosure"], "volume_ratio_non_negative",
-                            "volume_ratio_disclosure >= 0", "The disclosure-day volume ratio cannot be negative."),
+                            "no ratio below zero", "Counts rows whose traded volume is a negative multiple of the usual one, which no real trading gives."),
         q.rule_foreign_key(inc.MARKET, inc.KEY, inc.INCIDENTS, inc.KEY, "fk_incident_exists",
-                           "incident_id present in incidents_master",
-                           "Every market row must reference an existing incident."),
+                           "no price reactions without an incident",
+                           "Counts rows whose key no incident has. The master lacks them, but their incident may still arrive."),
     ]
     return rules
 
