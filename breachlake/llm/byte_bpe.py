@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.llm.merges import MergeTable
-from breachlake.llm.tasks import map_texts, per_document
+from breachlake.llm.tasks import map_texts, per_document, remembered
 
 #: The published split pattern of this tokenizer family.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Spaces beside other white space belong to one run, which must not be cut at each space.
 SPACE_RUN = re.compile(r"\s\s")
-#: Words that one worker remembers before it starts afresh.
+#: Entries that a memory holds before it starts afresh.
 REMEMBERED = 400_000
+#: Bytes of words and ids that a bounded memory holds, and what Python needs besides for each entry.
+HELD_BYTES, ENTRY_BYTES = 40 << 20, 180
 
 
 class Codec:
@@ -38,8 +40,8 @@ class Codec:
         self.table = MergeTable(tokenizer_json)
         self.bytes_of = self.table.token_bytes()
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")") if self.table.special else None
-        self.words = Memory(self._word)
-        self.after_space = Memory(lambda piece: self._split(" " + piece))
+        self.words = BoundedMemory(self._word)
+        self.after_space = BoundedMemory(lambda piece: self._split(" " + piece))
 
     def _word(self, word: str) -> bytes:
         ids = self.table.byte_ids
@@ -58,8 +60,6 @@ class Codec:
     def _plain(self, text: str) -> bytes:
         if not text:
             return b""
-        self.words.trim()
-        self.after_space.trim()
         if SPACE_RUN.search(text):
             return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
         first, *rest = text.split(" ")
@@ -86,16 +86,24 @@ class Memory(dict):
             self.clear()
 
 
-_codecs: dict[int, Codec] = {}
+class BoundedMemory(Memory):
+    """Remembers ids of words, and starts afresh as soon as they take more than HELD_BYTES."""
+
+    held = 0
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        self.held += len(key) + len(value) + ENTRY_BYTES
+        if self.held > HELD_BYTES:
+            self.clear()
+            self.held = len(key) + len(value) + ENTRY_BYTES
+        self[key] = value
+        return value
 
 
 def codec(tokenizer_json: str) -> Codec:
-    """The codec of this worker; it outlives a task, and with it the remembered words."""
-    key = hash(tokenizer_json)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(tokenizer_json)
-    return _codecs[key]
+    """The codec of this worker; it outlives a task, and with it the remembered words, until another operator begins."""
+    return remembered(("codec", hash(tokenizer_json)), lambda: Codec(tokenizer_json))
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:

@@ -6,19 +6,19 @@ the longest phrases that the automaton knows; the better the language fits, the
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachlake.llm.tasks import map_texts
 
-#: Whatever is no letter separates words.
-NO_LETTERS = re.compile(r"[\W\d_]+")
-#: The same letters in Spark's regular expressions.
-LETTER, NO_LETTER = r"[\p{L}\p{Nl}\p{No}]", r"[^\p{L}\p{Nl}\p{No}]"
+#: Words are made of letters and their marks, such as vowel signs; whatever else there is separates them.
+LETTER, NO_LETTER = r"\p{L}", r"[^\p{L}\p{M}]"
+HAS_LETTER, NO_LETTERS = regex.compile(LETTER), regex.compile(f"{NO_LETTER}+")
+#: Places tried at once for the transitions of a state.
+TRIED = 512
 #: Characters parsed from one start. Longer texts are parsed in pieces of this length, side by side.
 PIECE = 1000
 GUESS = "lang_pred string, score double"
@@ -27,12 +27,13 @@ UNKNOWN = "und"
 
 def letters(text: str | None) -> str:
     """The words of a text in lower case, each followed by one space."""
-    words = NO_LETTERS.sub(" ", (text or "").lower()).strip()
-    return words and f" {words} "
+    if not text or not HAS_LETTER.search(text):
+        return ""
+    return f" {NO_LETTERS.sub(' ', text.lower()).strip()} "
 
 
-def suffix_automaton(text: np.ndarray, n_letters: int) -> np.ndarray:
-    """Transitions [state, letter] of the automaton that accepts every substring of ``text``; 0 is none, 1 the start."""
+def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """Transitions of each state of the automaton that accepts every substring of ``text``; 0 is no state, 1 the start."""
     steps: list[dict[int, int]] = [{}, {}]
     link, length, last = [0, 0], [0, 0], 1
     for letter in text.tolist():
@@ -57,10 +58,52 @@ def suffix_automaton(text: np.ndarray, n_letters: int) -> np.ndarray:
                     steps[at][letter] = twin
                     at = link[at]
         last = new
-    table = np.zeros((len(steps), n_letters), np.int32)
-    for state, own in enumerate(steps):
-        table[state, list(own)] = list(own.values())
-    return table
+    return steps
+
+
+class Transitions:
+    """The transitions of an automaton in one row of cells, in which those of all states are interleaved.
+
+    State s finds its step by letter c in the cell base[s] + c, if that cell names s as its owner. So memory grows with the
+    number of transitions, however many letters the alphabet has.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], n_letters: int):
+        cells = n_letters + sum(map(len, steps))
+        self.base = np.zeros(len(steps), np.int32)
+        free = np.ones(2 * cells + n_letters + TRIED, bool)
+        free[:n_letters] = False  # so that no base is negative
+        many = sorted((s for s, own in enumerate(steps) if len(own) > 1), key=lambda s: -len(steps[s]))
+        lowest = n_letters
+        for state in many:
+            letters = np.fromiter(steps[state], np.int64, len(steps[state]))
+            lowest += int(free[lowest:].argmax())
+            start = lowest - int(letters.min())
+            while True:
+                if start + TRIED + n_letters > len(free):
+                    free = np.append(free, np.ones(len(free), bool))
+                fits = free[start + np.arange(TRIED) + letters[:, None]].all(axis=0)
+                if fits.any():
+                    break
+                start += TRIED
+            self.base[state] = start + int(fits.argmax())
+            free[self.base[state] + letters] = False
+        single = [(s, *next(iter(own.items()))) for s, own in enumerate(steps) if len(own) == 1]
+        places = np.flatnonzero(free)
+        places = np.append(places, len(free) + np.arange(max(0, len(single) - len(places))))
+        if single:
+            states, letters, _ = np.array(single).T
+            self.base[states] = places[: len(single)] - letters
+        size = int(self.base.max(initial=0)) + n_letters
+        self.owner, self.next = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        for state, own in enumerate(steps):
+            for letter, to in own.items():
+                self.owner[self.base[state] + letter], self.next[self.base[state] + letter] = state, to
+
+    def step(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The states that follow; 0 where there is none."""
+        cell = self.base[state] + letter
+        return np.where(self.owner[cell] == state, self.next[cell], 0)
 
 
 class Parser:
@@ -71,7 +114,7 @@ class Parser:
         alphabet = sorted(set("".join(samples.values())))
         self.code = np.zeros(0x110000, np.uint8 if len(alphabet) < 255 else np.uint16)
         self.code[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
-        self.tables = [suffix_automaton(self.encode(samples[lang]), len(alphabet) + 1) for lang in self.languages]
+        self.tables = [Transitions(suffix_automaton(self.encode(samples[lang])), len(alphabet) + 1) for lang in self.languages]
 
     def encode(self, text: str) -> np.ndarray:
         return self.code[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
@@ -89,14 +132,13 @@ class Parser:
         live = np.searchsorted(-sizes, -np.arange(len(grid)), side="left")
         out = np.zeros((len(texts), len(self.languages)))
         for language, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
             state, count = np.ones(len(pieces), np.int32), np.ones(len(pieces), np.int32)
             for row, n in zip(grid, live):
                 letter = row[:n]
-                at = flat[state[:n] * width + letter]
+                at = table.step(state[:n], letter)
                 ended = np.flatnonzero(at == 0)
                 count[ended] += 1
-                at[ended] = np.maximum(flat[width + letter[ended]], 1)
+                at[ended] = np.maximum(table.step(np.ones(len(ended), np.int32), letter[ended]), 1)
                 state[:n] = at
             out[:, language] = np.bincount(owner, count, len(texts))
         return out
@@ -140,7 +182,8 @@ def learn(labelled: DataFrame, sample_chars: int = 40_000, text_chars: int = 600
 def identify(docs: DataFrame, parser: Parser, keep: list[str], text_col: str = "text") -> DataFrame:
     """One row (row, lang_pred, score) per document; ``row`` holds its columns ``keep``.
 
-    Null texts and texts without letters are ``und`` with score 0.
+    Null texts and texts without letters are ``und`` with score 0. Between languages that fit equally well, the first
+    by name is taken. Long texts are read whole, in pieces, and repeated rows stay repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parser)
 
@@ -156,9 +199,15 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(f"`{id_col}`").cast("string")) % 3 == 1, F.lit(False))
 
 
-def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has any letters and so a language, be it a known one or not."""
-    return docs.where(F.col(f"`{text_col}`").rlike(LETTER))
+def with_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all their columns; texts without any letters go.
+
+    Rows without a language get the one that their text fits best, learned from the rows that have one. It stays null
+    if there are none to learn from.
+    """
+    guessed = identify(docs, learn(docs, text_col=text_col, lang_col=lang_col), docs.columns, text_col)
+    known = F.coalesce(F.col(f"row.`{lang_col}`"), F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")))
+    return guessed.where(F.col(f"row.`{text_col}`").rlike(LETTER)).select(*[known.alias(c) if c == lang_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breachlake.llm.tasks import bound_batches
+from breachlake.llm.tasks import bound_batches, release
 
 LENGTH = 50
 #: A perfect difference set: every difference modulo 21 occurs between two of its members.
@@ -287,15 +287,18 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, keep: list[str], finish
     by_chunk = texts.groupBy("chunk")
 
     def sample_keys(rows: pa.Table) -> pa.Table:
+        release()
         return _keys_table(rows["chunk"][0].as_py(), different(Chunk(rows).samples(bits)[1]), BUCKET_BITS)
 
     def suffix_keys(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        release()
         if not len(rows):
             return _keys_table(0, np.zeros(0, np.uint64), 0)
         chunk, elsewhere, _ = _open(rows, replies, bits)
         return _keys_table(rows["chunk"][0].as_py(), different(chunk.hashes(chunk.near(elsewhere), LENGTH)), 64 + BUCKET_BITS - bits)
 
     def result(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        release()
         chunk, elsewhere, within = _open(rows, replies, bits)
         return finish(chunk.rows, _cut(chunk, repeated_starts(chunk, elsewhere, within, _bits(replies, SUFFIXES))))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,27 @@ from pyspark.sql import types as T
 BATCH_BYTES = 8 << 20
 
 
+_kept: dict[Hashable, object] = {}
+
+
+def remembered(key: Hashable, make: Callable[[], object]) -> object:
+    """What this worker last made under ``key``. It keeps one such object at a time; another key replaces it."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release(forget: bool = True) -> None:
+    """Give freed memory back to the system, since workers outlive their tasks; ``forget`` drops what is remembered too."""
+    if forget:
+        _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library alone has it
+    if trim:
+        trim(0)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Limit Arrow batches by bytes as well as by rows, so that long texts don't pile up in a worker."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -35,6 +57,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], work: Callable[[l
             if batch.num_rows:
                 out = work(batch["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["row"], *(out[n] if isinstance(out[n], pa.Array) else pa.array(out[n]) for n in fields.names)], ["row", *fields.names])
+        release(forget=False)
 
     return packed.mapInArrow(run, T.StructType([packed.schema["row"], *fields]))
 

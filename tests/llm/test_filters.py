@@ -141,9 +141,29 @@ def test_every_language_gets_a_sample(spark):
 
 def test_texts_of_unknown_languages_stay(spark):
     docs = documents(spark)  # none of them is labelled
-    kept = language_id.with_letters(docs)
+    kept = language_id.with_languages(docs)
     assert kept.columns == docs.columns
-    assert as_rows(kept, "doc_id", "text") == sorted(((r.doc_id, r.text) for r in docs.collect() if language_id.letters(r.text)), key=str)
+    assert as_rows(kept, "doc_id", "text", "lang") == sorted(((r.doc_id, r.text, None) for r in docs.collect() if language_id.letters(r.text)), key=str)
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [("kalo mitu kalo", "aa"), ("strend ungich", "bb"), ("mitu kalo", None), ("ungich", None), ("kalo", "bb"), ("12", "aa"), (None, "aa")]
+    kept = language_id.with_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert as_rows(kept, "text", "lang") == sorted([*rows[:2], ("mitu kalo", "aa"), ("ungich", "bb"), ("kalo", "bb")], key=str)
+
+
+def test_letters_and_marks():
+    assert [language_id.letters(t) for t in ("½ ² ③ ٣", "\u0301", None, "")] == [""] * 4
+    assert language_id.letters("हिन्दी, में!") == " हिन्दी में "
+
+
+def test_large_alphabets_take_little_memory():
+    rng = random.Random(8)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    samples = {f"l{n}": " ".join("".join(rng.choices(letters[n * 100 :], k=4)) for _ in range(2000)) for n in range(20)}  # invented languages
+    parser = language_id.Parser(samples)
+    assert sum(t.base.nbytes + t.owner.nbytes + t.next.nbytes for t in parser.tables) < 20 << 20
+    assert parser.guess([s[5000:5200] for s in samples.values()])["lang_pred"] == list(samples)
 
 
 def test_suffix_automaton_knows_all_substrings():
