@@ -14,8 +14,8 @@ from breachlake.llm.staging import staged
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language, known or not; only texts without any letters go."""
-    return language_id.with_letters(docs)
+    """Documents whose text has a language; where none is given, the identified one is filled in."""
+    return language_id.with_languages(docs)
 
 
 def near_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
