@@ -13,8 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake.session import input_bytes, path_exists, size_shuffles, use_utc, work_dir
-from breachlake.sources.layers import layer_path, read_layer, write_layer
+from breachlake.session import input_bytes, path_exists, replace_mode, size_shuffles, use_utc, work_dir
 
 
 class Lake:
@@ -33,23 +32,37 @@ class Lake:
         return self.spark.read.parquet(f"{self.raw_root}/{name}.parquet")
 
     def path(self, layer: str, name: str) -> str:
-        return layer_path(self.root, layer, name)
+        return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
 
+    def save(self, layer: str, name: str, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill the folder of ``layer/name``, overwriting what is there, and return the folder."""
+        path = self.path(layer, name)
+        replace_mode(self.spark, path)
+        write(path)
+        return path
+
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Overwrite ``layer/name`` with ``df`` and return the table read back."""
-        return write_layer(df, self.root, layer, name)
+        return self.spark.read.parquet(self.save(layer, name, df.write.mode("overwrite").parquet))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return read_layer(self.spark, self.root, layer, name)
+        return self.spark.read.parquet(self.path(layer, name))
+
+    def product(self, layer: str, name: str, write: Callable[[str], object], rebuild: bool = False) -> str:
+        """The folder of ``layer/name``, filled by ``write`` unless it is up to date."""
+        if rebuild or not self.exists(layer, name):
+            self.save(layer, name, write)
+        return self.path(layer, name)
+
+    def look_at(self, source: str, content: DataFrame | None = None) -> None:
+        """Take note of something outside the lake that a table is made from. Within one session nothing depends on it."""
 
     def table(self, layer: str, name: str, build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
         """Read ``layer/name`` when this session already wrote it, else build and write it."""
-        if not rebuild and self.exists(layer, name):
-            return self.read(layer, name)
-        return self.write(build(), layer, name)
+        return self.spark.read.parquet(self.product(layer, name, lambda path: build().write.mode("overwrite").parquet(path), rebuild))
 
 
 _LAKES: dict[tuple[str, str], Lake] = {}

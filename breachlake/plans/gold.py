@@ -8,6 +8,7 @@ preparation is fitted on training rows and stored with the models.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from breachlake.operators import models as mx
 from breachlake.plans import incidents as inc
 from breachlake.plans.catalog import Lake, lake_for
 from breachlake.plans.silver import silver_master_ml
-from breachlake.session import replace_mode
 from breachlake.sources.reports import write_report
 
 GOLD = "gold"
@@ -61,31 +61,21 @@ def split_table(lake: Lake, rebuild: bool = False) -> DataFrame:
     )
 
 
-def _state_path(lake: Lake, name: str) -> str:
-    return lake.path(GOLD, f"{name}_state")
+def _state(lake: Lake, name: str, fit: Callable[[DataFrame], dict], rebuild: bool) -> dict:
+    """The preparation state that ``fit`` finds on the training rows, kept as JSON."""
 
+    def write(path: str) -> None:
+        state = fit(split_table(lake).where(F.col("split") == "train"))
+        lake.spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").text(path)
 
-def _save_state(lake: Lake, name: str, state: dict) -> None:
-    lake.spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
-        replace_mode(lake.spark, _state_path(lake, name))
-    ).text(_state_path(lake, name))
-
-
-def _load_state(lake: Lake, name: str) -> dict:
-    return json.loads(lake.spark.read.text(_state_path(lake, name)).first()[0])
+    return json.loads(lake.spark.read.text(lake.product(GOLD, f"{name}_state", write, rebuild)).first()[0])
 
 
 def fitted_states(lake: Lake, rebuild: bool = False) -> tuple[dict, dict]:
     """Gold and baseline preparation states fitted on the training rows."""
-    if not rebuild and lake.exists(GOLD, "gold_state") and lake.exists(GOLD, "baseline_state"):
-        return _load_state(lake, "gold"), _load_state(lake, "baseline")
-    split = split_table(lake, rebuild)
-    train = split.where(F.col("split") == "train")
-    gold = fx.fit_gold(train, gold_spec())
-    baseline = baseline_state(train)
-    _save_state(lake, "gold", gold)
-    _save_state(lake, "baseline", baseline)
-    return gold, baseline
+    if rebuild:
+        split_table(lake, rebuild)
+    return _state(lake, "gold", lambda train: fx.fit_gold(train, gold_spec()), rebuild), _state(lake, "baseline", baseline_state, rebuild)
 
 
 def baseline_state(train: DataFrame) -> dict:
@@ -99,22 +89,23 @@ def baseline_state(train: DataFrame) -> dict:
 
 def feature_tables(lake: Lake, rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
     """Gold and baseline feature rows of both splits: ``incident_id, split, features..., label``."""
-    gold, baseline = fitted_states(lake, rebuild)
-    split = split_table(lake)
+    if rebuild:
+        fitted_states(lake, rebuild)
 
-    def build(state: dict) -> DataFrame:
-        return fx.transform_gold(split, state, keep=[inc.KEY, "split"])
+    def build(which: int) -> DataFrame:
+        return fx.transform_gold(split_table(lake), fitted_states(lake)[which], keep=[inc.KEY, "split"])
 
-    g = lake.table(GOLD, "gold_features", lambda: build(gold), rebuild)
-    b = lake.table(GOLD, "baseline_features", lambda: build(baseline), rebuild)
+    g = lake.table(GOLD, "gold_features", lambda: build(0), rebuild)
+    b = lake.table(GOLD, "baseline_features", lambda: build(1), rebuild)
     return g, b
 
 
 def build_gold(lake: Lake, rebuild: bool = True) -> DataFrame:
-    g, _ = feature_tables(lake, rebuild)
+    """The Gold feature rows of both splits, also written as one table each."""
+    features = feature_tables(lake, rebuild)[0]
     for part in ("train", "test"):
-        lake.write(g.where(F.col("split") == part).drop("split"), GOLD, f"gold_{part}")
-    return g
+        lake.table(GOLD, f"gold_{part}", lambda part=part: lake.read(GOLD, "gold_features").where(F.col("split") == part).drop("split"), rebuild)
+    return features
 
 
 # ----------------------------------------------------------------------------- models
@@ -126,8 +117,10 @@ def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
     """Train the three trees on train rows, score test rows, pick the best Gold model by F1
     (ties: first configuration), save every model with its preparation, write metrics.
     ``rebuild`` retrains the trees; the split and fitted preparation are reused if present."""
-    if not rebuild and lake.exists(GOLD, "model_metrics"):
-        return lake.read(GOLD, "model_metrics")
+    return lake.table(GOLD, "model_metrics", lambda: _train_and_score(lake), rebuild)
+
+
+def _train_and_score(lake: Lake) -> DataFrame:
     # The split and the fitted preparation are Gold inputs: reused when already built.
     gold, baseline = fitted_states(lake)
     split = split_table(lake)
@@ -140,8 +133,7 @@ def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
         state["split"] = {"label": inc.LABEL, "key": inc.KEY, "test_share": inc.TEST_SHARE, "seed": inc.SPLIT_SEED}
         state["feature_names"] = fx.gold_feature_names(state)
         model = mx.train_tree(train, state, impurity, depth, leaf, seed=inc.SPLIT_SEED, keep=[inc.KEY])
-        replace_mode(lake.spark, _model_path(lake, name))
-        model.write().overwrite().save(_model_path(lake, name))
+        lake.save("models", name, model.write().overwrite().save)
         scored = mx.predict(model, test)
         metrics = mx.classification_metrics(scored, inc.LABEL, "prediction")
         rows.append(
@@ -164,9 +156,8 @@ def compare_models(lake: Lake, rebuild: bool = False) -> DataFrame:
         "model", "layer", "impurity", F.col("max_depth").cast("int"), F.col("min_leaf").cast("int"),
         "accuracy", "precision", "recall", "f1", F.col("_best").isNotNull().alias("is_best"), "_order",
     )
-    out = lake.write(out.orderBy("_order").drop("_order"), GOLD, "model_metrics")
-    write_report(out, lake.path("reports", "model_metrics"), ["layer", "model"])
-    return out
+    lake.save("reports", "model_metrics", lambda path: write_report(out.drop("_order"), path, ["layer", "model"]))
+    return out.orderBy("_order").drop("_order")
 
 
 def best_model_name(lake: Lake) -> str:
@@ -238,7 +229,10 @@ def tree_structure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_incidents_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every ML row with the saved best Gold model, reloaded from storage."""
-    lake = lake_for(spark, source_dir)
+    return score_incidents(lake_for(spark, source_dir))
+
+
+def score_incidents(lake: Lake) -> DataFrame:
     model = PipelineModel.load(_model_path(lake, best_model_name(lake)))
     rows = gold_inputs(silver_master_ml(lake))
     return mx.predict(model, rows).select(inc.KEY, "prediction", "probability")
