@@ -13,7 +13,7 @@ from breachlake.operators import broadcasting
 from breachlake.operators.stats import crosstab, group_histogram
 from breachlake.plans import incidents as inc
 from breachlake.plans.bronze import audited_rows, plain_name
-from breachlake.sources.csv import read_csv
+from breachlake.sources.csv import file_headers, header_differences, read_csv
 from breachlake.sources.footprint import layer_footprint
 from breachlake.streaming.bronze_ingest import read_bronze, start_bronze_ingest
 from breachlake.streaming.sinks import read_all_batches, write_batch_once
@@ -30,14 +30,28 @@ def test_every_mix_of_date_time_and_zone(spark):
     assert bad.where(parse_timestamp(F.col("text")).isNotNull()).count() == 0
 
 
-def test_moved_columns_are_refused(spark, tmp_path):
-    (tmp_path / "drop 1.csv").write_text("Id,Total Loss\n1,2\n")
-    schema = T.StructType().add("id", "string").add("total_loss", "double")
-    row = read_csv(spark, f"{tmp_path}/*.csv", schema).select("id", "total_loss", plain_name(F.col("_file_name"))).first()
-    assert tuple(row) == ("1", 2.0, "drop 1.csv")
-    (tmp_path / "drop 2.csv").write_text("Total Loss,Id\n1,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv(spark, f"{tmp_path}/*.csv", schema).collect()
+def test_columns_match_by_clean_name(spark, tmp_path):
+    schema = T.StructType().add("id", "string").add("total_loss", "double").add("notes", "string")
+    drops = {
+        "drop 1.csv": "Id,Total Loss,notes\n1,2,a\n", "drop 2.csv": 'total_loss,Notes,"ID"\r\n3, b ,2\r\n', "drop 3.csv": "\ufeffid,notes,Região\n3,NA,x\n4,c,x\n",
+        "drop 4.csv": "ID , Total-Loss,notes\n", "drop 5.csv": "",
+    }
+    for name, text in drops.items():
+        (tmp_path / name).write_bytes(text.encode())
+    path = f"{tmp_path}/*.csv"
+    rows = read_csv(spark, path, schema).select(plain_name(F.col("_file_name")), *schema.names).collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("drop 1.csv", "1", 2.0, "a"), ("drop 2.csv", "2", 3.0, " b "), ("drop 3.csv", "3", None, None), ("drop 3.csv", "4", None, "c")]
+    found = {r.path[-5]: (r.missing, r.unknown) for r in header_differences(file_headers(spark, path), schema).collect()}
+    assert found == {"1": ([], []), "2": ([], []), "3": (["total_loss"], ["regio"]), "4": ([], [])}
+
+
+def test_unusable_headers_are_refused(spark, tmp_path):
+    schema = T.StructType().add("id", "string")
+    for header, said in (("id,ID\n1,2\n", "both clean"), ("x,y\n1,2\n", "none of the declared")):
+        (tmp_path / "drop.csv").write_text(header)
+        with pytest.raises(ValueError, match=said):
+            read_csv(spark, f"{tmp_path}/*.csv", schema)
 
 
 def _land(folder, name, columns, ids):
