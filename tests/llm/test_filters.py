@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 from breachlake.llm import decontaminate, html_text, language_id, line_quality, url_filter
@@ -117,6 +118,35 @@ def test_short_blocks_of_a_story_stay():
     assert html_text.main_text(f"<body><div>{sections}</div></body>") == "\n".join([*paragraphs, *items, *paragraphs])
 
 
+def test_comments_go_and_titles_stay():
+    prose = ("Here is running text, with commas, and it goes on; quite long. " * 5).strip()
+    story, want = f"<p>{prose}</p><p>{prose}</p>", f"{prose}\n{prose}"
+    said = "".join(f"<article class='c'><p>I read this, and I liked it. {i}</p></article>" for i in range(3))  # made-up comments
+    for page in (
+        f'<article>{story}<div id="comments">{said}</div></article>', f'<article>{story}</article><div id="comments">{said * 30}</div>', f'<div>{story}</div><section class="comments">{said}</section>',
+        f'<main>{story}<article class="comment"><p>So true.</p></article></main>',
+    ):
+        assert html_text.main_text(f"<body>{page}</body>") == want
+    titled = f'<header class="entry-header"><h1>A title</h1><p>By someone</p></header>{story}'
+    assert html_text.main_text(f"<body><header>Site</header><article>{titled}</article></body>") == f"A title\nBy someone\n{want}"
+    assert html_text.main_text(f'<body><div class="site-header">Site</div><div><div class="post-header"><h1>A title</h1></div>{story}</div></body>') == f"A title\n{want}"
+
+
+def test_deep_nesting_takes_linear_time():
+    started = time.process_time()
+    page = "<div>" * 60_000 + "Some text, here. " + "<div>x</b></span>" * 40_000  # about 1 MB, never closed
+    assert html_text.main_text(page).startswith("Some text, here.")
+    assert time.process_time() - started < 10
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", "<p>One, two.</p>", "t"), (1, "u", "<p>One, two.</p>", "t"), (None, None, None, "t"), (2, "v", "", "t")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    found = html_text.extract_main_text(pages)
+    assert as_rows(found, "page_id", "url", "text", "n_chars") == sorted([(1, "u", "One, two.", 9)] * 2 + [(None, None, "", 0), (2, "v", "", 0)], key=str)
+    assert html_text.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "end", "ung", "ich"], "cc": ["é", "eau", "ou", "ç"]}  # three invented languages
