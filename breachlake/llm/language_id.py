@@ -86,6 +86,7 @@ class Transitions:
                 if fits.any():
                     break
                 start += TRIED
+                lowest += TRIED  # what stays free there is left to states with a single letter
             self.base[state] = start + int(fits.argmax())
             free[self.base[state] + letters] = False
         single = [(s, *next(iter(own.items()))) for s, own in enumerate(steps) if len(own) == 1]
