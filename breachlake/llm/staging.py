@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlake.session import work_dir
 
 _MADE: set[str] = set()
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def recorded(paths: list[str]) -> Iterator[None]:
+    """Add the folders of all tables staged meanwhile to ``paths``."""
+    _RECORDS.append(paths)
+    try:
+        yield
+    finally:
+        _RECORDS.pop()
 
 
 def stage(df: DataFrame) -> tuple[DataFrame, str]:
@@ -16,6 +29,8 @@ def stage(df: DataFrame) -> tuple[DataFrame, str]:
     path = f"{work_dir(df.sparkSession)}/staged-{uuid4().hex}"
     df.write.parquet(path)
     _MADE.add(path)
+    for paths in _RECORDS:
+        paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
