@@ -329,6 +329,28 @@ def column_medians(df: DataFrame, columns: Sequence[str], in_memory_limit: int |
     return {c: found.get(c) for c in columns}
 
 
+def medians_of_counts(counts: DataFrame, columns: Sequence[str]) -> dict:
+    """Exact medians of ``column_name, value, n``, where each value stands for ``n`` rows; None without values.
+
+    Counts of a value are summed up first, so negative ones take rows away. The different values are sorted over
+    all tasks once, and the sums of whole partitions tell at which position each partition starts.
+    """
+    totals = counts.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.sum("n").alias("n")).where("n > 0")
+    ordered = work_table(totals.repartitionByRange("column_name", "value").withColumn("_part", F.spark_partition_id()), "counts")
+    by_column = Window.partitionBy("column_name")
+    starts = ordered.groupBy("column_name", "_part").agg(F.sum("n").alias("_c")).select(
+        "column_name", "_part", (F.sum("_c").over(by_column.orderBy("_part")) - F.col("_c")).alias("_start"), F.sum("_c").over(by_column).alias("_n"))
+    end = F.col("_start") + F.sum("n").over(Window.partitionBy("column_name", "_part").orderBy("value"))
+    placed = ordered.join(starts, ["column_name", "_part"]).withColumn("_end", end)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("n") <= rank), F.col("value")))
+
+    middles = placed.groupBy("column_name").agg(at(F.floor((F.col("_n") - 1) / 2)).alias("lo"), at(F.floor(F.col("_n") / 2)).alias("hi")).collect()
+    found = {r["column_name"]: r["lo"] if r["lo"] == r["hi"] else 0.5 * r["lo"] + 0.5 * r["hi"] for r in middles}
+    return {c: found.get(c) for c in columns}
+
+
 def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long format ``(column_name, value double)`` of numeric columns."""
     return df.select(

@@ -1,94 +1,195 @@
-"""Incremental Silver: merge newly landed drops into the Silver tables by incident_id,
-keeping the first version in file order, without re-reading or re-cleaning earlier drops.
-
-Per feed the lake keeps a *store*: cleaned, deduplicated rows that still carry their file
-and line. A merge cleans only the new rows, unions them with the store and keeps the first
-row per key again, so a late drop that sorts earlier still wins, exactly as in a full
-rebuild. Incidents also keep the raw values of the two median-filled columns, because their
-fill medians are taken over every raw row; fills, derived columns and the label are then
-recomputed from the stores. Each merge writes a new version folder (a table cannot be
-overwritten while it is being read).
+"""A lake whose feeds grow by merging newly landed drops, and shrink by taking faulty ones back out.
+
+Each merge adds one *part* to a feed: the rows of its drops, the first cleaned row of each incident among them, and how
+often each value of the median columns occurs. All of it follows from the part's own rows. So a merge never reads or
+cleans earlier rows again, the medians come from summed counts, and to withdraw a file only the parts that hold it are
+made anew. Between parts, only the keys are compared: an incident keeps its first row in file order, and the rows that
+lose to it are listed. Silver then equals a full rebuild from the rows that the lake holds.
+
+The list of a feed's parts is one product of the lake. It is replaced at once, so a merge that is cut off leaves no trace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.functions.flags import rounded_delta, safe_ratio, threshold_flag
-from breachlake.functions.numeric import is_missing
+from breachlake.functions.numeric import finite, is_missing
 from breachlake.operators.clean import coerce_booleans, fill_constants, keep_first, normalize_texts, parse_timestamps
-from breachlake.operators.ordering import column_medians
+from breachlake.operators.ordering import medians_of_counts, unpivot_values
 from breachlake.plans import incidents as inc
-from breachlake.plans.catalog import Lake
-from breachlake.plans.silver import derive_incident_columns, label_high_impact, prepare_incidents
-from breachlake.session import path_exists
+from breachlake.plans import silver
+from breachlake.plans.durable import SOURCE, DurableLake
+
+BRONZE = "bronze"
+ORDER = list(inc.FILE_ORDER)
+
+
+class DropLake(DurableLake):
+    """A lake in a fixed folder, whose Bronze feeds consist of parts."""
+
+    def parts(self, name: str) -> list[str]:
+        """Folders of the feed's parts, one for each merge."""
+        if self.newest(f"{BRONZE}/{name}") is None:
+            return []
+        return sorted(r[0] for r in self.spark.read.text(self.path(BRONZE, name)).collect())
+
+    def of_parts(self, name: str, table: str) -> DataFrame:
+        """One table of all parts of a feed: ``rows``, ``files``, ``firsts`` or ``values``."""
+        return self.spark.read.parquet(*[f"{part}/{table}" for part in self.parts(name)])
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return self.of_parts(name, "rows") if layer == BRONZE else super().read(layer, name)
+
+    def raw(self, name: str) -> DataFrame:
+        return self.read(BRONZE, name) if name in self.feeds else super().raw(name)
 
-LAYER = "incremental"
+    def set_parts(self, name: str, parts: list[str]) -> None:
+        def write(path: str) -> None:
+            self.note(f"{SOURCE}drops of {name}", "merged")
+            self.spark.createDataFrame([(p,) for p in parts], "part string").coalesce(1).write.text(path)
 
+        self.save(BRONZE, name, write)
 
+
+def open_drop_lake(spark: SparkSession, root: str, config_dir: str) -> DropLake:
+    """The lake in the folder ``root``, new or left by an earlier session; configuration tables come from ``config_dir``."""
+    return DropLake(spark, config_dir, root, inc.FEEDS)
+
+
+# ----------------------------------------------------------------------------- parts
 def _cleaned(name: str, raw: DataFrame) -> DataFrame:
     """Typed, normalised and constant-filled rows, before deduplication (file order kept)."""
     if name == inc.INCIDENTS:
-        return prepare_incidents(raw)
+        return silver.prepare_incidents(raw)
     df = parse_timestamps(raw, inc.DATE_COLUMNS[name])
     if name == inc.FINANCIAL:
         return fill_constants(normalize_texts(df, inc.FINANCIAL_TEXT_COLUMNS), inc.FINANCIAL_FILLS)
     return fill_constants(coerce_booleans(df, ["earnings_announcement_within_7d"]), inc.MARKET_FILLS)
 
 
-def _finish(name: str, store: DataFrame, lake: Lake, version: int) -> DataFrame:
-    """Silver rows from a feed store."""
-    df = store.drop(*inc.FILE_ORDER)
+def _values(df: DataFrame, n_rows: int, n_firsts: int) -> DataFrame:
+    """The values of the median columns, each counting as so many rows and so many first rows."""
+    values = unpivot_values(df, inc.INCIDENT_MEDIAN_FILLS)
+    return values.select("column_name", finite(F.col("value")).alias("value"), F.lit(n_rows).alias("n_rows"), F.lit(n_firsts).alias("n_firsts"))
+
+
+def _write_part(lake: DropLake, name: str, drops: DataFrame) -> str:
+    part = f"{lake.root}/{BRONZE}/{name}/part-{uuid4().hex}"
+    read = lake.spark.read.parquet
+    drops.write.parquet(f"{part}/rows")
+    rows = read(f"{part}/rows")
+    rows.select("src_file").distinct().withColumn("part", F.lit(part)).write.parquet(f"{part}/files")
+    keep_first(_cleaned(name, rows), [inc.KEY], ORDER).write.parquet(f"{part}/firsts")
+    if name == inc.INCIDENTS:
+        values = _values(rows, 1, 0).unionByName(_values(read(f"{part}/firsts"), 0, 1))
+        values.groupBy("column_name", "value").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_firsts").alias("n_firsts")).write.parquet(f"{part}/values")
+    return part
+
+
+def _of_files(df: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Rows of ``df`` whose file is (``left_semi``) or isn't (``left_anti``) among ``files``."""
+    named = files.select(F.col("src_file").alias("_file")).distinct()
+    return df.join(named, F.col("src_file").eqNullSafe(F.col("_file")), how)
+
+
+def merge_drops(lake: DropLake, name: str, drops: DataFrame) -> bool:
+    """Add the rows of newly landed drops to a feed; False if all their files are in it already.
+
+    A file is known by its ``src_file``. To replace one by a corrected version, withdraw it first.
+    """
+    parts = lake.parts(name)
+    if parts:
+        drops = _of_files(drops, lake.of_parts(name, "files"), "left_anti")
+        if drops.isEmpty():
+            return False
+    lake.set_parts(name, [*parts, _write_part(lake, name, drops)])
+    return True
+
+
+def withdraw_drops(lake: DropLake, name: str, files: DataFrame) -> bool:
+    """Take the files that ``files.src_file`` names out of a feed; False if it holds none of them."""
+    parts = lake.parts(name)
+    if not parts:
+        return False
+    hit = {r["part"] for r in _of_files(lake.of_parts(name, "files"), files, "left_semi").select("part").distinct().collect()}
+    if hit:
+        held = lake.spark.read.parquet(*[f"{part}/rows" for part in sorted(hit)])
+        lake.set_parts(name, [*(p for p in parts if p not in hit), _write_part(lake, name, _of_files(held, files, "left_anti"))])
+    return bool(hit)
+
+
+# ----------------------------------------------------------------------------- Silver
+def _losers(lake: DropLake, name: str) -> DataFrame:
+    """First rows of a part whose incident has an earlier row in another part: key, file order and median columns."""
+    more = inc.INCIDENT_MEDIAN_FILLS if name == inc.INCIDENTS else []
+    firsts = lake.of_parts(name, "firsts").select(inc.KEY, *ORDER, *more)
+    place = F.struct(*ORDER)
+    repeated = firsts.groupBy(F.col(inc.KEY).alias("_key")).agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    return firsts.join(repeated, F.col(inc.KEY).eqNullSafe(F.col("_key")) & (place > F.col("_first"))).select(*firsts.columns)
+
+
+def first_rows(lake: DropLake, name: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned first row of each incident over all parts, and the rows that lost to them (a written table)."""
+    firsts = lake.of_parts(name, "firsts")
+    if len(lake.parts(name)) == 1:
+        return firsts, firsts.limit(0)
+    losers = lake.write(_losers(lake, name), "staging", f"{name}_losers")
+    gone = losers.select(*[F.col(c).alias(f"_{c}") for c in (inc.KEY, *ORDER)])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (inc.KEY, *ORDER)]
+    return firsts.join(gone, same, "left_anti"), losers
+
+
+def _incident_medians(lake: DropLake, losers: DataFrame) -> tuple[dict, dict]:
+    """Medians over all rows, for fills, and over the filled first rows, for the label."""
+    values = lake.of_parts(inc.INCIDENTS, "values")
+    fills = medians_of_counts(values.select("column_name", "value", F.col("n_rows").alias("n")), inc.INCIDENT_MEDIAN_FILLS)
+    kept = values.unionByName(_values(losers, 0, -1))
+    filled = F.col("value")
+    for c, median in fills.items():
+        filled = F.when(filled.isNull() & (F.col("column_name") == c), F.lit(median)).otherwise(filled)
+    return fills, medians_of_counts(kept.select("column_name", filled.cast("double").alias("value"), F.col("n_firsts").alias("n")), inc.LABEL_INPUTS)
+
+
+def _silver(lake: DropLake, name: str) -> DataFrame:
+    firsts, losers = first_rows(lake, name)
+    df = firsts.drop(*ORDER)
     if name == inc.FINANCIAL:
-        return df.withColumns(
-            {
-                "proporcao_seguro": safe_ratio(F.col("insurance_payout_usd"), F.col("total_loss_usd"), 4),
-                "flag_resgate_pago": threshold_flag(F.col("ransom_paid_usd") > 0),
-            }
-        )
+        return df.withColumns({
+            "proporcao_seguro": safe_ratio(F.col("insurance_payout_usd"), F.col("total_loss_usd"), 4),
+            "flag_resgate_pago": threshold_flag(F.col("ransom_paid_usd") > 0),
+        })
     if name == inc.MARKET:
-        return df.withColumns(
-            {
-                "flag_queda_acentuada": threshold_flag(F.col("abnormal_return_1d") < -0.05),
-                "aumento_volatilidade": rounded_delta(F.col("post_incident_volatility_30d"), F.col("pre_incident_volatility_30d"), 4),
-            }
-        )
-    values = lake.read(LAYER, f"{name}_fill_values_v{version}")
-    medians = column_medians(values, inc.INCIDENT_MEDIAN_FILLS)
-    filled = df.withColumns(
-        {
-            c: F.when(is_missing(F.col(c)), F.lit(medians[c])).otherwise(F.col(c)).cast("double")
-            for c in inc.INCIDENT_MEDIAN_FILLS
-            if medians[c] is not None
-        }
-    )
-    staged = lake.write(derive_incident_columns(filled), LAYER, f"{name}_unlabelled_v{version}")
-    return label_high_impact(staged)
-
-
-def current_version(lake: Lake, name: str) -> int:
-    """Latest merged version of a feed's store (0 when none)."""
-    v = 0
-    while path_exists(lake.spark, lake.path(LAYER, f"{name}_store_v{v + 1}") + "/_SUCCESS"):
-        v += 1
-    return v
-
-
-def merge_drops(lake: Lake, name: str, new_raw: DataFrame) -> DataFrame:
-    """Merge the raw rows of newly landed drops of one feed; returns its Silver table."""
-    version = current_version(lake, name)
-    cleaned = _cleaned(name, new_raw)
-    firsts = keep_first(cleaned, [inc.KEY], list(inc.FILE_ORDER))
-    if version > 0:
-        store = lake.read(LAYER, f"{name}_store_v{version}")
-        firsts = keep_first(store.unionByName(firsts), [inc.KEY], list(inc.FILE_ORDER))
-    nxt = version + 1
-    lake.write(firsts, LAYER, f"{name}_store_v{nxt}")
-    if name == inc.INCIDENTS:
-        values = new_raw.select(*[F.col(c).cast("double") for c in inc.INCIDENT_MEDIAN_FILLS])
-        if version > 0:
-            values = lake.read(LAYER, f"{name}_fill_values_v{version}").unionByName(values)
-        lake.write(values, LAYER, f"{name}_fill_values_v{nxt}")
-    silver = _finish(name, lake.read(LAYER, f"{name}_store_v{nxt}"), lake, nxt)
-    return lake.write(silver, LAYER, f"{name}_silver_v{nxt}")
+        return df.withColumns({
+            "flag_queda_acentuada": threshold_flag(F.col("abnormal_return_1d") < -0.05),
+            "aumento_volatilidade": rounded_delta(F.col("post_incident_volatility_30d"), F.col("pre_incident_volatility_30d"), 4),
+        })
+    fills, label = _incident_medians(lake, losers)
+    types = dict(df.dtypes)
+    df = df.withColumns({
+        c: F.when(is_missing(F.col(c), types[c] in ("double", "float")), F.lit(m)).otherwise(F.col(c)).cast(types[c]) for c, m in fills.items() if m is not None
+    })
+    return silver.label_high_impact(silver.derive_incident_columns(df), label)
+
+
+def refresh_silver(lake: DropLake) -> DataFrame:
+    """Bring all Silver tables in line with the parts, each only if its feed has changed; returns the master.
+
+    Changed tables are written whole, since a new median can change any row, but without a shuffle of whole rows.
+    """
+    for name in inc.FEEDS:
+        lake.table("silver", name, lambda name=name: _silver(lake, name))
+    silver.silver_master_ml(lake)
+    return silver.silver_master(lake)
+
+
+def incidents_with_origin(lake: DropLake) -> DataFrame:
+    """Each incident of the master with the file and line of the row it was taken from, and its main measures."""
+    origin = first_rows(lake, inc.INCIDENTS)[0].select(F.col(inc.KEY).alias("_key"), *ORDER)
+    master = refresh_silver(lake)
+    return master.join(origin, F.col(inc.KEY).eqNullSafe(F.col("_key"))).select(
+        inc.KEY, *ORDER, *[F.col(c).cast("double") for c in ("downtime_hours", "data_compromised_records")], F.col(inc.LABEL).cast("int"),
+        F.col("direct_loss_usd").cast("double"), F.col("abnormal_return_1d").cast("double"))
