@@ -304,10 +304,11 @@ def scale_dict(scale: DataFrame) -> dict[str, tuple[float, float]]:
 
 # ----------------------------------------------------------------------------- composed
 def fit_gold(train: DataFrame, spec: FeatureSpec) -> dict:
-    """Fit caps, fills, one-hot levels and scaling on training rows; return the fitted state."""
+    """Fit caps, fills, one-hot levels and scaling on training rows; return the fitted state.
+    Numbers of which no training row has one are filled with 0."""
     caps = caps_dict(fit_caps(train, spec.capped, spec.cap_k))
     capped = clip(train, caps)
-    fills = fills_dict(fit_fills(capped, spec))
+    fills = {c: 0.0 if v is None else v for c, v in fills_dict(fit_fills(capped, spec)).items()}
     filled = impute(capped, fills, spec.boolean)
     levels = levels_dict(fit_onehot_levels(filled, spec.onehot, spec.drop_first))
     scale = scale_dict(fit_robust_scale(filled, list(spec.capped) + list(spec.scaled)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from breachlake.functions.dates import elapsed_days, parse_timestamp
 from breachlake.functions.numeric import finite
 from breachlake.functions.text import normalize_text
-from breachlake.operators.clean import keep_first
+from breachlake.operators.clean import keep_first, parse_timestamps
 from breachlake.operators.grouping import join_on_keys, quantile_columns
 from breachlake.operators.ordering import positions_within
 from breachlake.plans import incidents as inc
@@ -84,6 +84,31 @@ def affected_system_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         "system", "incidents", "median_downtime_hours", "median_direct_loss_usd", "high_impact_share", (F.col("_pos") + 1).cast("int").alias("impact_rank"))
 
 
+def loss_development_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the known total loss of each incident year grows with the years, as late reports and revisions arrive.
+
+    A state holds what was known at the end of a year: the latest financial row of each incident until then. Later rows
+    never change it. Each incident's rows are reduced to the last one of every year, which counts until the next such row.
+    """
+    lake = lake_for(spark, source_dir)
+    sent = parse_timestamps(lake.raw(inc.FINANCIAL), ["updated_at"]).where(F.col("updated_at").isNotNull())
+    loss = F.coalesce(finite(F.col("total_loss_usd")), F.lit(0.0))
+    yearly = sent.groupBy(inc.KEY, F.year("updated_at").alias("known_in")).agg(F.max_by(loss, F.struct("updated_at", *inc.FILE_ORDER)).alias("loss"))
+    years = silver_incidents(lake).select(inc.KEY, "ano_incidente").where("ano_incidente is not null")
+    known = lake.write(years.join(yearly, inc.KEY), "staging", "loss_versions")
+    last = known.agg(F.max("known_in")).first()[0]
+
+    first, until = F.greatest(F.col("known_in") - F.col("ano_incidente"), F.lit(0)), F.col("until") - F.col("ano_incidente")
+    spans = known.withColumn("until", F.coalesce(F.lead("known_in").over(Window.partitionBy(inc.KEY).orderBy("known_in")) - 1, F.lit(last)))
+    states = spans.where(first <= until).select("ano_incidente", F.explode(F.sequence(first, until)).alias("development_year"), "loss")
+    sums = states.groupBy("ano_incidente", "development_year").agg(F.count("*").alias("incidents"), F.sum("loss").alias("known_loss_usd"))
+    every = known.where(F.col("ano_incidente") <= last).select("ano_incidente").distinct()
+    every = every.select("ano_incidente", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("ano_incidente"))).alias("development_year"))
+    out = every.join(sums, ["ano_incidente", "development_year"], "left").fillna(0, ["incidents", "known_loss_usd"])
+    before = F.lag("known_loss_usd").over(Window.partitionBy("ano_incidente").orderBy("development_year"))
+    return out.withColumn("development_factor", F.try_divide("known_loss_usd", before))
+
+
 def incident_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each incident in file order, with its validity and the columns that changed.
 

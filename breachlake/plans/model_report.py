@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.functions.numeric import finite, is_missing
-from breachlake.operators.models import confusion_matrix, predict
+from breachlake.operators.features import fit_gold
+from breachlake.operators.models import classification_metrics, confusion_matrix, predict, train_tree
 from breachlake.plans import incidents as inc
 from breachlake.plans.catalog import lake_for
-from breachlake.plans.gold import compare_models, fitted_states, gold_spec, split_table
+from breachlake.plans.gold import compare_models, fitted_states, gold_inputs, gold_spec, split_table
+from breachlake.plans.silver import silver_master_ml
 from breachlake.sources.reports import write_report
 
 #: Names of the confusion matrix's cells, by actual and predicted class.
@@ -72,3 +74,41 @@ def gold_preparation_log(spark: SparkSession, source_dir: str) -> DataFrame:
     entries += [entry(column, "dropped") for column in inc.GOLD_DROP]
     log = split.agg(F.array(*entries).alias("log")).select(F.inline("log"))
     return write_report(log, lake.path("reports", "gold_preparation_log"))
+
+
+def backtest(ml: DataFrame) -> DataFrame:
+    """How well the Gold trees, trained on all earlier years, tell the high-impact incidents of the next one.
+
+    One row per test year and tree. Preparation is fitted anew on the rows of the earlier years alone. Where these share
+    one label, every prediction is that label.
+    """
+    spark, year, label = ml.sparkSession, F.col("ano_incidente"), F.col(inc.LABEL).cast("int")
+    rows = gold_inputs(ml.where(year.isNotNull()))
+    sizes = rows.groupBy(year).agg(F.count("*").alias("n"), F.count_if(label == 1).alias("positives")).orderBy(year).collect()
+    out, n_train, n_positive = [], 0, 0
+    for size in sizes:
+        test_year = size["ano_incidente"]
+        train, test = rows.where(year < test_year), rows.where(year == test_year)
+        both = 0 < n_positive < n_train
+        state = fit_gold(train, gold_spec()) if both else None
+        for name, layer, impurity, depth, leaf in inc.TREE_CONFIGS if n_train else []:
+            if layer != "gold":
+                continue
+            if both:
+                scored = predict(train_tree(train, state, impurity, depth, leaf, seed=inc.SPLIT_SEED, keep=[inc.KEY]), test)
+            else:
+                scored = test.withColumn("prediction", F.lit(int(n_positive > 0)))
+            scored = scored.select(inc.LABEL, "prediction").persist()
+            found = scored.where("prediction = 1").count()
+            scores = classification_metrics(scored, inc.LABEL, "prediction").first()
+            scored.unpersist()
+            out.append((test_year, name, n_train, size["n"], size["positives"], found, *[scores[m] for m in ("accuracy", "precision", "recall", "f1")]))
+        n_train, n_positive = n_train + size["n"], n_positive + size["positives"]
+    return spark.createDataFrame(out, "test_year int, model string, train_rows bigint, test_rows bigint, test_positives bigint, predicted_positives bigint, "
+                                      "accuracy double, precision double, recall double, f1 double")
+
+
+def model_backtest_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`backtest` over the ML table, also written as CSV."""
+    lake = lake_for(spark, source_dir)
+    return write_report(backtest(silver_master_ml(lake)), lake.path("reports", "model_backtest"), ["test_year", "model"])

@@ -996,3 +996,14 @@ harm AS (SELECT s.system, CAST(count(*) AS BIGINT) AS incidents,
   FROM systems s JOIN reported r ON s.incident_id IS NOT DISTINCT FROM r.incident_id LEFT JOIN silver_financial f ON s.incident_id = f.incident_id
   WHERE s.system <> '' GROUP BY 1)
 SELECT *, CAST(row_number() OVER (ORDER BY median_direct_loss_usd DESC NULLS LAST, system) AS INTEGER) AS impact_rank FROM harm
+-- query: loss_development_by_year
+WITH sent AS (SELECT i.ano_incidente, f.incident_id, f.updated_at, f.rn, CASE WHEN isnan(f.total_loss_usd) THEN 0 ELSE coalesce(f.total_loss_usd, 0) END AS loss
+  FROM silver_incidents i JOIN fin_prepared f ON i.incident_id = f.incident_id WHERE i.ano_incidente IS NOT NULL AND f.updated_at IS NOT NULL),
+ends AS (SELECT ano_incidente, CAST(unnest(range(0, (SELECT max(year(updated_at)) FROM sent) - ano_incidente + 1)) AS INTEGER) AS development_year
+  FROM (SELECT DISTINCT ano_incidente FROM sent)),
+latest AS (SELECT e.ano_incidente, e.development_year, s.loss FROM ends e JOIN sent s ON s.ano_incidente = e.ano_incidente AND year(s.updated_at) <= e.ano_incidente + e.development_year
+  QUALIFY row_number() OVER (PARTITION BY e.ano_incidente, e.development_year, s.incident_id ORDER BY s.updated_at DESC, s.rn DESC) = 1),
+states AS (SELECT e.ano_incidente, e.development_year, CAST(count(l.loss) AS BIGINT) AS incidents, CAST(coalesce(sum(l.loss), 0) AS DOUBLE) AS known_loss_usd
+  FROM ends e LEFT JOIN latest l USING (ano_incidente, development_year) GROUP BY 1, 2),
+grown AS (SELECT *, lag(known_loss_usd) OVER (PARTITION BY ano_incidente ORDER BY development_year) AS before FROM states)
+SELECT * EXCLUDE (before), CASE WHEN before <> 0 THEN known_loss_usd / before END AS development_factor FROM grown

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from breachlake.plans import gold, model_report, silver
+from breachlake.plans import gold, incidents as inc, model_report, silver
 
 
 def test_preparation_log_counts_every_missing_value(spark, data_dir):
@@ -30,3 +30,21 @@ def test_both_models_are_scored_on_the_whole_test_set(spark, data_dir):
         assert row["true_negatives"] + row["false_positives"] == test["negatives"]
         assert abs(row["accuracy"] - (row["true_positives"] + row["true_negatives"]) / test["rows"]) < 1e-12
         assert row["f1"] == models[row["model"]]["f1"]
+
+
+def test_backtest_learns_from_earlier_years_alone(spark, data_dir):
+    ml = silver.silver_master_ml_table(spark, f"{data_dir}/sf0.001")
+    years = [r[0] for r in ml.select("ano_incidente").where("ano_incidente is not null").distinct().orderBy("ano_incidente").collect()][-3:]
+    # Made-up labels: the first year has one class only, so the next one's predictions are all alike.
+    label = F.when(F.col("ano_incidente") == years[0], 0).when(F.col("ano_incidente") == years[1], F.col(inc.LABEL)).otherwise(F.col("flag_ransomware"))
+    rows = ml.where(F.col("ano_incidente").isin(years)).withColumn(inc.LABEL, label.cast("int"))
+    found = {(r["test_year"], r["model"]): r for r in model_report.backtest(rows).collect()}
+    assert {y for y, _ in found} == set(years[1:]) and len(found) == 4
+    sizes = {y: rows.where(F.col("ano_incidente") == y).count() for y in years}
+    for (year, _), r in found.items():
+        assert r["test_rows"] == sizes[year] and r["train_rows"] == sum(n for y, n in sizes.items() if y < year)
+        if year == years[1]:
+            assert r["predicted_positives"] == 0 and r["recall"] == 0
+    changed = rows.withColumn(inc.LABEL, F.when(F.col("ano_incidente") == years[2], 1 - F.col(inc.LABEL)).otherwise(F.col(inc.LABEL)))
+    again = {(r["test_year"], r["model"]): r for r in model_report.backtest(changed).collect()}
+    assert all(again[k]["predicted_positives"] == r["predicted_positives"] for k, r in found.items())

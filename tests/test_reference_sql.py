@@ -63,6 +63,7 @@ QUERIES = {
     "market_reaction_by_vector": impact.market_reaction_by_vector,
     "repeat_victim_companies": impact.repeat_victim_companies,
     "affected_system_impact": impact.affected_system_impact,
+    "loss_development_by_year": impact.loss_development_by_year,
 }
 
 
