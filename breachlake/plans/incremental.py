@@ -77,8 +77,8 @@ def _values(df: DataFrame, n_rows: int, n_firsts: int) -> DataFrame:
     return values.select("column_name", finite(F.col("value")).alias("value"), F.lit(n_rows).alias("n_rows"), F.lit(n_firsts).alias("n_firsts"))
 
 
-def _write_part(lake: DropLake, name: str, drops: DataFrame) -> str:
-    part = f"{lake.root}/{BRONZE}/{name}/part-{uuid4().hex}"
+def _write_part(lake: DropLake, name: str, drops: DataFrame, kind: str = "part") -> str:
+    part = f"{lake.root}/{BRONZE}/{name}/{kind}-{uuid4().hex}"
     read = lake.spark.read.parquet
     drops.write.parquet(f"{part}/rows")
     rows = read(f"{part}/rows")
@@ -110,6 +110,18 @@ def merge_drops(lake: DropLake, name: str, drops: DataFrame) -> bool:
     return True
 
 
+def merge_batch(lake: DropLake, name: str, rows: DataFrame, batch_id: int) -> bool:
+    """Add the rows of a stream's micro-batch to a feed; False if that batch is in it already.
+
+    One file's rows may come in several batches. Files must not be withdrawn while the stream may still repeat a batch.
+    """
+    parts, kind = lake.parts(name), f"batch-{batch_id}"
+    if any(part.rpartition("/")[2].startswith(f"{kind}-") for part in parts):
+        return False
+    lake.set_parts(name, [*parts, _write_part(lake, name, rows, kind)])
+    return True
+
+
 def withdraw_drops(lake: DropLake, name: str, files: DataFrame) -> bool:
     """Take the files that ``files.src_file`` names out of a feed; False if it holds none of them."""
     parts = lake.parts(name)
@@ -175,13 +187,18 @@ def _silver(lake: DropLake, name: str) -> DataFrame:
     return silver.label_high_impact(silver.derive_incident_columns(df), label)
 
 
+def silver_table(lake: DropLake, name: str) -> DataFrame:
+    """A feed's Silver table, written anew only if the feed has changed."""
+    return lake.table("silver", name, lambda: _silver(lake, name))
+
+
 def refresh_silver(lake: DropLake) -> DataFrame:
     """Bring all Silver tables in line with the parts, each only if its feed has changed; returns the master.
 
     Changed tables are written whole, since a new median can change any row, but without a shuffle of whole rows.
     """
     for name in inc.FEEDS:
-        lake.table("silver", name, lambda name=name: _silver(lake, name))
+        silver_table(lake, name)
     silver.silver_master_ml(lake)
     return silver.silver_master(lake)
 

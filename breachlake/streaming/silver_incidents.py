@@ -1,48 +1,31 @@
 """Silver incidents maintained from Bronze incident rows arriving as a stream.
 
-The fills use medians over every row received so far and the label uses medians over the
-deduplicated rows, so a new row can change values of earlier incidents. Each micro-batch
-therefore adds its rows to a staging table (one ``batch_id=<n>`` folder per batch, written
-once, so a restart neither loses nor repeats rows) and rebuilds Silver from everything
-staged with the same functions as the batch job, as a new version. The result after the whole stream equals
-the batch Silver layer over the same rows.
+Each micro-batch becomes one part of a :class:`DropLake`: its first rows per incident and the counts of its values are
+the state that later batches are compared with, so no batch reads or cleans earlier rows again. A new row can still change
+the medians, and with them the fills and labels of earlier incidents. These are applied when Silver is read. The result
+after the whole stream equals the batch Silver layer over the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from breachlake.plans.silver import incidents_from_raw
-from breachlake.streaming.sinks import read_all_batches, read_latest_batch, write_batch_once
+from breachlake.plans import incidents as inc
+from breachlake.plans.incremental import DropLake, merge_batch, silver_table
 
 
-def start_silver_incidents_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    staging_dir: str,
-    silver_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start maintaining Silver incidents under ``silver_dir`` from the streaming ``source``.
-    Each micro-batch writes a new Silver version; :func:`read_silver` returns the newest."""
+def start_silver_incidents_stream(source: DataFrame, lake: DropLake, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start adding the rows of the streaming ``source`` to the incidents of ``lake``, each micro-batch once."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{staging_dir}/rows", batch_id)
-        received = read_all_batches(spark, f"{staging_dir}/rows")
-
-        def stage(df: DataFrame) -> DataFrame:
-            path = write_batch_once(df, f"{staging_dir}/unlabelled", batch_id)
-            return spark.read.parquet(path)
-
-        write_batch_once(incidents_from_raw(received, stage), silver_dir, batch_id)
+        merge_batch(lake, inc.INCIDENTS, batch, batch_id)
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The newest Silver incidents version written by the stream."""
-    return read_latest_batch(spark, silver_dir)
+def read_silver(lake: DropLake) -> DataFrame:
+    """Silver incidents over all rows received so far; written anew if rows have arrived since the last reading."""
+    return silver_table(lake, inc.INCIDENTS)

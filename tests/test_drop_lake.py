@@ -6,13 +6,15 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from breachlake.operators.ordering import medians_of_counts
 from breachlake.plans import incidents as inc
 from breachlake.plans import silver
+from breachlake.plans.bronze import audited_rows
 from breachlake.plans.catalog import Lake
-from breachlake.plans.incremental import first_rows, incidents_with_origin, merge_drops, open_drop_lake, refresh_silver, withdraw_drops
+from breachlake.plans.incremental import first_rows, incidents_with_origin, merge_batch, merge_drops, open_drop_lake, refresh_silver, silver_table, withdraw_drops
 
 
 def same(left, right):
@@ -63,3 +65,24 @@ def test_merge_and_withdraw_equal_rebuild(spark, data_dir, tmp_path):
     versions = [lake.newest(p)["version"] for p in built]
     refresh_silver(lake)
     assert versions == [lake.newest(p)["version"] for p in built]
+
+
+def test_each_micro_batch_is_merged_once(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    raw = spark.read.parquet(f"{source}/{inc.INCIDENTS}.parquet")
+    lake = open_drop_lake(spark, f"{tmp_path}/lake", source)
+    for batch_id in (0, 1, 1, 0, 10):  # cuts through files, and repeats batches
+        merge_batch(lake, inc.INCIDENTS, raw.where(F.col("src_line") % 3 == min(batch_id, 2)), batch_id)
+    assert len(lake.parts(inc.INCIDENTS)) == 3
+    same(silver_table(lake, inc.INCIDENTS), silver.silver_incidents(Lake(spark, source, f"{lake.root}-whole")))
+
+
+def test_rows_read_from_files_are_counted_apart_from_the_table(spark, tmp_path):
+    # Made-up files; the second has no rows.
+    names = inc.SOURCE_SCHEMAS[inc.MARKET].fieldNames()
+    for file, ids in (("a.csv", ["INC-1", "INC-2"]), ("b.csv", [])):
+        (tmp_path / file).write_text("\n".join([",".join(names), *(i + "," * (len(names) - 1) for i in ids)]) + "\n")
+    read = Observation()
+    rows = audited_rows(spark, f"{tmp_path}/*.csv", inc.MARKET, "now", read_count=read).where(F.col(names[0]) == "INC-1")
+    rows.write.parquet(f"{tmp_path}/table")
+    assert read.get["rows"] == 2 and spark.read.parquet(f"{tmp_path}/table").count() == 1
