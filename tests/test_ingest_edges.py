@@ -14,6 +14,8 @@ from breachlake.operators.stats import crosstab, group_histogram
 from breachlake.plans import incidents as inc
 from breachlake.plans.bronze import audited_rows, plain_name
 from breachlake.sources.csv import file_headers, header_differences, read_csv
+from breachlake.session import size_listings
+from breachlake.sources.fingerprints import file_fingerprints
 from breachlake.sources.footprint import layer_footprint
 from breachlake.streaming.bronze_ingest import read_bronze, start_bronze_ingest
 from breachlake.streaming.sinks import read_all_batches, write_batch_once
@@ -110,3 +112,19 @@ def test_footprint_of_a_missing_table_is_null(spark, tmp_path):
     spark.range(10).write.parquet(f"{tmp_path}/here")
     row = layer_footprint(spark, {"bronze": {"x": f"{tmp_path}/here"}, "silver": {"x": f"{tmp_path}/gone"}}, ["x"]).first()
     assert row.bronze_kb > 0 and row.silver_kb is None
+
+
+def _largest_stage(spark, group):
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"drop {i}.csv").write_text(f"{i}\n")
+    size_listings(spark)
+    spark.sparkContext.setJobGroup("many small files", "")
+    assert file_fingerprints(spark, f"{tmp_path}/*.csv").count() == 60
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert _largest_stage(spark, "many small files") <= 2 * spark.sparkContext.defaultParallelism
