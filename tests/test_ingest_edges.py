@@ -114,9 +114,10 @@ def test_footprint_of_a_missing_table_is_null(spark, tmp_path):
     assert row.bronze_kb > 0 and row.silver_kb is None
 
 
-def _largest_stage(spark, group):
+def _largest_stage(spark, *groups, earlier=()):
     tracker = spark.sparkContext.statusTracker()
-    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    jobs = {job for group in groups for job in tracker.getJobIdsForGroup(group)} - set(earlier)
+    stages = [tracker.getStageInfo(s) for job in jobs for s in tracker.getJobInfo(job).stageIds]
     return max(s.numTasks for s in stages if s)
 
 
@@ -128,3 +129,18 @@ def test_many_small_files_take_few_tasks(spark, tmp_path):
     assert file_fingerprints(spark, f"{tmp_path}/*.csv").count() == 60
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert _largest_stage(spark, "many small files") <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_stream_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    columns = inc.SOURCE_SCHEMAS[inc.FINANCIAL].fieldNames()
+    (tmp_path / "landing").mkdir()
+    for i in range(60):
+        _land(tmp_path / "landing", f"drop {i}.csv", columns, [f"a{i}", f"b{i}"])
+    earlier = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    folders = [f"{tmp_path}/{name}" for name in ("bronze", "manifest", "checkpoint")]
+    query = start_bronze_ingest(spark, f"{tmp_path}/landing", inc.FINANCIAL, *folders)
+    query.awaitTermination()
+    assert _largest_stage(spark, None, str(query.runId), earlier=earlier) <= 2 * spark.sparkContext.defaultParallelism
+    manifest = read_all_batches(spark, folders[1]).select("source_file", "rows").collect()
+    assert sorted(map(tuple, manifest)) == sorted((f"drop {i}.csv", 2) for i in range(60))
+    assert read_bronze(spark, folders[0]).where("_file_hash_sha256 is null").count() == 0
