@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.flags import rounded_delta, safe_ratio, threshold_flag
 from breachlake.functions.numeric import finite, is_missing
-from breachlake.operators.clean import coerce_booleans, fill_constants, keep_first, normalize_texts, parse_timestamps
+from breachlake.operators.clean import keep_first
 from breachlake.operators.ordering import medians_of_counts, unpivot_values
 from breachlake.plans import incidents as inc
 from breachlake.plans import silver
@@ -61,14 +61,8 @@ def open_drop_lake(spark: SparkSession, root: str, config_dir: str) -> DropLake:
 
 
 # ----------------------------------------------------------------------------- parts
-def _cleaned(name: str, raw: DataFrame) -> DataFrame:
-    """Typed, normalised and constant-filled rows, before deduplication (file order kept)."""
-    if name == inc.INCIDENTS:
-        return silver.prepare_incidents(raw)
-    df = parse_timestamps(raw, inc.DATE_COLUMNS[name])
-    if name == inc.FINANCIAL:
-        return fill_constants(normalize_texts(df, inc.FINANCIAL_TEXT_COLUMNS), inc.FINANCIAL_FILLS)
-    return fill_constants(coerce_booleans(df, ["earnings_announcement_within_7d"]), inc.MARKET_FILLS)
+#: Typed, normalised and constant-filled rows of each feed, before deduplication (file order kept).
+_CLEANED = {inc.INCIDENTS: silver.prepare_incidents, inc.FINANCIAL: silver.prepare_financial, inc.MARKET: silver.prepare_market}
 
 
 def _values(df: DataFrame, n_rows: int, n_firsts: int) -> DataFrame:
@@ -83,7 +77,7 @@ def _write_part(lake: DropLake, name: str, drops: DataFrame, kind: str = "part")
     drops.write.parquet(f"{part}/rows")
     rows = read(f"{part}/rows")
     rows.select("src_file").distinct().withColumn("part", F.lit(part)).write.parquet(f"{part}/files")
-    keep_first(_cleaned(name, rows), [inc.KEY], ORDER).write.parquet(f"{part}/firsts")
+    keep_first(rows, [inc.KEY], ORDER, _CLEANED[name]).write.parquet(f"{part}/firsts")
     if name == inc.INCIDENTS:
         values = _values(rows, 1, 0).unionByName(_values(read(f"{part}/firsts"), 0, 1))
         values.groupBy("column_name", "value").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_firsts").alias("n_firsts")).write.parquet(f"{part}/values")

@@ -72,6 +72,25 @@ def test_keep_first_by_file_order_with_null_keys(spark):
     assert out == {"k": "first", None: "n1", "j": "only"}
 
 
+@pytest.mark.parametrize("limit", [None, 0])
+def test_keep_first_cleans_every_row_and_keeps_one_of_equal_copies(spark, limit):
+    rows = [("k", "f2", 1, " B "), ("k", "f1", 9, " A "), ("j", "f1", 1, " C "), ("copy", "f1", 2, " D "), ("copy", "f1", 2, " D "), (None, "f1", 3, None)]
+    df = spark.createDataFrame(rows, "id string, src_file string, src_line long, v string")
+    out = keep_first(df, ["id"], ["src_file", "src_line"], lambda part: part.withColumn("v", F.trim("v")), repeated_limit=limit)
+    assert out.columns == df.columns
+    assert {tuple(r) for r in out.collect()} == {("k", "f1", 9, "A"), ("j", "f1", 1, "C"), ("copy", "f1", 2, "D"), (None, "f1", 3, None)}
+    assert out.count() == 4
+
+
+def test_keep_first_leaves_rows_without_repeats_in_place(spark, capsys):
+    df = spark.range(50).select(F.col("id").cast("string").alias("id"), F.lit("f1").alias("src_file"), F.col("id").alias("src_line"))
+    out = keep_first(df, ["id"], ["src_file", "src_line"])
+    assert out.count() == 50
+    capsys.readouterr()
+    out.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_dedup_rows_keeps_first_copy(spark):
     df = spark.createDataFrame([("a", 1.0, "f2", 1), ("a", 1.0, "f1", 4), ("b", float("nan"), "f1", 1), ("b", float("nan"), "f1", 2)],
                                "k string, x double, src_file string, src_line long")
