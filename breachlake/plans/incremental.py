@@ -11,6 +11,7 @@ The list of a feed's parts is one product of the lake. It is replaced at once, s
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,8 +192,7 @@ def refresh_silver(lake: DropLake) -> DataFrame:
 
     Changed tables are written whole, since a new median can change any row, but without a shuffle of whole rows.
     """
-    for name in inc.FEEDS:
-        silver_table(lake, name)
+    lake.together(*[partial(silver_table, lake, name) for name in inc.FEEDS])
     silver.silver_master_ml(lake)
     return silver.silver_master(lake)
 

@@ -13,6 +13,7 @@ from breachlake.operators import broadcasting
 from breachlake.operators.stats import crosstab, group_histogram
 from breachlake.plans import incidents as inc
 from breachlake.plans.bronze import audited_rows, plain_name
+from breachlake.sources import csv
 from breachlake.sources.csv import file_headers, header_differences, read_csv
 from breachlake.session import size_listings
 from breachlake.sources.fingerprints import file_fingerprints
@@ -144,3 +145,15 @@ def test_stream_of_many_small_files_takes_few_tasks(spark, tmp_path):
     manifest = read_all_batches(spark, folders[1]).select("source_file", "rows").collect()
     assert sorted(map(tuple, manifest)) == sorted((f"drop {i}.csv", 2) for i in range(60))
     assert read_bronze(spark, folders[0]).where("_file_hash_sha256 is null").count() == 0
+
+
+def test_headers_of_small_and_large_files_agree(spark, tmp_path, monkeypatch):
+    # Made up for the test: a byte order mark, line ends of other systems, a header alone, a blank first line, an empty file.
+    texts = {"mark": "\ufeffid,a\n1,2\n", "windows": "id,a\r\n1,2\r\n", "old": "id,a\r1,2\r", "alone": "id,é", "blank": "\nid\n", "empty": ""}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    read = lambda: {r["path"].rpartition("/")[2]: r["header"] for r in csv.file_headers(spark, f"{tmp_path}/*.csv").collect()}
+    found = read()
+    assert found == {"mark.csv": "id,a", "windows.csv": "id,a", "old.csv": "id,a", "alone.csv": "id,é", "blank.csv": ""}
+    monkeypatch.setattr(csv, "WHOLE_TEXT_LIMIT", 0)
+    assert read() == found
