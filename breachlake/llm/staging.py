@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -45,3 +45,14 @@ def discard(spark: SparkSession, path: str) -> None:
         _MADE.remove(path)
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def staged_alone(make: Callable[[], DataFrame]) -> DataFrame:
+    """What ``make`` returns, staged. Tables staged on the way to it are removed, so that they don't fill the disk."""
+    on_the_way: list[str] = []
+    with recorded(on_the_way):
+        made = make()
+    table = staged(made)
+    for path in on_the_way:
+        discard(made.sparkSession, path)
+    return table

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from breachlake.llm.staging import staged
+from breachlake.llm.staging import staged, staged_alone
 from breachlake.llm.tasks import per_document
 
 #: Most windows in a run, one bit each.
@@ -34,7 +34,7 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PIECE = 1 << 17
 
 RUNS = "text binary, start int, size int, anchor bigint, run binary"
-WINDOWS = "run binary, times bigint, place int, window binary"
+WINDOWS = "id bigint, times bigint, place int, window binary"
 
 
 def digest(data: bytes) -> bytes:
@@ -145,26 +145,31 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
         first, size, anchor = words.runs(window)
         return {"text": [row["text"]] * len(first), "start": first.tolist(), "size": size.tolist(), "anchor": anchor.tolist(), "run": list(words.each(first, size + window - 1, digest))}
 
-    found = staged(_rows(texts.select("text", "n_bytes", "packed"), find, RUNS))
-    runs = staged(maybe_repeated(found).groupBy("text", "start", "size", "run").agg(F.count("*").alias("times")))
-    different = staged(runs.groupBy("run").agg(F.sum("times").alias("times"), F.min(F.struct("text", "start", "size")).alias("at")))
+    def suspects() -> DataFrame:
+        found = staged(_rows(texts.select("text", "n_bytes", "packed"), find, RUNS))
+        return maybe_repeated(found).groupBy("text", "start", "size", "run").agg(F.count("*").alias("times"))
+
+    runs = staged_alone(suspects)
+    # Windows carry their run's number, which takes far less room in a shuffle than its digest.
+    groups = runs.groupBy("run").agg(F.sum("times").alias("times"), F.min(F.struct("text", "start", "size")).alias("at"))
+    different = staged(groups.withColumn("id", F.monotonically_increasing_id()))
 
     def split(row: dict) -> dict:
-        words, out = unpacked(row), {"run": [], "times": [], "place": [], "window": []}
+        words, out = unpacked(row), {"id": [], "times": [], "place": [], "window": []}
         for run in row["runs"]:
-            out["run"] += [run["run"]] * run["size"]
+            out["id"] += [run["id"]] * run["size"]
             out["times"] += [run["times"]] * run["size"]
             out["place"] += range(run["size"])
             out["window"] += words.each(run["start"] + np.arange(run["size"]), window, digest)
         return out
 
-    wanted = different.groupBy("at.text").agg(F.collect_list(F.struct("run", "times", "at.start", "at.size")).alias("runs"))
+    wanted = different.groupBy("at.text").agg(F.collect_list(F.struct("id", "times", "at.start", "at.size")).alias("runs"))
     once = texts.groupBy("text").agg(F.first("n_bytes").alias("n_bytes"), F.first("packed").alias("packed"))
     windows = staged(_rows(once.join(wanted, "text").select("n_bytes", "packed", "runs"), split, WINDOWS))
     repeated = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
-    parts = windows.where("times = 1").join(repeated, "window", "left_semi").groupBy("run").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
+    parts = windows.where("times = 1").join(repeated, "window", "left_semi").groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
     whole = different.where("times > 1").select("run", F.expr("shiftleft(1L, at.size) - 1").alias("bits"))
-    return runs.join(whole.union(parts), "run").select("text", "start", "bits")
+    return runs.join(whole.union(parts.join(different, "id").select("run", "bits")), "run").select("text", "start", "bits")
 
 
 def without_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,7 +180,7 @@ def without_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "d
     included. Windows are judged on the texts as given. Texts are compared by 128-bit digests. Null texts have no words.
     """
     texts = packed_texts(docs, id_col, text_col)
-    found = staged(repeated_runs(texts, window)).groupBy("text").agg(F.collect_list(F.struct("start", "bits")).alias("found"))
+    found = staged_alone(lambda: repeated_runs(texts, window)).groupBy("text").agg(F.collect_list(F.struct("start", "bits")).alias("found"))
 
     def cut(row: dict) -> dict:
         words = unpacked(row)

@@ -6,10 +6,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from breachlake.llm.window_dedup import Words, without_repeated_windows
+from breachlake.session import work_dir
 from tests.llm.rows import as_rows, documents
 
 COLUMNS = ["doc_id", "n_words", "n_removed", "kept_sha256"]
@@ -48,3 +51,10 @@ def test_runs_cover_every_window_once():
 
 def test_empty_table(spark):
     assert without_repeated_windows(documents(spark).where("false")).count() == 0
+
+
+def test_only_the_table_still_read_stays_on_disk(spark):
+    staged = lambda: set(Path(urlparse(work_dir(spark)).path).glob("staged-*"))
+    before = staged()
+    found = without_repeated_windows(documents(spark), 3)
+    assert len(staged() - before) == 1 and found.count() == documents(spark).count()
