@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.numeric import finite, is_missing
+from breachlake.operators.clean import surplus_rows
 from breachlake.operators.relational import orphan_rows
 
 CRITICAL = "critical"
@@ -84,8 +85,7 @@ def rule_no_duplicate_rows(
     """Surplus identical rows over ``columns``: group size minus one, summed (NULLs and NaNs equal)."""
 
     def count(tables: Mapping[str, DataFrame]) -> DataFrame:
-        groups = tables[dataset].groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
-        return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("affected_records"))
+        return surplus_rows(tables[dataset], columns, "affected_records")
 
     return Rule(dataset, rule_id, severity, criterion, description, table=count)
 

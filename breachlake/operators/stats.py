@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from breachlake.functions.numeric import finite, is_missing, round_half_even
 from breachlake.functions.text import float_text
 from breachlake.operators.broadcasting import broadcast_if_small
+from breachlake.operators.clean import surplus_rows
 from breachlake.operators.grouping import join_on_keys
 from breachlake.operators.ordering import approx_quantiles, exact_quantiles, unpivot_values, work_table
 
@@ -347,9 +348,4 @@ def table_shape(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         m = F.count_if(is_missing(F.col(c), types[c] in ("double", "float")))
         missing = m if missing is None else missing + m
     shape = df.agg(F.count(F.lit(1)).alias("rows"), missing.cast("bigint").alias("null_cells"))
-    dups = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
-    )
-    return join_on_keys(shape, dups, []).withColumn("columns", F.lit(len(cols)).cast("int"))
+    return join_on_keys(shape, surplus_rows(df, cols, "duplicate_rows"), []).withColumn("columns", F.lit(len(cols)).cast("int"))

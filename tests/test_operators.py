@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from breachlake.operators import quality as q
 from breachlake.operators import stats as st
-from breachlake.operators.clean import apply_leakage_policy, dedup_rows, fill_median, keep_first
+from breachlake.operators.clean import apply_leakage_policy, dedup_rows, fill_median, keep_first, surplus_rows
 from breachlake.operators.ordering import exact_quantiles, positions_within
 from breachlake.operators.relational import dense_rank_within, ecdf_positions, left_join_suffixed, orphan_rows
 
@@ -82,6 +82,23 @@ def test_keep_first_cleans_every_row_and_keeps_one_of_equal_copies(spark, limit)
     assert out.count() == 4
 
 
+@pytest.mark.parametrize("limit", [None, 0])
+def test_surplus_rows_compares_equal_hashes_exactly(spark, limit):
+    # NULLs leave no trace in a hash, so the first two rows share one although they differ.
+    rows = [(None, "a", 1.0), ("a", None, 1.0), (None, None, float("nan")), (None, None, float("nan")), ("b", "c", 0.0), ("b", "c", -0.0), ("b", "c", 0.0), ("d", "e", None)]
+    df = spark.createDataFrame(rows, "a string, b string, x double")
+    assert [tuple(r) for r in surplus_rows(df, df.columns, "n", limit).collect()] == [(3,)]
+    assert surplus_rows(df.where("false"), df.columns, "n", limit).first()["n"] == 0
+
+
+def test_surplus_rows_shuffles_only_rows_whose_hash_repeats(spark, capsys):
+    df = spark.range(1000).selectExpr("id div 2 * int(id < 4) + id * int(id >= 4) as id", "repeat('wide', 9) as text")
+    out = surplus_rows(df, df.columns, "n")
+    assert out.first()["n"] == 2
+    out.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_keep_first_leaves_rows_without_repeats_in_place(spark, capsys):
     df = spark.range(50).select(F.col("id").cast("string").alias("id"), F.lit("f1").alias("src_file"), F.col("id").alias("src_line"))
     out = keep_first(df, ["id"], ["src_file", "src_line"])
